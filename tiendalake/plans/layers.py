@@ -178,6 +178,17 @@ def silver_orders(bronze: DataFrame, as_of: _dt.date = schemas.DEFAULT_AS_OF) ->
 
 def silver_lines(bronze: DataFrame, now: _dt.datetime = schemas.DEFAULT_NOW) -> DataFrame:
     """Typed lines with subtotal and store; one row per bronze row."""
+    return frames.project_contract(_typed_lines(bronze, now), schemas.SILVER_LINES)
+
+
+def silver_lines_with_landed_at(landed: DataFrame, now: _dt.datetime = schemas.DEFAULT_NOW) -> DataFrame:
+    """Typed lines of :func:`landed_lines` rows, keeping ``landed_at``."""
+    typed = _typed_lines(landed, now)
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.SILVER_LINES.fields]
+    return typed.select(*cols, "landed_at")
+
+
+def _typed_lines(bronze: DataFrame, now: _dt.datetime) -> DataFrame:
     df = bronze.withColumns(
         {
             "detalle_id": C.parse_int("detalle_id"),
@@ -192,8 +203,7 @@ def silver_lines(bronze: DataFrame, now: _dt.datetime = schemas.DEFAULT_NOW) ->
         }
     )
     df = df.withColumn("subtotal", C.line_subtotal("unidades", "precio"))
-    df = frames.stamp_load_time(df, "fecha_carga", now)
-    return frames.project_contract(df, schemas.SILVER_LINES)
+    return frames.stamp_load_time(df, "fecha_carga", now)
 
 
 # --------------------------------------------------------------------------- gold

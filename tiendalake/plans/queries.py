@@ -249,3 +249,146 @@ def basket_size_distribution(spark: SparkSession, landing_dir: str) -> DataFrame
 def sampled_store_revenue(spark: SparkSession, landing_dir: str, fraction: float = 0.01,
                           seed: int = 17) -> DataFrame:
     return reports.sampled_store_revenue(gold_fact(spark, landing_dir), fraction, seed)
+
+
+# --------------------------------------------------------------------------- loads
+
+# As-of date of the earlier load that incremental jobs start from.
+EARLIER_AS_OF = _dt.date(2025, 4, 30)
+
+
+def _warehouse(spark: SparkSession, landing_dir: str, label: str):
+    """A new warehouse under the shared checkpoint folder, holding the
+    landing's quality-log history so that new gate ids continue it."""
+    from ..operators.tables import Warehouse
+    from ..session import fresh_work_dir
+
+    wh = Warehouse(spark, fresh_work_dir(spark, label))
+    wh.import_log(_landing(spark, landing_dir).quality_log())
+    return wh
+
+
+def _without_stamp(df: DataFrame) -> DataFrame:
+    return df.drop("fecha_carga")
+
+
+def load_historical(spark: SparkSession, landing_dir: str, as_of: _dt.date = AS_OF,
+                    now: _dt.datetime = NOW) -> DataFrame:
+    """Full rebuild with both gates; the gate rows the run appended."""
+    from .loads import load_historical as run
+
+    return run(_warehouse(spark, landing_dir, "historical"), landing_dir, as_of, now)
+
+
+def load_historical_after_stop(spark: SparkSession, landing_dir: str, as_of: _dt.date = AS_OF,
+                               now: _dt.datetime = NOW, stop_after: str = "silver_compras") -> DataFrame:
+    """A full rebuild stopped after ``stop_after`` and run again; the fact
+    table afterwards, without its load stamp."""
+    from .loads import LoadInterrupted
+    from .loads import load_historical as run
+
+    wh = _warehouse(spark, landing_dir, "historical-restart")
+    try:
+        run(wh, landing_dir, as_of, now, stop_after=stop_after)
+    except LoadInterrupted:
+        pass
+    run(wh, landing_dir, as_of, now)
+    return _without_stamp(wh.read("gold_fact_compras"))
+
+
+def load_incremental(spark: SparkSession, landing_dir: str, as_of: _dt.date = AS_OF,
+                     now: _dt.datetime = NOW, earlier_as_of: _dt.date = EARLIER_AS_OF) -> DataFrame:
+    """An incremental load as of ``as_of`` after a full one as of
+    ``earlier_as_of``; the gate rows the incremental run appended."""
+    from .loads import load_historical as full
+    from .loads import load_incremental as run
+
+    wh = _warehouse(spark, landing_dir, "incremental")
+    full(wh, landing_dir, earlier_as_of, now)
+    return run(wh, landing_dir, as_of, now)
+
+
+def load_incremental_rerun(spark: SparkSession, landing_dir: str, as_of: _dt.date = AS_OF,
+                           now: _dt.datetime = NOW, earlier_as_of: _dt.date = EARLIER_AS_OF,
+                           stop_after: str = "silver_compras") -> DataFrame:
+    """An incremental load stopped after ``stop_after``, run again and then
+    once more; the fact table afterwards, without its load stamp."""
+    from .loads import LoadInterrupted
+    from .loads import load_historical as full
+    from .loads import load_incremental as run
+
+    wh = _warehouse(spark, landing_dir, "incremental-rerun")
+    full(wh, landing_dir, earlier_as_of, now)
+    try:
+        run(wh, landing_dir, as_of, now, stop_after=stop_after)
+    except LoadInterrupted:
+        pass
+    run(wh, landing_dir, as_of, now)
+    run(wh, landing_dir, as_of, now)
+    return _without_stamp(wh.read("gold_fact_compras"))
+
+
+def _start_silver(spark, landing_dir, earlier_as_of, now, label):
+    """A warehouse whose silver tables hold the landing as of ``earlier_as_of``
+    (orders typed as of that date, lines reduced to their latest version)."""
+    from .loads import lines_batch
+
+    from ..operators.tables import Warehouse
+    from ..session import fresh_work_dir
+
+    wh = Warehouse(spark, fresh_work_dir(spark, label))
+    land = Landing(spark, landing_dir, earlier_as_of)
+    wh.overwrite("silver_compras", layers.silver_orders(layers.bronze_orders(land, now), earlier_as_of), now)
+    wh.overwrite("silver_detalles", lines_batch(land, now)[0], now)
+    return wh
+
+
+def silver_orders_refresh(spark: SparkSession, landing_dir: str, as_of: _dt.date = AS_OF,
+                          now: _dt.datetime = NOW, earlier_as_of: _dt.date = EARLIER_AS_OF) -> DataFrame:
+    """Silver orders after refreshing the months from the cutoff on."""
+    from .loads import refresh_silver_orders
+
+    apply_recommended(spark)
+    wh = _start_silver(spark, landing_dir, earlier_as_of, now, "orders-refresh")
+    refresh_silver_orders(wh, layers.bronze_orders(Landing(spark, landing_dir, as_of), now), as_of, now)
+    return wh.read("silver_compras")
+
+
+def silver_lines_upsert(spark: SparkSession, landing_dir: str, as_of: _dt.date = AS_OF,
+                        now: _dt.datetime = NOW, earlier_as_of: _dt.date = EARLIER_AS_OF) -> DataFrame:
+    """Silver lines after merging the landing's latest line versions."""
+    from .loads import upsert_silver_lines
+
+    apply_recommended(spark)
+    wh = _start_silver(spark, landing_dir, earlier_as_of, now, "lines-upsert")
+    upsert_silver_lines(wh, Landing(spark, landing_dir, as_of), now)
+    return wh.read("silver_detalles")
+
+
+def gold_fact_refresh(spark: SparkSession, landing_dir: str, as_of: _dt.date = AS_OF,
+                      now: _dt.datetime = NOW, earlier_as_of: _dt.date = EARLIER_AS_OF) -> DataFrame:
+    """The fact table after refreshing the months from the cutoff on."""
+    from .loads import refresh_gold, refresh_silver_orders, upsert_silver_lines
+
+    apply_recommended(spark)
+    wh = _start_silver(spark, landing_dir, earlier_as_of, now, "gold-refresh")
+    wh.overwrite("gold_fact_compras",
+                 layers.gold_fact(wh.read("silver_compras"), wh.read("silver_detalles"), now), now)
+    land = Landing(spark, landing_dir, as_of)
+    refresh_silver_orders(wh, layers.bronze_orders(land, now), as_of, now)
+    upsert_silver_lines(wh, land, now)
+    refresh_gold(wh, as_of, now)
+    return wh.read("gold_fact_compras")
+
+
+def silver_lines_compaction(spark: SparkSession, landing_dir: str, now: _dt.datetime = NOW,
+                            rows_per_file: int = 2_000_000) -> DataFrame:
+    """Silver lines rewritten into files clustered by line id."""
+    from ..operators.tables import Warehouse
+    from ..session import fresh_work_dir
+
+    apply_recommended(spark)
+    wh = Warehouse(spark, fresh_work_dir(spark, "compaction"))
+    wh.overwrite("silver_detalles", silver_lines(spark, landing_dir, now), now)
+    wh.compact("silver_detalles", "detalle_id", rows_per_file=rows_per_file, now=now)
+    return wh.read("silver_detalles")

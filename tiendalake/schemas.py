@@ -177,6 +177,7 @@ TABLES = {
     "silver_compras": (SILVER_ORDERS, "periodo"),
     "silver_detalles": (SILVER_LINES, None),
     "gold_fact_compras": (GOLD_FACT, "periodo"),
+    "silver_detalles_quarantine": (SILVER_LINES, None),
 }
 LOG_TABLE = "log_calidad_datos"
 
