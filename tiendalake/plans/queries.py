@@ -392,3 +392,73 @@ def silver_lines_compaction(spark: SparkSession, landing_dir: str, now: _dt.date
     wh.overwrite("silver_detalles", silver_lines(spark, landing_dir, now), now)
     wh.compact("silver_detalles", "detalle_id", rows_per_file=rows_per_file, now=now)
     return wh.read("silver_detalles")
+
+
+# --------------------------------------------------------------------------- sketches, mining, models
+
+
+def _lines_with_product(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Landed line rows with bronze names, product id kept."""
+    from ..operators.frames import rename_columns
+
+    return rename_columns(_landing(spark, landing_dir).order_lines, schemas.LINE_RENAMES)
+
+
+def approx_distinct_customers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from .sketches import approx_distinct_customers as run
+
+    return run(silver_orders(spark, landing_dir))
+
+
+def approx_line_value_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from .sketches import approx_line_value_quantiles as run
+
+    return run(silver_lines(spark, landing_dir))
+
+
+def approx_top_products(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from .sketches import approx_top_products as run
+
+    return run(_lines_with_product(spark, landing_dir))
+
+
+def customer_identity_graph(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from .mining import customer_identity_graph as run
+
+    return run(order_customer_identity(spark, landing_dir))
+
+
+def frequent_itemsets(spark: SparkSession, landing_dir: str, min_support: float = 0.01) -> DataFrame:
+    from .mining import frequent_itemsets as run
+
+    return run(_lines_with_product(spark, landing_dir), min_support)
+
+
+def cancellation_model(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from .models import cancellation_model as run
+
+    return run(silver_orders(spark, landing_dir))
+
+
+def ship_time_model(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from .models import ship_time_model as run
+
+    return run(silver_orders(spark, landing_dir))
+
+
+def product_category_classifier(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from .models import product_category_classifier as run
+
+    return run(_lines_with_product(spark, landing_dir))
+
+
+def customer_segments(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from .models import customer_segments as run
+
+    return run(gold_fact(spark, landing_dir))
+
+
+def demand_forecast(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from .models import demand_forecast as run
+
+    return run(gold_fact(spark, landing_dir))
