@@ -36,6 +36,7 @@ MANIFEST = T.StructType(
         T.StructField("kind", T.StringType()),
         T.StructField("part", T.StringType()),
         T.StructField("published_at", T.TimestampType()),
+        T.StructField("tag", T.StringType()),
     ]
 )
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -97,10 +98,11 @@ class Warehouse:
         return version, entries
 
     def _publish(self, name: str, version: int, header_folder: str,
-                 entries: Iterable[tuple[str, str | None]], now: _dt.datetime | None) -> None:
+                 entries: Iterable[tuple[str, str | None]], now: _dt.datetime | None,
+                 tag: str | None = None) -> None:
         stamp = now or _dt.datetime.now(tz=schemas.UTC)
-        rows = [(version, header_folder, "version", None, stamp)]
-        rows += [(version, folder, "partition", part, stamp) for folder, part in entries]
+        rows = [(version, header_folder, "version", None, stamp, tag)]
+        rows += [(version, folder, "partition", part, stamp, tag) for folder, part in entries]
         self.spark.createDataFrame(rows, MANIFEST).coalesce(1).write.mode("append").parquet(
             self.manifest_path(name)
         )
@@ -147,6 +149,17 @@ class Warehouse:
         cur = self.current(name)
         return 0 if cur is None else cur[0]
 
+    def tags(self, name: str) -> DataFrame | None:
+        """Published versions with the tags their writers gave them."""
+        man = self._manifest(name)
+        return None if man is None else man.where(F.col("kind") == "version").select("version", "tag")
+
+    def has_tag(self, name: str, tag: str) -> bool:
+        """Whether some published version of ``name`` carries ``tag``; used to
+        make a replayed streaming batch a no-op."""
+        tags = self.tags(name)
+        return tags is not None and tags.where(F.col("tag") == tag).limit(1).count() > 0
+
     # ------------------------------------------------------------------ writes
 
     def _write(self, name: str, df: DataFrame, version: int) -> tuple[str, list[tuple[str, str | None]]]:
@@ -179,15 +192,16 @@ class Warehouse:
                     values.add(None if v == NULL_PARTITION else v)
         return sorted(values, key=lambda v: (v is None, v or ""))
 
-    def overwrite(self, name: str, df: DataFrame, now: _dt.datetime | None = None) -> int:
+    def overwrite(self, name: str, df: DataFrame, now: _dt.datetime | None = None,
+                  tag: str | None = None) -> int:
         """Replaces all rows (and for partitioned tables all partitions)."""
         version = self.version(name) + 1
         folder, entries = self._write(name, df, version)
-        self._publish(name, version, folder, entries, now)
+        self._publish(name, version, folder, entries, now, tag)
         return version
 
     def replace_partitions(self, name: str, batch: DataFrame, keep: Callable[[str | None], bool],
-                           now: _dt.datetime | None = None) -> int:
+                           now: _dt.datetime | None = None, tag: str | None = None) -> int:
         """Publishes the previous version's partitions for which ``keep`` is
         true, unchanged and by reference, plus every partition of ``batch``.
 
@@ -203,7 +217,7 @@ class Warehouse:
         clash = {p for _, p in entries} & {p for _, p in kept}
         if clash:
             raise ValueError(f"batch rows fall in kept partitions of {name}: {sorted(map(str, clash))}")
-        self._publish(name, version, folder, kept + entries, now)
+        self._publish(name, version, folder, kept + entries, now, tag)
         return version
 
     def create(self, now: _dt.datetime | None = None) -> None:

@@ -67,7 +67,12 @@ def bronze_orders(landing: Landing, now: _dt.datetime = schemas.DEFAULT_NOW) ->
 
 def landed_lines(landing: Landing) -> DataFrame:
     """Line rows with bronze names, the source file name and ``landed_at``."""
-    df = frames.rename_columns(landing.order_lines, schemas.LINE_RENAMES)
+    return landed_lines_from(landing.order_lines)
+
+
+def landed_lines_from(order_lines: DataFrame) -> DataFrame:
+    """:func:`landed_lines` over an order-lines frame (a batch or a stream)."""
+    df = frames.rename_columns(order_lines, schemas.LINE_RENAMES)
     df = frames.drop_columns(df, schemas.LINE_DROPPED)
     df = df.withColumn("nombre_archivo", C.base_name("file_path"))
     return df.select(*BRONZE_LINE_COLUMNS, "landed_at")
@@ -181,7 +186,7 @@ def silver_lines(bronze: DataFrame, now: _dt.datetime = schemas.DEFAULT_NOW) ->
     return frames.project_contract(_typed_lines(bronze, now), schemas.SILVER_LINES)
 
 
-def silver_lines_with_landed_at(landed: DataFrame, now: _dt.datetime = schemas.DEFAULT_NOW) -> DataFrame:
+def silver_lines_with_landed_at(landed: DataFrame, now: _dt.datetime | None = schemas.DEFAULT_NOW) -> DataFrame:
     """Typed lines of :func:`landed_lines` rows, keeping ``landed_at``."""
     typed = _typed_lines(landed, now)
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.SILVER_LINES.fields]

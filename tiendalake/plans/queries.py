@@ -462,3 +462,55 @@ def demand_forecast(spark: SparkSession, landing_dir: str) -> DataFrame:
     from .models import demand_forecast as run
 
     return run(gold_fact(spark, landing_dir))
+
+
+# --------------------------------------------------------------------------- streams
+
+
+def _stream_root(spark: SparkSession, label: str) -> str:
+    from ..session import fresh_work_dir
+
+    apply_recommended(spark)
+    return fresh_work_dir(spark, label)
+
+
+def stream_bronze_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ..streaming.jobs import stream_bronze_orders as run
+
+    return run(spark, landing_dir, _stream_root(spark, "stream-orders"))
+
+
+def stream_bronze_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ..streaming.jobs import stream_bronze_lines as run
+
+    return run(spark, landing_dir, _stream_root(spark, "stream-lines"))
+
+
+def stream_lines_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ..streaming.jobs import stream_lines_upsert as run
+
+    return run(spark, landing_dir, _stream_root(spark, "stream-upsert"))
+
+
+def stream_order_status_latest(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ..streaming.jobs import stream_order_status_latest as run
+
+    return run(spark, landing_dir, _stream_root(spark, "stream-status"))
+
+
+def stream_landing_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ..streaming.jobs import stream_landing_counts as run
+
+    return run(spark, landing_dir, _stream_root(spark, "stream-counts"))
+
+
+def stream_monthly_revenue(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ..streaming.jobs import stream_monthly_revenue as run
+
+    return run(spark, landing_dir, _stream_root(spark, "stream-revenue"))
+
+
+def stream_quality_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ..streaming.jobs import stream_quality_counts as run
+
+    return run(spark, landing_dir, _stream_root(spark, "stream-quality"))
