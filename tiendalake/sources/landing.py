@@ -62,17 +62,19 @@ def parse_online_records(online: DataFrame) -> DataFrame:
     """Adds ``j``, the record parsed as text fields, and ``valid``.
 
     A record is valid when it is one JSON object.  Truncated text, broken
-    syntax and JSON values that are not objects are invalid.  One parse per
-    record: the corrupt-record field flags what the parser rejected.
+    syntax and JSON values that are not objects are invalid.  Each record is
+    parsed once: the parse runs inside a one-element ``inline`` so that
+    filters on its result stay above it instead of being pushed down as
+    repeated parses, and the corrupt-record field flags what the parser
+    rejected.
     """
     parsed = F.from_json(
         F.col("record"),
         ONLINE_RECORD_SCHEMA,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD},
     )
-    return online.withColumn("j", parsed).withColumn(
-        "valid", F.col("j").isNotNull() & F.col(f"j.{CORRUPT_FIELD}").isNull()
-    )
+    out = online.select(*online.columns, F.inline(F.array(F.struct(parsed.alias("j")))))
+    return out.withColumn("valid", F.col("j").isNotNull() & F.col(f"j.{CORRUPT_FIELD}").isNull())
 
 
 class Landing:
