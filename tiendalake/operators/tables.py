@@ -227,6 +227,10 @@ class Warehouse:
             if self.current(name) is None:
                 self.overwrite(name, self.spark.createDataFrame([], self.schema(name)), now)
 
+    def reset(self, name: str, now: _dt.datetime | None = None) -> int:
+        """Leaves ``name`` empty with its declared schema (a new, empty version)."""
+        return self.overwrite(name, self.spark.createDataFrame([], self.schema(name)), now)
+
     def register_views(self) -> None:
         """Exposes the published version of every table as a temporary view."""
         for name in self.tables:
