@@ -7,15 +7,25 @@ other files.  A first-line comment ``-- uses: a, b`` names those files; they
 are inlined as common table expressions in dependency order.  The SQL is
 written for DuckDB and fixes the default parameters of the jobs (as-of date
 2025-06-16, load time 2025-06-17 00:00:00 UTC).
+
+A file may also declare landings as of other dates, ``-- landing: a=2025-04-30``,
+and use a file over that landing as ``name@a``: the file and everything it
+uses are inlined again with the landing tables restricted to rows landed
+before the day after that date, the as-of date replaced by it, and every name
+suffixed with ``_a``.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
 import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 _USES = re.compile(r"^--\s*uses:\s*(.+)$", re.MULTILINE)
+_LANDING = re.compile(r"^--\s*landing:\s*(.+)$", re.MULTILINE)
+LANDING_TABLES = ("store_orders", "online_orders", "order_lines")
+DEFAULT_AS_OF = "2025-06-16"
 
 
 def _read(name: str) -> str | None:
@@ -32,15 +42,30 @@ def _strip_comments(text: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--")).strip()
 
 
+def _landings(text: str) -> dict[str, str]:
+    m = _LANDING.search(text)
+    if not m:
+        return {}
+    pairs = (item.split("=") for item in m.group(1).split(","))
+    return {k.strip(): v.strip() for k, v in pairs}
+
+
+def _rename(body: str, names: list[str], suffix: str, as_of: str) -> str:
+    for n in sorted(names, key=len, reverse=True):
+        body = re.sub(rf"\b{n}\b", f"{n}_{suffix}", body)
+    return body.replace(f"DATE '{DEFAULT_AS_OF}'", f"DATE '{as_of}'")
+
+
 def reference_sql(name: str) -> str | None:
     """The SQL of job ``name`` with its dependencies inlined, or None."""
     text = _read(name)
     if text is None:
         return None
-    order: list[str] = []
+    landings = _landings(text)
+    order: list[tuple[str, str | None]] = []
 
-    def visit(n: str, stack: tuple[str, ...] = ()) -> None:
-        if n in order:
+    def visit(n: str, suffix: str | None, stack: tuple[str, ...] = ()) -> None:
+        if (n, suffix) in order:
             return
         if n in stack:
             raise ValueError(f"cyclic SQL dependency at {n}")
@@ -48,15 +73,31 @@ def reference_sql(name: str) -> str | None:
         if body is None:
             raise FileNotFoundError(f"missing reference SQL {n}")
         for dep in _uses(body):
-            visit(dep, stack + (n,))
-        order.append(n)
+            visit(dep, suffix, stack + (n,))
+        order.append((n, suffix))
 
     for dep in _uses(text):
-        visit(dep)
+        base, _, suffix = dep.partition("@")
+        visit(base, suffix or None)
     main = _strip_comments(text)
-    if not order:
+    for suffix in landings:
+        main = re.sub(rf"\b(\w+)@{suffix}\b", rf"\1_{suffix}", main)
+    ctes = []
+    for suffix, day in landings.items():
+        next_day = _dt.date.fromisoformat(day) + _dt.timedelta(days=1)
+        limit = f"TIMESTAMPTZ '{next_day.isoformat()} 00:00:00+00'"
+        for t in LANDING_TABLES:
+            ctes.append(f"{t}_{suffix} AS (SELECT * FROM {t} WHERE landed_at < {limit})")
+    for n, suffix in order:
+        body = _strip_comments(_read(n))
+        if suffix is None:
+            ctes.append(f"{n} AS (\n{body}\n)")
+        else:
+            deps = [d for d, _ in order] + list(LANDING_TABLES)
+            ctes.append(f"{n}_{suffix} AS (\n{_rename(body, deps, suffix, landings[suffix])}\n)")
+    if not ctes:
         return main
-    ctes = ",\n".join(f"{n} AS (\n{_strip_comments(_read(n))}\n)" for n in order)
+    joined = ",\n".join(ctes)
     if main.upper().startswith("WITH "):
-        return f"WITH {ctes},\n{main[5:]}"
-    return f"WITH {ctes}\n{main}"
+        return f"WITH {joined},\n{main[5:]}"
+    return f"WITH {joined}\n{main}"

@@ -282,21 +282,27 @@ def stream_quality_counts(spark: SparkSession, landing_dir: str, root: str,
                           alert: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """The five row-level bronze rules counted per UTC landing day.
 
-    Streaming aggregations keep each day's counts; after each batch, days
-    whose counts break a rule are passed to ``alert`` (by default logged).
+    Order and line rows become one stream of per-row rule flags (a rule of
+    the other table is simply false), so one streaming aggregation keeps all
+    five counts of every landing day, including days on which only one table
+    received rows.  After each batch, days whose counts break a rule are
+    passed to ``alert`` (by default logged).
     """
     sw = StreamWarehouse(spark, root)
     row_rules = [(i, r) for i, r in enumerate(quality.BRONZE_RULES, start=1) if not r.unique_keys]
-    orders = _landed_order_stream(spark, landing_dir)
-    lines = layers.landed_lines_from(read_stream(spark, landing_dir, ORDER_LINES))
 
-    def daily(df: DataFrame, tabla: str) -> DataFrame:
-        rules = [(i, r) for i, r in row_rules if r.tabla == tabla]
-        agg = df.withColumn("dia", C.utc_date("landed_at")).groupBy("dia").agg(
-            *[F.count_if(r.predicate()).alias(f"c{i}") for i, r in rules]
-        )
-        structs = [F.struct(F.lit(i).alias("ordinal"), F.col(f"c{i}").cast("long").alias("n")) for i, _ in rules]
-        return agg.select("dia", F.inline(F.array(*structs)))
+    def flags(df: DataFrame, tabla: str) -> DataFrame:
+        cols = [
+            (r.predicate() if r.tabla == tabla else F.lit(False)).alias(f"f{i}") for i, r in row_rules
+        ]
+        return df.select(C.utc_date("landed_at").alias("dia"), *cols)
+
+    rows = flags(_landed_order_stream(spark, landing_dir), "bronze_compras").unionByName(
+        flags(layers.landed_lines_from(read_stream(spark, landing_dir, ORDER_LINES)), "bronze_detalles")
+    )
+    daily = rows.groupBy("dia").agg(*[F.count_if(F.col(f"f{i}")).alias(f"c{i}") for i, _ in row_rules])
+    structs = [F.struct(F.lit(i).alias("ordinal"), F.col(f"c{i}").cast("long").alias("n")) for i, _ in row_rules]
+    long = daily.select("dia", F.inline(F.array(*structs)))
 
     labels = spark.createDataFrame(
         [(i, r.tabla, r.columna, r.regla) for i, r in row_rules],
@@ -311,15 +317,11 @@ def stream_quality_counts(spark: SparkSession, landing_dir: str, root: str,
             for r in failing.select("dia", "tabla", "columna", "regla", "n").limit(100).collect():
                 log.warning("quality alert %s %s.%s %s: %s rows", r.dia, r.tabla, r.columna, r.regla, r.n)
 
-    tables = sw.tables("quality_counts", QUALITY_COUNTS)
-    # The two queries share one table, so they run one after the other and tag
-    # their batches with their own names.
-    for name, df in (("orders", daily(orders, "bronze_compras")), ("lines", daily(lines, "bronze_detalles"))):
-        merge, _ = upsert_batches(sw, "quality_counts", QUALITY_COUNTS, ["dia", "ordinal"],
-                                  on_batch=raise_alerts, query=name)
-        run_available([df.writeStream.outputMode("update").foreachBatch(merge).option(
-            "checkpointLocation", sw.checkpoint(f"quality_counts_{name}")
-        ).trigger(availableNow=True).start()])
+    merge, tables = upsert_batches(sw, "quality_counts", QUALITY_COUNTS, ["dia", "ordinal"],
+                                   on_batch=raise_alerts)
+    run_available([long.writeStream.outputMode("update").foreachBatch(merge).option(
+        "checkpointLocation", sw.checkpoint("quality_counts")
+    ).trigger(availableNow=True).start()])
     counts = tables.read("quality_counts").join(F.broadcast(labels), "ordinal")
     return counts.select("dia", "tabla", "columna", "regla", "n", (F.col("n") == 0).alias("cumple"))
 
