@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tiendalake.operators.tables import latest_per_key
@@ -78,3 +79,32 @@ def test_stream_quality_counts_match_batch(spark, landing_small, tmp_path):
     exp = orders.groupBy("dia").agg(F.count_if(F.col("factura").isNull()).alias("n")).collect()
     for r in exp:
         assert got[(r.dia, "factura", "no_null", "bronze_compras")] == r.n
+
+
+def _deliver(spark, src: str, dst: str, part: int, parts: int = 3) -> None:
+    """Copies one landed_at slice of each landing table into ``dst`` as a new
+    file, as if that delivery had just arrived."""
+    import os
+
+    for name in ("store_orders", "online_orders", "order_lines"):
+        df = spark.read.parquet(f"{src}/{name}.parquet")
+        bucket = F.ntile(parts).over(Window.orderBy("landed_at"))
+        piece = df.withColumn("_p", bucket).where(F.col("_p") == part + 1).drop("_p")
+        piece.coalesce(1).write.parquet(os.path.join(dst, f"{name}_{part}.parquet"))
+
+
+def test_streams_resume_across_deliveries(spark, landing_small, tmp_path):
+    arriving = str(tmp_path / "arriving")
+    root = str(tmp_path / "state")
+    for part in range(3):
+        _deliver(spark, landing_small, arriving, part)
+        upsert = jobs.stream_lines_upsert(spark, arriving, root)
+        status = jobs.stream_order_status_latest(spark, arriving, root)
+        counts = jobs.stream_landing_counts(spark, arriving, root)
+    typed = layers.silver_lines_with_landed_at(layers.landed_lines(Landing(spark, landing_small)))
+    expected = latest_per_key(typed.where(F.col("detalle_id").isNotNull()), ["detalle_id"], "landed_at")
+    assert _rows(upsert.select("detalle_id", "landed_at")) == _rows(expected.select("detalle_id", "landed_at"))
+    snap = q.current_orders_snapshot(spark, landing_small).select("factura_norm", "tipo_compra", "landed_at", "versions")
+    assert _rows(status.select("factura_norm", "tipo_compra", "landed_at", "versions")) == _rows(snap)
+    batch_counts = jobs.stream_landing_counts(spark, landing_small, str(tmp_path / "once"))
+    assert _rows(counts) == _rows(batch_counts)

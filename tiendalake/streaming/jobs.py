@@ -24,7 +24,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -92,31 +92,48 @@ def _file_sink(df: DataFrame, sw: StreamWarehouse, name: str, trigger_once: bool
 
 def upsert_batches(sw: StreamWarehouse, name: str, schema: T.StructType, keys: list[str],
                    prefer: str | None = None, on_batch: Callable[[DataFrame, int], None] | None = None,
-                   query: str = "batch"):
+                   query: str = "batch", partition: tuple[str, Column] | None = None):
     """A ``foreachBatch`` function that merges each batch's rows into table
     ``name`` by ``keys``, exactly once per batch id.
 
     With ``prefer``, a batch row replaces the table row only when its
     ``prefer`` value is not older; otherwise the batch row always wins.
+
+    With ``partition`` (a column name and its expression over the row, a
+    function of the keys), the table is partitioned by it and a batch
+    rewrites only the partitions its rows fall in; the others are kept by
+    reference.  The partition values of a batch, a short list, are the only
+    data brought to the driver.
     """
-    tables = sw.tables(name, schema)
+    part_name = partition[0] if partition else None
+    full = schema if partition is None else T.StructType(
+        list(schema.fields) + [T.StructField(part_name, T.StringType())]
+    )
+    tables = sw.tables(name, full, part_name)
+
+    def combine(current: DataFrame, incoming: DataFrame) -> DataFrame:
+        if prefer is None:
+            kept = current.join(incoming.select(*keys), keys, "left_anti")
+            return kept.unionByName(incoming)
+        both = current.unionByName(incoming)
+        others = [c for c in full.names if c not in keys and c != prefer]
+        return both.groupBy(*keys).agg(F.max(F.struct(prefer, *others)).alias("_v")).select(
+            *keys, *[F.col(f"_v.{c}").alias(c) for c in [prefer, *others]]
+        )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         tag = f"{query}-{batch_id}"
         if tables.has_tag(name, tag):
             return
-        current = tables.read(name)
         incoming = batch.select(*schema.names)
-        if prefer is None:
-            kept = current.join(incoming.select(*keys), keys, "left_anti")
-            merged = kept.unionByName(incoming)
+        if partition is None:
+            tables.overwrite(name, combine(tables.read(name), incoming), tag=tag)
         else:
-            both = current.unionByName(incoming)
-            others = [c for c in schema.names if c not in keys and c != prefer]
-            merged = both.groupBy(*keys).agg(F.max(F.struct(prefer, *others)).alias("_v")).select(
-                *keys, *[F.col(f"_v.{c}").alias(c) for c in [prefer, *others]]
-            )
-        tables.overwrite(name, merged, tag=tag)
+            incoming = incoming.withColumn(part_name, partition[1].cast("string"))
+            touched = {r[0] for r in incoming.select(part_name).distinct().collect()}
+            current = tables.read(name, partitions=lambda p: p in touched)
+            tables.replace_partitions(name, combine(current, incoming),
+                                      keep=lambda p: p not in touched, tag=tag)
         if on_batch is not None:
             on_batch(batch, batch_id)
 
@@ -157,6 +174,8 @@ def stream_bronze_lines(spark: SparkSession, landing_dir: str, root: str) -> Dat
 
 # --------------------------------------------------------------------------- keyed views
 
+LINE_ID_RANGE = 1_000_000
+
 STREAM_LINES = T.StructType(schemas.SILVER_LINES.fields[:-1] + [
     T.StructField("landed_at", T.TimestampType()), schemas.SILVER_LINES.fields[-1]
 ])
@@ -172,7 +191,11 @@ def stream_lines_upsert(spark: SparkSession, landing_dir: str, root: str) -> Dat
     sw = StreamWarehouse(spark, root)
     landed = layers.landed_lines_from(read_stream(spark, landing_dir, ORDER_LINES))
     typed = layers.silver_lines_with_landed_at(landed, None).select(*STREAM_LINES.names)
-    merge, tables = upsert_batches(sw, "silver_detalles", STREAM_LINES, ["detalle_id"], prefer="landed_at")
+    # Line ids grow as lines are created, so a batch mostly touches the
+    # newest id ranges; each range is one partition of the table.
+    id_range = ("rango_id", F.floor(F.col("detalle_id") / F.lit(LINE_ID_RANGE)))
+    merge, tables = upsert_batches(sw, "silver_detalles", STREAM_LINES, ["detalle_id"], prefer="landed_at",
+                                   partition=id_range)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         merge(batch.where(F.col("detalle_id").isNotNull()), batch_id)
@@ -182,7 +205,7 @@ def stream_lines_upsert(spark: SparkSession, landing_dir: str, root: str) -> Dat
     ).trigger(availableNow=True).start()
     quarantine = _file_sink(typed.where(F.col("detalle_id").isNull()), sw, "silver_detalles_quarantine")
     run_available([lines, quarantine])
-    return tables.read("silver_detalles")
+    return tables.read("silver_detalles").select(*STREAM_LINES.names)
 
 
 ORDER_STATUS = T.StructType([
@@ -250,7 +273,10 @@ def stream_landing_counts(spark: SparkSession, landing_dir: str, root: str) -> D
     rows = store.unionByName(online).unionByName(lines).withColumn("dia", C.utc_date("landed_at"))
     state = rows.groupBy("source", "dia", "invoice").agg(F.count(F.lit(1)).alias("rows"))
     keys = ["source", "dia", "invoice"]
-    merge, tables = upsert_batches(sw, "landing_counts", LANDING_COUNTS, keys)
+    # Batches carry recent landing days, so the state table is partitioned
+    # by day and a batch rewrites only the days it saw.
+    merge, tables = upsert_batches(sw, "landing_counts", LANDING_COUNTS, keys,
+                                   partition=("dia_part", F.col("dia")))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         merge(batch.withColumn("invoice", F.coalesce("invoice", F.lit(_NULL_KEY))), batch_id)
