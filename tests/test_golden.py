@@ -162,3 +162,23 @@ def test_incremental_equals_historical_for_same_as_of(spark, landing, tmp_path):
     a = sorted(map(tuple, full.read("gold_fact_compras").drop("fecha_carga").collect()), key=repr)
     b = sorted(map(tuple, inc.read("gold_fact_compras").drop("fecha_carga").collect()), key=repr)
     assert a == b
+
+
+def test_current_orders_upsert_equals_one_snapshot(spark, tmp_path):
+    from tiendalake.plans import reports
+
+    early = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
+    store = copy.deepcopy(golden.STORE_ROWS)
+    later = copy.deepcopy(golden.STORE_ROWS[:2])
+    later[0][5] = "5"
+    first = golden.write_landing(spark, str(tmp_path / "l1"), store, golden.ONLINE_RECORDS[:2], [], early)
+    second = golden.write_landing(spark, str(tmp_path / "l2"), later, golden.ONLINE_RECORDS[1:3], [])
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    for folder in (first, second):
+        reports.upsert_current_orders(wh, layers.landed_orders(Landing(spark, folder)))
+    both = layers.landed_orders(Landing(spark, first)).unionByName(layers.landed_orders(Landing(spark, second)))
+    expected = reports.current_orders_snapshot(both)
+    got = wh.read(reports.CURRENT_ORDERS_TABLE)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+    row = got.where("factura_norm = 'F000001'").first()
+    assert row.estado == "5" and row.versions == 2

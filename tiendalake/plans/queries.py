@@ -168,8 +168,15 @@ def landing_null_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def current_orders_snapshot(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The latest landed version of every order."""
-    return reports.current_orders_snapshot(layers.landed_orders(_landing(spark, landing_dir)))
+    """The latest landed version of every order, upserted into a
+    current-orders table of a new warehouse."""
+    from ..operators.tables import Warehouse
+    from ..session import fresh_work_dir
+
+    land = _landing(spark, landing_dir)
+    wh = Warehouse(spark, fresh_work_dir(spark, "current-orders"))
+    reports.upsert_current_orders(wh, layers.landed_orders(land), NOW)
+    return wh.read(reports.CURRENT_ORDERS_TABLE)
 
 
 def customer_document_conflicts(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import schemas
 from ..functions import columns as C
@@ -278,6 +279,39 @@ def current_orders_snapshot(landed: DataFrame) -> DataFrame:
     return agg.select("factura_norm", *out_cols, "tipo_compra", F.col("_v.landed_at").alias("landed_at"), "versions")
 
 
+CURRENT_ORDERS = T.StructType(
+    [T.StructField("factura_norm", T.StringType())]
+    + [f for f in schemas.BRONZE_ORDERS.fields if f.name != "fecha_carga"]
+    + [T.StructField("landed_at", T.TimestampType()), T.StructField("versions", T.LongType())]
+)
+CURRENT_ORDERS_TABLE = "compras_actuales"
+ORDER_KEY = ["factura_norm", "tipo_compra"]
+
+
+def merge_current_orders(current: DataFrame, batch: DataFrame) -> DataFrame:
+    """Upserts a batch snapshot (one row per order key with its version count)
+    into the current-orders table: per key the later version wins, with the
+    same tie-break as :func:`current_orders_snapshot`, and counts add up."""
+    names = CURRENT_ORDERS.names
+    both = current.select(*names).unionByName(batch.select(*names))
+    values = [c for c in names if c not in (*ORDER_KEY, "landed_at", "versions")]
+    agg = both.groupBy(*ORDER_KEY).agg(
+        F.max(F.struct("landed_at", *values)).alias("_v"), F.sum("versions").alias("versions")
+    )
+    return agg.select(
+        *[F.col(f"_v.{c}").alias(c) if c not in (*ORDER_KEY, "versions") else F.col(c) for c in names]
+    )
+
+
+def upsert_current_orders(wh, landed: DataFrame, now=None) -> int:
+    """Folds newly landed order rows into the warehouse's current-orders table
+    and publishes the result as a new version."""
+    if CURRENT_ORDERS_TABLE not in wh.tables:
+        wh.tables[CURRENT_ORDERS_TABLE] = (CURRENT_ORDERS, None)
+    merged = merge_current_orders(wh.read(CURRENT_ORDERS_TABLE), current_orders_snapshot(landed))
+    return wh.overwrite(CURRENT_ORDERS_TABLE, merged, now)
+
+
 def load_request_plan(requests: DataFrame) -> DataFrame:
     """Validates each load request and derives its refresh cutoff month."""
     mode = F.when(F.col("tipo_carga").isin(list(schemas.LOAD_MODES)), F.col("tipo_carga"))
