@@ -104,7 +104,8 @@ def load_historical(wh: Warehouse, landing_dir: str, as_of=schemas.DEFAULT_AS_OF
         raise ValueError("load_historical runs the historical mode only")
     spark = wh.spark
     land = Landing(spark, landing_dir, as_of)
-    wh.create(now)
+    # Reads of a table never written return it empty, so no table needs
+    # creating first; a failed gate leaves later tables exactly as they were.
     ok, rows = _bronze(wh, land, now, stop_after)
     if not ok:
         return _gate_frame(spark, rows)
@@ -181,7 +182,8 @@ def load_incremental(wh: Warehouse, landing_dir: str, as_of=schemas.DEFAULT_AS_O
         raise ValueError("load_incremental runs the incremental mode only")
     spark = wh.spark
     land = Landing(spark, landing_dir, as_of)
-    wh.create(now)
+    # Reads of a table never written return it empty, so no table needs
+    # creating first; a failed gate leaves later tables exactly as they were.
     ok, rows = _bronze(wh, land, now, stop_after)
     if not ok:
         return _gate_frame(spark, rows)
