@@ -182,3 +182,17 @@ def test_current_orders_upsert_equals_one_snapshot(spark, tmp_path):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
     row = got.where("factura_norm = 'F000001'").first()
     assert row.estado == "5" and row.versions == 2
+
+
+def test_publish_log_epochs(spark, tmp_path, monkeypatch):
+    from tiendalake.operators import tables
+
+    monkeypatch.setattr(tables, "EPOCH_VERSIONS", 2)
+    wh = Warehouse(spark, str(tmp_path / "wh"), {"t": (spark.range(1).selectExpr("id").schema, None)})
+    for i in range(5):
+        wh.overwrite("t", spark.range(i + 1), tag=f"batch-{i}")
+    assert wh.version("t") == 5
+    assert wh.read("t").count() == 5
+    assert wh.has_tag("t", "batch-4") and not wh.has_tag("t", "batch-9")
+    epochs = sorted(p.name for p in (tmp_path / "wh" / "t" / "_published").iterdir() if p.name.startswith("epoch="))
+    assert epochs == ["epoch=000000", "epoch=000001", "epoch=000002"]

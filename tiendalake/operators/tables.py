@@ -40,6 +40,9 @@ MANIFEST = T.StructType(
     ]
 )
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Versions per folder of the publish log.
+EPOCH_VERSIONS = 256
+_EPOCH_SEGMENT = re.compile(r"/epoch=([0-9]+)/")
 _PART_SEGMENT = re.compile(r"/([^/=]+)=([^/]*)/")
 
 
@@ -70,13 +73,27 @@ class Warehouse:
 
     # ------------------------------------------------------------------ manifest
 
+    def _epoch_path(self, name: str, version: int) -> str:
+        return f"{self.manifest_path(name)}/epoch={version // EPOCH_VERSIONS:06d}"
+
     def _manifest(self, name: str) -> DataFrame | None:
+        """The publish log of the newest epoch.
+
+        Every version lists all of its live entries, so the newest version is
+        always found in the newest epoch; older epochs are only listed, never
+        read, and a long-running stream that publishes per micro-batch keeps
+        its reads short.
+        """
         try:
-            return self.spark.read.schema(MANIFEST).parquet(self.manifest_path(name))
+            files = self.spark.read.schema(MANIFEST).parquet(self.manifest_path(name)).inputFiles()
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
             raise
+        epochs = sorted({m.group(1) for f in files if (m := _EPOCH_SEGMENT.search(f))})
+        if not epochs:
+            return None
+        return self.spark.read.schema(MANIFEST).parquet(f"{self.manifest_path(name)}/epoch={epochs[-1]}")
 
     def current(self, name: str) -> tuple[int, list[tuple[str, str | None]]] | None:
         """The published version and its (folder, partition) entries.
@@ -104,7 +121,7 @@ class Warehouse:
         rows = [(version, header_folder, "version", None, stamp, tag)]
         rows += [(version, folder, "partition", part, stamp, tag) for folder, part in entries]
         self.spark.createDataFrame(rows, MANIFEST).coalesce(1).write.mode("append").parquet(
-            self.manifest_path(name)
+            self._epoch_path(name, version)
         )
 
     def _new_folder(self, name: str, version: int) -> str:
@@ -150,13 +167,13 @@ class Warehouse:
         return 0 if cur is None else cur[0]
 
     def tags(self, name: str) -> DataFrame | None:
-        """Published versions with the tags their writers gave them."""
+        """Versions of the newest epoch with the tags their writers gave them."""
         man = self._manifest(name)
         return None if man is None else man.where(F.col("kind") == "version").select("version", "tag")
 
     def has_tag(self, name: str, tag: str) -> bool:
-        """Whether some published version of ``name`` carries ``tag``; used to
-        make a replayed streaming batch a no-op."""
+        """Whether a version of the newest epoch carries ``tag``; used to make
+        a replayed streaming batch, always the latest one attempted, a no-op."""
         tags = self.tags(name)
         return tags is not None and tags.where(F.col("tag") == tag).limit(1).count() > 0
 
