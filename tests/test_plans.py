@@ -38,3 +38,9 @@ def test_window_read_lists_only_window_partitions(spark, landing_small, tmp_path
     assert "PartitionFilters" in plan
     assert df.where("periodo < '202504'").count() == 0
     assert df.count() == q.silver_orders(spark, landing_small).where("periodo >= '202504' or periodo is null").count()
+
+
+def test_gate_scans_each_table_once(spark, landing_small):
+    plan = q.bronze_quality_gate(spark, landing_small)._jdf.queryExecution().executedPlan().toString()
+    for table in ("store_orders.parquet", "online_orders.parquet", "order_lines.parquet"):
+        assert plan.count(table) == 1, table
