@@ -1,14 +1,14 @@
 """Business reports over the silver and gold layers and over the landing.
 
 Every report is one declarative plan: partial (map-side) aggregation first,
-then a shuffle on the report's grouping keys.  Windows run only over
+then a shuffle on the report's grouping keys.  Sums ignore NULLs and are NULL
+only when every value is NULL, as SQL's SUM is.  Windows run only over
 aggregated rows whose per-key size is bounded by the calendar or by the
 product catalog, never by raw row volume.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,11 +20,6 @@ from ..operators import frames
 from ..operators.windows import keyed_sequence, lower_median
 
 
-def _sum_or_null(c: str):
-    """SUM that ignores NULLs and is NULL only when every value is NULL."""
-    return F.sum(c)
-
-
 # --------------------------------------------------------------------------- gold reports
 
 
@@ -33,8 +28,8 @@ def monthly_sales_by_store(gold: DataFrame) -> DataFrame:
     return gold.groupBy("periodo", "tienda").agg(
         F.count(F.lit(1)).alias("lines"),
         F.countDistinct("factura").alias("invoices"),
-        _sum_or_null("unidades").cast("bigint").alias("units"),
-        _sum_or_null("subtotal").alias("revenue"),
+        F.sum("unidades").cast("bigint").alias("units"),
+        F.sum("subtotal").alias("revenue"),
     )
 
 
@@ -42,8 +37,8 @@ def category_sales_month(gold: DataFrame) -> DataFrame:
     """Units and revenue per month, category and subcategory, with each
     subcategory's share of its category's revenue."""
     agg = gold.groupBy("periodo", "categoria", "subcategoria").agg(
-        _sum_or_null("unidades").cast("bigint").alias("units"),
-        _sum_or_null("subtotal").alias("revenue"),
+        F.sum("unidades").cast("bigint").alias("units"),
+        F.sum("subtotal").alias("revenue"),
     )
     total = F.sum("revenue").over(Window.partitionBy("periodo", "categoria"))
     return agg.withColumn(
@@ -56,7 +51,7 @@ def customer_value(gold: DataFrame) -> DataFrame:
     return gold.where(F.col("cliente_id").isNotNull()).groupBy("cliente_id").agg(
         F.countDistinct("factura").alias("invoices"),
         F.count(F.lit(1)).alias("lines"),
-        _sum_or_null("subtotal").alias("revenue"),
+        F.sum("subtotal").alias("revenue"),
         F.min("fecha_orden").alias("first_order"),
         F.max("fecha_orden").alias("last_order"),
     )
@@ -367,6 +362,3 @@ def sampled_store_revenue(gold: DataFrame, fraction: float = 0.01, seed: int = 1
     )
     return agg.select("tienda", "periodo", (F.col("_s") / fraction).alias("est_revenue"), "sampled_rows")
 
-
-def as_of_default(as_of: _dt.date | None) -> _dt.date:
-    return as_of or schemas.DEFAULT_AS_OF
