@@ -53,6 +53,9 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.tables = dict(tables)
+        # Published state of each table as this instance last read or wrote
+        # it; with one writer per table it stays current between publishes.
+        self._state: dict[str, tuple[int, list[tuple[str, str | None]]]] = {}
 
     # ------------------------------------------------------------------ layout
 
@@ -101,6 +104,8 @@ class Warehouse:
         Only the manifest rows of the latest version reach the driver: one
         per live partition, a number bounded by the months of the table.
         """
+        if name in self._state:
+            return self._state[name]
         man = self._manifest(name)
         if man is None:
             return None
@@ -112,17 +117,23 @@ class Warehouse:
         entries = [(r["folder"], r["part"]) for r in rows if r["kind"] == "partition"]
         if self.partition_column(name) is None:
             entries = [(r["folder"], None) for r in rows if r["kind"] == "version"]
+        self._state[name] = (version, entries)
         return version, entries
 
     def _publish(self, name: str, version: int, header_folder: str,
                  entries: Iterable[tuple[str, str | None]], now: _dt.datetime | None,
                  tag: str | None = None) -> None:
+        entries = list(entries)
         stamp = now or _dt.datetime.now(tz=schemas.UTC)
         rows = [(version, header_folder, "version", None, stamp, tag)]
         rows += [(version, folder, "partition", part, stamp, tag) for folder, part in entries]
         self.spark.createDataFrame(rows, MANIFEST).coalesce(1).write.mode("append").parquet(
             self._epoch_path(name, version)
         )
+        if self.partition_column(name) is None:
+            self._state[name] = (version, [(header_folder, None)])
+        else:
+            self._state[name] = (version, entries)
 
     def _new_folder(self, name: str, version: int) -> str:
         return f"{self.table_root(name)}/v{version:06d}-{uuid.uuid4().hex[:8]}"
