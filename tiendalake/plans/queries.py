@@ -220,6 +220,14 @@ def orphan_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- gold reports
 
 
+def late_lines_by_store(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Lines landed after their order's month closed, per store and month."""
+    land = _landing(spark, landing_dir)
+    orders = layers.silver_orders(layers.bronze_orders(land, NOW), AS_OF)
+    lines = layers.silver_lines_with_landed_at(layers.landed_lines(land), NOW)
+    return reports.late_lines_by_store(orders, lines)
+
+
 def monthly_sales_by_store(spark: SparkSession, landing_dir: str) -> DataFrame:
     return reports.monthly_sales_by_store(gold_fact(spark, landing_dir))
 

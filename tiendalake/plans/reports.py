@@ -362,3 +362,25 @@ def sampled_store_revenue(gold: DataFrame, fraction: float = 0.01, seed: int = 1
     )
     return agg.select("tienda", "periodo", (F.col("_s") / fraction).alias("est_revenue"), "sampled_rows")
 
+
+
+def late_lines_by_store(silver_orders: DataFrame, lines_with_landing: DataFrame) -> DataFrame:
+    """Per store and order month: fact lines, lines that landed after their
+    order's month had closed, their share and the longest delay in days.
+
+    A late line is what an incremental load may leave stale in gold once its
+    month falls before the cutoff.  ``lines_with_landing`` holds typed lines
+    with ``landed_at``; lines meet their orders on the invoice as in gold.
+    """
+    month_end = F.last_day(F.to_date(F.concat(F.col("periodo"), F.lit("01")), "yyyyMMdd"))
+    orders = silver_orders.where(F.col("periodo").isNotNull()).select(
+        "factura", "periodo", "fecha_orden", month_end.alias("_month_end"))
+    lines = lines_with_landing.select("factura", "tienda", C.utc_date("landed_at").alias("_landed"))
+    joined = orders.join(lines, "factura")
+    late = F.col("_landed") > F.col("_month_end")
+    agg = joined.groupBy("tienda", "periodo").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(late).alias("late_lines"),
+        F.max(F.when(late, F.datediff("_landed", "_month_end"))).cast("int").alias("max_days_late"),
+    )
+    return agg.withColumn("late_share", F.col("late_lines") / F.col("lines"))
