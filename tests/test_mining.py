@@ -66,3 +66,54 @@ def test_top_products_are_exact_heavy_hitters(spark, landing):
     got = {r.producto_id: r.lines for r in q.approx_top_products(spark, landing).collect()}
     assert {p for p, c in exact.items() if c >= 0.01 * n} <= set(got)
     assert all(exact[p] >= 0.005 * n and abs(c - exact[p]) <= 0.001 * n for p, c in got.items())
+
+
+def test_identity_graph_matches_union_find_on_sample(spark, landing_small):
+    ident = q.order_customer_identity(spark, landing_small)
+    pairs = [(r.cliente_id, r.num_documento) for r in ident.where(
+        "cliente_id is not null and num_documento is not null").select("cliente_id", "num_documento").collect()]
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    by_doc = {}
+    for cid, doc in pairs:
+        find(cid)
+        if doc in by_doc:
+            a, b = find(cid), find(by_doc[doc])
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+        else:
+            by_doc[doc] = cid
+    groups = {}
+    for cid in parent:
+        groups.setdefault(find(cid), []).append(cid)
+    expected = {c: (min(g), len(g)) for g in groups.values() for c in g}
+    got = {r.cliente_id: (r.component, r.size) for r in q.customer_identity_graph(spark, landing_small).collect()}
+    assert got == expected
+
+
+def test_frequent_itemsets_match_apriori_on_sample(spark, landing_small):
+    rows = spark.read.parquet(f"{landing_small}/order_lines.parquet").select(
+        F.upper(F.trim("Factura")).alias("f"), F.trim("Producto_ID").alias("p")
+    ).where("f is not null and p is not null").collect()
+    baskets = {}
+    for r in rows:
+        baskets.setdefault(r.f, set()).add(r.p)
+    n = len(baskets)
+    need = 0.01 * n
+    frequent = {}
+    level = {frozenset([p]) for b in baskets.values() for p in b}
+    while level:
+        counted = {s: sum(1 for b in baskets.values() if s <= b) for s in level}
+        kept = {s: c for s, c in counted.items() if c >= need}
+        frequent.update(kept)
+        keys = list(kept)
+        level = {a | b for a in keys for b in keys if len(a | b) == len(a) + 1}
+    got = {tuple(r.items): r.baskets for r in q.frequent_itemsets(spark, landing_small).collect()}
+    assert got == {tuple(sorted(s)): c for s, c in frequent.items()}
