@@ -54,3 +54,23 @@ def test_partition_refresh_keeps_old_months_by_reference(spark, landing_small, t
     assert got.where("periodo is null").count() == 0
     assert _rows(got.where("periodo < '202504'")) == _rows(orders.where("periodo < '202504'"))
     assert _rows(got.where("periodo >= '202505'")) == _rows(batch)
+
+
+def test_reset_and_views(spark, landing_small, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.overwrite("silver_detalles", q.silver_lines(spark, landing_small))
+    wh.register_views()
+    assert spark.sql("SELECT count(*) FROM silver_detalles").first()[0] > 0
+    wh.reset("silver_detalles")
+    assert wh.read("silver_detalles").count() == 0
+    assert wh.read("silver_detalles").columns == q.silver_lines(spark, landing_small).columns
+
+
+def test_digest_from_payload_equals_digest(spark, landing_small):
+    from tiendalake.plans import logs
+
+    log = spark.read.parquet(f"{landing_small}/quality_log.parquet")
+    direct = {(r.layer, r.fecha_validacion): r.digest for r in logs.failure_digest(log).collect()}
+    via = {(r.layer, r.fecha_validacion): r.digest
+           for r in logs.failure_digest_from_payload(logs.failure_payloads(log)).collect()}
+    assert direct == via and direct

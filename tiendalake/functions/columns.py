@@ -195,11 +195,6 @@ def base_name(path: ColumnLike) -> Column:
     return F.substring_index(_col(path), "/", -1)
 
 
-def normalize_invoice(c: ColumnLike) -> Column:
-    """Invoice key used to match order and line rows."""
-    return normalize_code(c)
-
-
 def utc_date(ts: ColumnLike) -> Column:
     """The UTC calendar date of a TIMESTAMP, whatever the session time zone."""
     micros_per_day = 86_400_000_000
