@@ -82,3 +82,13 @@ def test_utc_date_ignores_session_zone(spark):
         assert df.select(C.utc_date("t")).first()[0] == dt.date(2025, 6, 16)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_scale_settings_grow_with_input():
+    from tiendalake.session import scale_settings
+
+    small = scale_settings(10 * 2**20, cores=8)
+    big = scale_settings(100 * 2**40, cores=8000)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 * 2**20)
+    assert big["spark.sql.files.maxPartitionBytes"] == "256m"

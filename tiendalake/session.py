@@ -31,6 +31,25 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return spark
 
 
+def scale_settings(input_bytes: int, cores: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Settings sized for a run over ``input_bytes`` of landing on ``cores``
+    executor cores.
+
+    Scans split files into ``partition_bytes`` pieces; shuffles start with
+    enough partitions for each to hold about that much (at least three per
+    core) and adaptive execution coalesces the small ones and splits skewed
+    ones, so partitions stay within executor memory as the data grows.
+    """
+    shuffle = max(3 * cores, -(-input_bytes // partition_bytes))
+    size = f"{partition_bytes // (1024 * 1024)}m"
+    return {
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+
+
 def apply_recommended(spark: SparkSession) -> None:
     """Pins the session time zone to UTC and enables adaptive execution."""
     for k, v in RECOMMENDED_CONF.items():

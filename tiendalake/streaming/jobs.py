@@ -49,8 +49,26 @@ def stream_path(landing_dir: str, name: str) -> str:
     return f"{landing_dir.rstrip('/')}/{name}*.parquet"
 
 
-def read_stream(spark: SparkSession, landing_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+# Files per micro-batch: a backlog of deliveries is worked off in bounded
+# batches, each a restart point, instead of one batch of everything.
+MAX_FILES_PER_TRIGGER = 1000
+
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state_store(spark: SparkSession) -> None:
+    """Keeps streaming state in RocksDB on executor disk, checkpointed to the
+    shared folder, unless the session already names a state store: keyed
+    state grows with the number of orders and lines, not with a batch."""
+    if not spark.conf.get(STATE_STORE_CONF, None):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+
+
+def read_stream(spark: SparkSession, landing_dir: str, name: str,
+                max_files: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """A landing table as a file stream with its declared schema."""
+    use_disk_state_store(spark)
     reader = spark.readStream.schema(landing_schema(spark, landing_dir, name))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
