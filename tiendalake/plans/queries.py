@@ -161,6 +161,11 @@ def duplicate_invoices(spark: SparkSession, landing_dir: str) -> DataFrame:
     return reports.duplicate_invoices(bronze_orders(spark, landing_dir))
 
 
+def invoice_channel_collisions(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Invoices delivered in both order channels."""
+    return reports.invoice_channel_collisions(bronze_orders(spark, landing_dir))
+
+
 def landing_null_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Missing and blank values per bronze column."""
     bo, bl = _bronze(spark, landing_dir)

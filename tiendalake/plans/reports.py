@@ -384,3 +384,17 @@ def late_lines_by_store(silver_orders: DataFrame, lines_with_landing: DataFrame)
         F.max(F.when(late, F.datediff("_landed", "_month_end"))).cast("int").alias("max_days_late"),
     )
     return agg.withColumn("late_share", F.col("late_lines") / F.col("lines"))
+
+
+def invoice_channel_collisions(bronze: DataFrame) -> DataFrame:
+    """Normalized invoices delivered in both channels: their rows per channel
+    and their distinct raw texts and sale numbers.  Each such invoice joins
+    the lines of both orders in the fact table."""
+    df = bronze.withColumn("factura_norm", C.normalize_code("factura")).where(F.col("factura_norm").isNotNull())
+    agg = df.groupBy("factura_norm").agg(
+        F.count_if(F.col("tipo_compra") == schemas.CHANNEL_STORE).alias("store_rows"),
+        F.count_if(F.col("tipo_compra") == schemas.CHANNEL_ONLINE).alias("online_rows"),
+        F.countDistinct("factura").alias("raw_values"),
+        F.countDistinct("venta_id").alias("sales"),
+    )
+    return agg.where((F.col("store_rows") > 0) & (F.col("online_rows") > 0))
