@@ -70,3 +70,20 @@ def test_broken_json_document_is_set_aside(spark, tmp_path):
     parsed = files.scan_json(spark, str(path))
     assert parsed.where("valid").count() == 0
     assert parsed.where("not valid and document is not null").count() == 1
+
+
+def test_line_file_missing_a_column_gives_nulls(spark, tmp_path):
+    folder = tmp_path / "detalles"
+    folder.mkdir()
+    # Made-up store files: the second one has no Oferta_ID column and puts
+    # its columns in another order.
+    (folder / "Centro.csv").write_text(
+        "Detalle_ID|Factura|Num_Tracking|Categoria|Subcategoria|Producto_ID|Producto|Unidades|Precio_Unitario|Oferta_ID\n"
+        "1|F1|T1|Hogar|Cocina|P1|Taza|2|10.50|7\n", encoding="utf-8")
+    (folder / "Outlet Río+.csv").write_text(
+        "Producto|Factura|Detalle_ID|Num_Tracking|Categoria|Subcategoria|Producto_ID|Unidades|Precio_Unitario\n"
+        "Plato|F2|2|T2|Hogar|Cocina|P2|1|4.00\n", encoding="utf-8")
+    rows = {r.detalle_id: r for r in files.bronze_lines_from_files(spark, str(folder)).collect()}
+    assert rows["1"].oferta_id == "7" and rows["1"].producto == "Taza"
+    assert rows["2"].oferta_id is None and rows["2"].producto == "Plato" and rows["2"].factura == "F2"
+    assert rows["2"].nombre_archivo == "Outlet Río+.csv"

@@ -44,3 +44,8 @@ def test_gate_scans_each_table_once(spark, landing_small):
     plan = q.bronze_quality_gate(spark, landing_small)._jdf.queryExecution().executedPlan().toString()
     for table in ("store_orders.parquet", "online_orders.parquet", "order_lines.parquet"):
         assert plan.count(table) == 1, table
+
+
+def test_online_records_are_parsed_once(spark, landing_small):
+    plan = _plan(q.bronze_orders(spark, landing_small))
+    assert plan.count("from_json(") == 1
