@@ -1,4 +1,4 @@
-"""Table contracts, header rename maps and label tables of the sales load.
+"""Table schemas, header rename maps and label tables of the sales load.
 
 Table, column and label names are the load's published output and stay in
 Spanish; the code around them is English.
