@@ -108,3 +108,14 @@ def test_streams_resume_across_deliveries(spark, landing_small, tmp_path):
     assert _rows(status.select("factura_norm", "tipo_compra", "landed_at", "versions")) == _rows(snap)
     batch_counts = jobs.stream_landing_counts(spark, landing_small, str(tmp_path / "once"))
     assert _rows(counts) == _rows(batch_counts)
+
+
+def test_order_status_log_folds_without_changing_results(spark, landing_small, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 1)
+    arriving = str(tmp_path / "arriving")
+    root = str(tmp_path / "state")
+    for part in range(3):
+        _deliver(spark, landing_small, arriving, part)
+        status = jobs.stream_order_status_latest(spark, arriving, root)
+    snap = q.current_orders_snapshot(spark, landing_small).select("factura_norm", "tipo_compra", "landed_at", "versions")
+    assert _rows(status.select("factura_norm", "tipo_compra", "landed_at", "versions")) == _rows(snap)

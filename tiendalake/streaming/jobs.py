@@ -158,6 +158,50 @@ def upsert_batches(sw: StreamWarehouse, name: str, schema: T.StructType, keys: l
     return merge, tables
 
 
+# Batches appended to a log-structured table before it is folded into one
+# partition again.
+COMPACT_EVERY = 64
+
+
+def append_batches(sw: StreamWarehouse, name: str, schema: T.StructType, keys: list[str],
+                   compact_every: int | None = None):
+    """A ``foreachBatch`` function that appends each batch's updated keys, with
+    their full current state, as a new partition of table ``name``, and a
+    reader that takes the newest entry per key.
+
+    Earlier partitions are kept by reference, so a batch writes only its own
+    rows however random its keys.  Every ``compact_every`` batches the table
+    is folded into one partition holding the newest entry per key, which keeps
+    both reads and the publish log short.  Batch ids tag the versions, so a
+    replayed batch is skipped.
+    """
+    every = compact_every or COMPACT_EVERY
+    full = T.StructType(list(schema.fields) + [T.StructField("lote", T.StringType())])
+    tables = sw.tables(name, full, "lote")
+    others = [c for c in schema.names if c not in keys]
+
+    def newest(df: DataFrame) -> DataFrame:
+        agg = df.groupBy(*keys).agg(F.max(F.struct("lote", *others)).alias("_v"))
+        return agg.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in [*others, "lote"]])
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        tag = f"batch-{batch_id}"
+        if tables.has_tag(name, tag):
+            return
+        lote = f"{batch_id:012d}"
+        rows = batch.select(*schema.names).withColumn("lote", F.lit(lote))
+        if batch_id > 0 and batch_id % every == 0:
+            folded = newest(tables.read(name).unionByName(rows)).withColumn("lote", F.lit(lote))
+            tables.replace_partitions(name, folded, keep=lambda p: False, tag=tag)
+        else:
+            tables.replace_partitions(name, rows, keep=lambda p: p != lote, tag=tag)
+
+    def read() -> DataFrame:
+        return newest(tables.read(name)).select(*schema.names)
+
+    return append, read
+
+
 # --------------------------------------------------------------------------- raw landing
 
 
@@ -258,12 +302,13 @@ def stream_order_status_latest(spark: SparkSession, landing_dir: str, root: str)
         F.count(F.lit(1)).alias("versions"),
     ).select("factura_norm", "tipo_compra", F.col("_v._estado").alias("estado"),
              F.col("_v.landed_at").alias("landed_at"), "versions")
-    merge, tables = upsert_batches(sw, "order_status", ORDER_STATUS, ["factura_norm", "tipo_compra"])
-    q = state.writeStream.outputMode("update").foreachBatch(merge).option(
+    keys = ["factura_norm", "tipo_compra"]
+    append, read = append_batches(sw, "order_status", ORDER_STATUS, keys)
+    q = state.writeStream.outputMode("update").foreachBatch(append).option(
         "checkpointLocation", sw.checkpoint("order_status")
     ).trigger(availableNow=True).start()
     run_available([q])
-    return tables.read("order_status")
+    return read()
 
 
 LANDING_COUNTS = T.StructType([
