@@ -117,3 +117,12 @@ def test_frequent_itemsets_match_apriori_on_sample(spark, landing_small):
         level = {a | b for a in keys for b in keys if len(a | b) == len(a) + 1}
     got = {tuple(r.items): r.baskets for r in q.frequent_itemsets(spark, landing_small).collect()}
     assert got == {tuple(sorted(s)): c for s, c in frequent.items()}
+
+
+def test_identity_graph_follows_a_chain_of_hundreds_of_documents(spark):
+    # Made-up chain: customer i shares document i with customer i + 1.
+    n = 300
+    rows = [(i, f"D{i}") for i in range(1, n + 1)] + [(i + 1, f"D{i}") for i in range(1, n)]
+    ident = spark.createDataFrame(rows, "cliente_id int, num_documento string")
+    got = {r.cliente_id: (r.component, r.size) for r in mining.customer_identity_graph(ident).collect()}
+    assert got == {i: (1, n) for i in range(1, n + 1)}

@@ -1,10 +1,9 @@
 """Graph and basket mining over orders and lines.
 
 Customer ids linked by a shared document number are resolved to one customer
-with iterative min-label propagation over the (customer, document) pairs:
-each round is two aggregations and two joins, so a document shared by many
-ids is handled by partial aggregation rather than by emitting every pair of
-its ids.  Frequent product sets come from Spark ML's parallel FP-growth.
+by tying every id to the smallest id of each of its documents and following
+those ties: a document shared by many ids gives one tie per id, never a pair
+for every two of them.  Frequent product sets come from Spark ML's parallel FP-growth.
 """
 
 from __future__ import annotations
@@ -14,46 +13,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
-from ..session import checkpoint_root
+from ..operators.graphs import connected_components
 
 
-def connected_components(pairs: DataFrame, node: str, link: str, max_rounds: int = 100,
-                         out: str = "component") -> DataFrame:
+def linked_nodes(pairs: DataFrame, node: str, link: str) -> DataFrame:
     """The smallest ``node`` reachable through shared ``link`` values, per node.
 
-    ``pairs`` holds (node, link) rows.  Labels start as the node itself; a
-    round gives every link the minimum label of its nodes and every node the
-    minimum label of its links.  Rounds stop when no label changes; each
-    round's labels are checkpointed to the shared checkpoint folder so the
-    lineage stays one round long and a lost executor recomputes one round.
+    ``pairs`` holds (node, link) rows; rows with a NULL in either are ignored.
+    Nodes that share a link are tied to the smallest of them, one link per row,
+    however many nodes share it.
     """
-    spark = pairs.sparkSession
-    checkpoint_root(spark)
-    edges = pairs.select(node, link).where(F.col(node).isNotNull() & F.col(link).isNotNull()).distinct()
-    edges = edges.checkpoint()
-    labels = edges.select(node).distinct().withColumn(out, F.col(node))
-    for _ in range(max_rounds):
-        link_min = edges.join(labels, node).groupBy(link).agg(F.min(out).alias("_lmin"))
-        node_min = edges.join(link_min, link).groupBy(node).agg(F.min("_lmin").alias("_nmin"))
-        step = labels.join(node_min, node, "left").select(
-            node,
-            F.least(F.col(out), F.coalesce(F.col("_nmin"), F.col(out))).alias(out),
-            (F.coalesce(F.col("_nmin"), F.col(out)) < F.col(out)).alias("_changed"),
-        ).checkpoint()
-        changed = step.where("_changed").limit(1).count()
-        labels = step.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    return labels
+    pairs = pairs.select(node, link).dropna().distinct()
+    first = pairs.groupBy(link).agg(F.min(node).alias("_first"))
+    ties = pairs.join(first, link).select(node, "_first")
+    found = connected_components(ties, node, "_first").withColumnRenamed("node", node)
+    return pairs.select(node).distinct().join(found, node, "left").select(
+        node, F.coalesce("component", node).alias("component")
+    )
 
 
 def customer_identity_graph(identity: DataFrame) -> DataFrame:
     """Resolved customer per customer id: the smallest id linked to it through
     chains of shared document numbers, and the number of ids it joins."""
     pairs = identity.select("cliente_id", "num_documento")
-    labels = connected_components(pairs, "cliente_id", "num_documento")
+    labels = linked_nodes(pairs, "cliente_id", "num_documento")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).cast("int").alias("size"))
     return labels.join(sizes, "component").select(
         F.col("cliente_id").cast("int"), F.col("component").cast("int"), "size"

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that keep results and plans stable: UTC for every time value,
 # adaptive execution for shuffle sizing and skewed joins.
@@ -62,12 +61,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting names shared storage and is used as it is.  When
-    it is unset, as in local runs and tests, a fresh local folder is made and
-    set as the checkpoint directory.
+    it is unset, a new folder under the warehouse folder, which driver and
+    executors share too, is set as the checkpoint directory.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = tempfile.mkdtemp(prefix="tiendalake-")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/_work/{uuid.uuid4().hex[:12]}"
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -76,3 +76,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def saved_table(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to the shared work folder and read back.
+
+    Later steps start from the files: they neither repeat the work nor depend
+    on an executor that may be lost.
+    """
+    path = fresh_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
