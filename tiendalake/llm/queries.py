@@ -14,7 +14,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from . import tokenfiles, warc
 from .leaks import benchmark_leaks
+from .minhash import edit_fingerprints
 from .packing import packed_sequences
 from .quality import QualityModel, learn_quality, quality_scores
 from .sentences import without_repeated_sentences
@@ -66,3 +68,20 @@ def repeated_sentences(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, exact or lightly edited."""
     return benchmark_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"), similarity=0.8)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What web archives say about every page, after writing and reading them."""
+    return warc.round_trip(table(spark, folder, "pages"))
+
+
+def tokens_on_disk(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document's tokens, read back from token files."""
+    back = tokenfiles.round_trip(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return tokenfiles.token_digests(back).withColumnRenamed("id", "doc_id")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """MinHash fingerprints of every document and of an edited version of it."""
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return edit_fingerprints(table(spark, folder, "documents"), parts)
