@@ -15,6 +15,11 @@ from .texts import merged_spans
 TO_END = 2**31 - 1
 
 
+def text_mark(text_column: str) -> F.Column:
+    """Sixteen bits of a text's hash, to tell apart rows that share an id."""
+    return F.xxhash64(text_column).bitwiseAND(F.lit(0xFFFF)).cast("int")
+
+
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         spans = batch.column(2)
@@ -32,25 +37,25 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array(begin.astype(np.int32)), pa.array((stop - begin).astype(np.int32))], ["start", "length"])
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(1), pa.ListArray.from_arrays(first.astype(np.int32), part),
-             pa.array(bytes_), pa.array(runs)], ["_id", "_text_hash", "_kept", "n_removed", "n_spans"])
+             pa.array(bytes_), pa.array(runs)], ["_id", "_mark", "_kept", "n_removed", "n_spans"])
 
 
 def without_spans(docs: DataFrame, spans: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """``docs`` with the text left after removing ``spans``, and two more columns:
     ``n_removed`` bytes in ``n_spans`` maximal runs.
 
-    ``spans`` holds ``(id, text_hash, start, end)`` in bytes, where
-    ``text_hash`` is ``xxhash64`` of the text, so that rows which share an id
-    but not a text keep apart.  Spans may overlap and repeat.
+    ``spans`` holds ``(id, mark, start, end)`` in bytes, where ``mark``
+    is the text's :func:`text_mark`, so that rows which share an id but not a
+    text keep apart.  Spans may overlap and repeat.
     """
     kind = docs.schema[id_column].dataType.simpleString()
-    lists = spans.groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_text_hash")).agg(
+    lists = spans.groupBy(F.col("id").alias("_id"), F.col("mark").alias("_mark")).agg(
         F.collect_list(F.struct("start", "end")).alias("spans"))
     kept = lists.mapInArrow(
-        _kept, f"_id {kind}, _text_hash bigint, _kept array<struct<start:int,length:int>>, "
+        _kept, f"_id {kind}, _mark int, _kept array<struct<start:int,length:int>>, "
                "n_removed bigint, n_spans bigint")
     found = docs.drop("n_removed", "n_spans").join(
-        kept, F.col(id_column).eqNullSafe(F.col("_id")) & (F.xxhash64(text_column) == F.col("_text_hash")), "left")
+        kept, F.col(id_column).eqNullSafe(F.col("_id")) & (text_mark(text_column) == F.col("_mark")), "left")
     parts = F.transform("_kept", lambda k: F.substring(
         F.col(text_column).cast("binary"), k["start"] + 1, k["length"]).cast("string"))
     left = F.when(F.col("_kept").isNull(), F.col(text_column)).otherwise(F.array_join(parts, ""))
@@ -58,4 +63,4 @@ def without_spans(docs: DataFrame, spans: DataFrame, id_column: str, text_column
         text_column: left,
         "n_removed": F.coalesce("n_removed", F.lit(0).cast(T.LongType())),
         "n_spans": F.coalesce("n_spans", F.lit(0).cast(T.LongType())),
-    }).drop("_id", "_text_hash", "_kept")
+    }).drop("_id", "_mark", "_kept")

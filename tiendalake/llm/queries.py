@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from . import tokenfiles, warc
 from .leaks import benchmark_leaks
+from .lm import score_texts
 from .minhash import edit_fingerprints
 from .packing import packed_sequences
 from .quality import QualityModel, learn_quality, quality_scores
 from .sentences import without_repeated_sentences
 from .simhash import near_duplicates
+from .suffixes import without_earlier_text
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -85,3 +87,18 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """MinHash fingerprints of every document and of an edited version of it."""
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return edit_fingerprints(table(spark, folder, "documents"), parts)
+
+
+def text_seen_before(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings of earlier ones."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", F.col("text").alias("whole"))
+    left = without_earlier_text(docs, length=50)
+    return left.select(
+        "doc_id", F.coalesce(F.octet_length("whole"), F.lit(0)).cast("bigint").alias("n_bytes"), "n_removed", "n_spans",
+        F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document; every seventh, by hash, is not learnt from."""
+    scores = score_texts(table(spark, folder, "documents"), remainder("doc_id", 7) != 2)
+    return scores.withColumn("held_out", remainder("doc_id", 7) == 2)

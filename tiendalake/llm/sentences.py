@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import saved_table
-from .cuts import without_spans
+from .cuts import text_mark, without_spans
 from .texts import SpanHashes, joined, lowered, slices, words
 
 
@@ -33,7 +33,7 @@ def sentence_starts(data: np.ndarray, start: np.ndarray, end: np.ndarray, first:
 
 def sentence_runs(docs: DataFrame, min_words: int, id_column: str, text_column: str) -> DataFrame:
     """From every sentence on, the fewest whole sentences that hold ``min_words``
-    words: ``(id, text_hash, run, start, end, again)``.
+    words: ``(id, mark, run, start, end, again)``.
 
     ``run`` hashes the words without regard to case (A-Z) and white space;
     ``start`` and ``end`` are bytes; ``again`` marks a run that the same text
@@ -58,11 +58,11 @@ def sentence_runs(docs: DataFrame, min_words: int, id_column: str, text_column:
                 [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)),
                  pa.array(found.view(np.int64)), pa.array((start[a] - base).astype(np.int32)),
                  pa.array((end[b - 1] - base).astype(np.int32)), pa.array(again)],
-                ["id", "text_hash", "run", "start", "end", "again"])
+                ["id", "mark", "run", "start", "end", "again"])
 
     kind = docs.schema[id_column].dataType.simpleString()
-    return docs.select(F.col(id_column), F.xxhash64(text_column).alias("_text_hash"), text_column).mapInArrow(
-        run, f"id {kind}, text_hash bigint, run bigint, start int, end int, again boolean")
+    return docs.select(F.col(id_column), text_mark(text_column).alias("_mark"), text_column).mapInArrow(
+        run, f"id {kind}, mark int, run bigint, start int, end int, again boolean")
 
 
 def without_repeated_sentences(docs: DataFrame, min_words: int = 20, id_column: str = "doc_id",
@@ -81,6 +81,6 @@ def without_repeated_sentences(docs: DataFrame, min_words: int = 20, id_column:
     runs = saved_table(sentence_runs(docs, min_words, id_column, text_column), "sentence-runs")
     shared = runs.groupBy("run").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     later = runs.where("not again").join(shared.select("run", "first"), "run").where("id > first")
-    spans = later.select("id", "text_hash", "start", "end").unionByName(
-        runs.where("again").select("id", "text_hash", "start", "end"))
+    spans = later.select("id", "mark", "start", "end").unionByName(
+        runs.where("again").select("id", "mark", "start", "end"))
     return without_spans(docs, spans, id_column, text_column)
