@@ -15,8 +15,6 @@ texts can take.
 
 from __future__ import annotations
 
-import io
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,19 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import saved_table
-from .texts import SLICE_BYTES, SpanHashes, joined, lowered, packed, slices, unpacked, words
+from .chunks import QUESTIONS, answers_in_order, asked, chunked, each_chunk, opened, questions
+from .texts import SpanHashes, joined, lowered, packed, slices, words
 
-CHUNK_BYTES = 16 << 20
 START, END = np.uint64(0x5D1C), np.uint64(0xE4D)
 
 
-def as_bytes(batch: pa.RecordBatch) -> bytes:
-    out = io.BytesIO()
-    with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-        writer.write_batch(batch)
-    return out.getvalue()
-
-
 class Chunk:
     """The n-grams of a few megabytes of texts.
 
@@ -48,7 +39,7 @@ class Chunk:
 
     def __init__(self, batch: pa.RecordBatch, order: int):
         parts, counts = [], []
-        for piece in slices([batch], "text", SLICE_BYTES):
+        for piece in slices([batch], "text"):
             data, offsets = joined(piece.column("text"))
             start, end, first = words(data, offsets)
             parts.append(SpanHashes(lowered(data)).of(start, end))
@@ -84,21 +75,15 @@ class Chunk:
             total += np.bincount(at[seen], weight[self.row[seen]], minlength=len(self.keys))
         return total.astype(np.uint32)
 
-    def bounds(self, buckets: int) -> np.ndarray:
-        """Where each bucket's keys begin: buckets are equal ranges of hashes."""
-        edges = [(b << 64) // buckets for b in range(1, buckets)]
-        return np.concatenate([[0], np.searchsorted(self.keys, np.array(edges, np.uint64)), [len(self.keys)]]).astype(np.int64)
-
 
 def total_counts(requests: pa.Table) -> tuple[list[np.ndarray], int, int]:
     """For each request its keys' counts over all requests; the number of
     tokens and of different tokens among them."""
-    asked = [np.cumsum(unpacked(k, "<u8"), dtype=np.uint64) for k in requests.column("keys").to_pylist()]
-    counts = [unpacked(c, "<u4") for c in requests.column("counts").to_pylist()]
-    codes, keys = pd.factorize(np.concatenate(asked))
+    keys_asked, counts = asked(requests)
+    codes, keys = pd.factorize(np.concatenate(keys_asked))
     total = np.bincount(codes, np.concatenate(counts), minlength=len(keys)).astype(np.int64)
     single = (keys & np.uint64(1)) == 1
-    ends = np.cumsum([len(k) for k in asked])
+    ends = np.cumsum([len(k) for k in keys_asked])
     return np.split(total[codes], ends[:-1]), int(total[single].sum()), int((total[single] > 0).sum())
 
 
@@ -125,24 +110,11 @@ def score_texts(docs: DataFrame, training: F.Column, order: int = 2, unseen: flo
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                        F.coalesce(training, F.lit(False)).alias("training"))
 
-    def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", CHUNK_BYTES):
-            yield pa.RecordBatch.from_pydict({"chunk": [uuid.uuid4().hex], "texts": [as_bytes(batch)]})
-
-    def opened(texts: bytes) -> pa.RecordBatch:
-        return pa.ipc.open_stream(texts).read_next_batch()
-
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, texts in (pair for b in batches for pair in zip(*b.to_pydict().values(), strict=True)):
-            batch = opened(texts)
+        for chunk, batch in each_chunk(batches):
             own = Chunk(batch, order)
-            counts = own.counts(batch.column("training").to_numpy(zero_copy_only=False).astype(float))
-            at = own.bounds(buckets)
-            full = [b for b in range(buckets) if at[b] < at[b + 1]]
-            keys = [packed(np.diff(own.keys[at[b] : at[b + 1]], prepend=np.uint64(0)).astype("<u8")) for b in full]
-            yield pa.RecordBatch.from_pydict({
-                "chunk": [chunk] * len(full), "bucket": pa.array(full, pa.int32()), "keys": keys,
-                "counts": [packed(counts[at[b] : at[b + 1]].astype("<u4")) for b in full]})
+            weight = batch.column("training").to_numpy(zero_copy_only=False).astype(float)
+            yield questions(chunk, own.keys, own.counts(weight), buckets)
 
     def answer(requests: pa.Table) -> pa.Table:
         totals, tokens, types = total_counts(requests)
@@ -152,17 +124,16 @@ def score_texts(docs: DataFrame, training: F.Column, order: int = 2, unseen: flo
                          "tokens": pa.array([tokens] + [0] * (n - 1), pa.int64()),
                          "types": pa.array([types] + [0] * (n - 1), pa.int64())})
 
-    chunks = saved_table(rows.mapInArrow(grouped, "chunk string, texts binary"), "lm-chunks")
-    requests = chunks.mapInArrow(ask, "chunk string, bucket int, keys binary, counts binary")
+    chunks = chunked(rows, "text")
+    requests = chunks.mapInArrow(ask, QUESTIONS)
     answers = saved_table(requests.groupBy("bucket").applyInArrow(
         answer, "chunk string, bucket int, counts binary, tokens bigint, types bigint"), "lm-counts")
     n_tokens, n_types = (x or 0 for x in answers.agg(F.sum("tokens"), F.sum("types")).first())
 
     def traverse(texts: pa.Table, arcs: pa.Table) -> pa.Table:
-        batch = opened(texts.column("texts")[0].as_py())
+        batch = opened(texts.column("rows")[0].as_py())
         own = Chunk(batch, order)
-        arcs = arcs.sort_by("bucket")
-        count = np.concatenate([unpacked(c, "<i8") for c in arcs.column("counts").to_pylist()]).astype(np.float64)
+        count = answers_in_order(arcs, "counts", "<i8").astype(np.float64)
         read = ~own.is_start
         alone = count[own.at[1]]
         p = base = (alone + 1) / (n_tokens + n_types + 1)

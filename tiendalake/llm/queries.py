@@ -91,11 +91,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_seen_before(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 50-byte strings of earlier ones."""
-    docs = table(spark, folder, "documents").select("doc_id", "text", F.col("text").alias("whole"))
-    left = without_earlier_text(docs, length=50)
-    return left.select(
-        "doc_id", F.coalesce(F.octet_length("whole"), F.lit(0)).cast("bigint").alias("n_bytes"), "n_removed", "n_spans",
-        F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+    left = without_earlier_text(table(spark, folder, "documents"), length=50)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ neighbours in that order as well.
 The array is built in pieces.  The smallest hash of the short grams in a
 suffix's beginning says which piece it belongs to, so equal beginnings meet,
 while the suffixes around one place mostly go together and share their bytes.
+Only suffixes whose smallest hash another document has too are sent anywhere.
 """
 
 from __future__ import annotations
@@ -23,11 +24,12 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .cuts import text_mark, without_spans
-from .texts import SLICE_BYTES, SpanHashes, joined, merged_spans, packed, ragged, slices, unpacked
+from .chunks import QUESTIONS, answers_in_order, asked, chunked, each_chunk, opened, questions
+from .texts import SLICE_BYTES, SpanHashes, joined, merged_spans, mixed, packed, ragged, schema_of, slices, unpacked
 
 GRAM, SHARES = 16, 64
-SEGMENTS = ("bucket int, text binary, size binary, id binary, mark binary, start binary, decided binary, shares binary")
+SEGMENTS = ("chunk string, bucket int, text binary, size binary, id binary, row binary, start binary, decided binary, "
+            "shares binary")
 
 
 def lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -54,7 +56,8 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     ends = whole.copy()
     ends[:-1] &= begins[1:] | ~whole[1:]
     start = np.flatnonzero(begins)
-    return row[start], start, np.flatnonzero(ends) + length, low[start]
+    # Minima crowd at the low end; hashed again, they spread evenly over the pieces.
+    return row[start], start, np.flatnonzero(ends) + length, mixed(low[start])
 
 
 def repeated(data: np.ndarray, begin: np.ndarray, ids: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -73,87 +76,143 @@ def repeated(data: np.ndarray, begin: np.ndarray, ids: np.ndarray, length: int)
     return row, low - begin[row], high - begin[row]
 
 
-def earlier_text(docs: DataFrame, length: int, buckets: int, id_column: str, text_column: str) -> DataFrame:
-    """``(id, mark, start, end)``: bytes covered by strings of ``length`` bytes that
-    also start in a document with a smaller id."""
+def without_earlier_text(docs: DataFrame, length: int = 50, buckets: int | None = None, id_column: str = "doc_id",
+                         text_column: str = "text") -> DataFrame:
+    """What is left of every text without the bytes covered by any string of
+    ``length`` bytes that also starts in a document with a smaller (integer) id.
+
+    Strings are judged on the texts as given, not on what is left of them, and
+    never reach over two documents.  Columns: id, ``n_bytes`` of the whole
+    text, ``n_removed`` bytes in ``n_spans`` maximal runs, and the bytes
+    ``kept``, which may begin or end inside a character.  NULL texts are empty
+    and short ones stay as they are; rows that share an id never remove each
+    other's text; rows without an id stay whole and remove nothing.
+    ``buckets`` is the number of pieces of the suffix order, by default that of
+    shuffle partitions.
+    """
+    buckets = buckets or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", SLICE_BYTES):
-            data, offsets = joined(batch.column(2))
+    def runs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each slice of a chunk: its bytes, and its runs' rows, starts, ends, hashes and starts in their texts."""
+        done = 0
+        for piece in slices([batch], "text"):
+            data, offsets = joined(piece.column("text"))
             row, start, end, low = segments(data, offsets, length)
-            if not len(row):
+            named = piece.column("id").is_valid().to_numpy(zero_copy_only=False)[row]
+            row, start, end, low = row[named], start[named], end[named], low[named]
+            yield data, row + done, start, end, low, start - offsets[row]
+            done += piece.num_rows
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, batch in each_chunk(batches):
+            parts = [(low, row) for _, row, _, _, low, _ in runs(batch)]
+            codes, keys = pd.factorize(np.concatenate([p[0] for p in parts]), sort=True)
+            row = np.concatenate([p[1] for p in parts])
+            first, last = np.full(len(keys), batch.num_rows), np.zeros(len(keys), np.int64)
+            np.minimum.at(first, codes, row)
+            np.maximum.at(last, codes, row)
+            yield questions(chunk, keys, 1 + (last > first), buckets)
+
+    def shared(table: pa.Table) -> pa.Table:
+        """Which hashes occur in two documents or more."""
+        keys, texts = asked(table)
+        codes, found = pd.factorize(np.concatenate(keys))
+        total = np.bincount(codes, np.concatenate(texts), minlength=len(found))[codes] > 1
+        parts = np.split(total, np.cumsum([len(k) for k in keys])[:-1])
+        return pa.table({"chunk": table.column("chunk"), "bucket": table.column("bucket"),
+                         "shared": pa.array([packed(p.astype("u1")) for p in parts], pa.binary())})
+
+    def send(rows: pa.Table, known: pa.Table) -> pa.Table:
+        """The runs whose hash other documents have too, a row for each bucket."""
+        batch = opened(rows.column("rows")[0].as_py())
+        ids = batch.column("id").fill_null(0).to_numpy()
+        keys = np.unique(np.concatenate([x[4] for x in runs(batch)]))
+        elsewhere = answers_in_order(known, "shared", "u1").astype(bool)
+        texts, parts = [], []
+        for data, row, start, end, low, at in runs(batch):
+            own = elsewhere[np.searchsorted(keys, low)] if len(keys) else np.zeros(0, bool)
+            row, start, end, low, at = row[own], start[own], end[own], low[own], at[own]
+            same = SpanHashes(data).of(start, end)
+            texts.append(data[ragged(start, end - start)])
+            parts.append((row, end - start, low, at, same))
+        text = np.concatenate(texts)
+        row, size, low, at, same = (np.concatenate(x) for x in zip(*parts, strict=True))
+        begin = np.cumsum(size) - size
+        # Of equal runs in this chunk, only those of the smallest id need to look further.
+        same = pd.factorize(same)[0]
+        smallest = np.full(len(same), np.iinfo(np.int64).max)
+        np.minimum.at(smallest, same, ids[row])
+        decided = ids[row] > smallest[same]
+        order = np.argsort(low)
+        row, size, low, at, begin, decided = (x[order] for x in (row, size, low, at, begin, decided))
+        edges = np.concatenate([[0], np.searchsorted(low, np.array(
+            [(i << 64) // (buckets * SHARES) for i in range(1, buckets * SHARES)], np.uint64)), [len(low)]]).astype(np.int64)
+        out = []
+        for b in range(buckets):
+            shares = edges[b * SHARES : (b + 1) * SHARES + 1]
+            own = slice(shares[0], shares[-1])
+            if shares[0] == shares[-1]:
                 continue
-            order = np.argsort(low)
-            row, start, end, low = row[order], start[order], end[order], low[order]
-            ids = batch.column(0).to_numpy()
-            mark = batch.column(1).to_numpy()
-            # Of equal segments in this slice, only those of the smallest id need to look further.
-            same = pd.factorize(SpanHashes(data).of(start, end))[0]
-            smallest = np.full(same.max() + 1, np.iinfo(np.int64).max)
-            np.minimum.at(smallest, same, ids[row])
-            decided = ids[row] > smallest[same]
-            share = ((low >> np.uint64(32)) * np.uint64(buckets * SHARES) >> np.uint64(32)).astype(np.int64)
-            edges = np.searchsorted(share, np.arange(buckets * SHARES + 1))
-            at = edges[::SHARES]
-            rows = []
-            for b in np.flatnonzero(at[:-1] < at[1:]).tolist():
-                own = slice(at[b], at[b + 1])
-                sent = ~decided[own]
-                text = data[ragged(start[own][sent], (end - start)[own][sent])]
-                rows.append((b, zstandard.ZstdCompressor(level=3).compress(text.tobytes()),
-                             packed((end - start)[own].astype("<u4")), packed(ids[row[own]].astype("<i8")),
-                             packed(mark[row[own]].astype("<u2")), packed((start - offsets[row])[own].astype("<u4")),
-                             packed(decided[own].astype("u1")),
-                             packed((edges[b * SHARES : (b + 1) * SHARES + 1] - at[b]).astype("<u4"))))
-            columns = list(zip(*rows, strict=True))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])], names)
+            sent = ~decided[own]
+            body = text[ragged(begin[own][sent], size[own][sent])]
+            out.append({"chunk": rows.column("chunk")[0].as_py(), "bucket": b,
+                        "text": zstandard.ZstdCompressor(level=3).compress(body.tobytes()),
+                        "size": packed(size[own].astype("<u4")), "id": packed(ids[row[own]].astype("<i8")),
+                        "row": packed(row[own].astype("<u4")), "start": packed(at[own].astype("<u4")),
+                        "decided": packed(decided[own].astype("u1")), "shares": packed((shares - shares[0]).astype("<u4"))})
+        return pa.Table.from_pylist(out, schema_of(SEGMENTS))
 
     def matched(pieces: pa.Table) -> pa.Table:
+        """For each chunk, what a bucket found to be earlier text."""
         held, found = [], []
-        for piece in pieces.select(names[1:]).to_pylist():
-            text = np.frombuffer(zstandard.ZstdDecompressor().decompress(piece["text"]), np.uint8)
-            size, ids, mark, start, decided, shares = (
-                unpacked(piece[n], kind) for n, kind in
-                (("size", "<u4"), ("id", "<i8"), ("mark", "<u2"), ("start", "<u4"), ("decided", "u1"), ("shares", "<u4")))
+        for n in range(pieces.num_rows):
+            size, ids, row, start, decided, shares = (
+                unpacked(pieces.column(name)[n].as_py(), kind) for name, kind in
+                (("size", "<u4"), ("id", "<i8"), ("row", "<u4"), ("start", "<u4"), ("decided", "u1"), ("shares", "<u4")))
+            text = np.frombuffer(zstandard.ZstdDecompressor().decompress(pieces.column("text")[n].as_py()), np.uint8)
             done = decided == 1
-            found.append((ids[done], mark[done], start[done], start[done] + size[done]))
-            open_ = np.append(0, np.cumsum(~done))[shares]
-            bytes_ = np.append(0, np.cumsum(size[~done], dtype=np.int64))
-            held.append((text, bytes_, ids[~done], mark[~done], start[~done], open_))
-        weight = sum(bytes_[open_[1:]] - bytes_[open_[:-1]] for _, bytes_, _, _, _, open_ in held)
+            found.append((np.full(done.sum(), n), row[done], start[done], start[done] + size[done]))
+            begin = np.append(0, np.cumsum(size[~done], dtype=np.int64))
+            held.append((text, begin, np.append(0, np.cumsum(~done))[shares], np.full((~done).sum(), n), ids[~done],
+                         row[~done], start[~done]))
+        weight = sum(begin[at[1:]] - begin[at[:-1]] for _, begin, at, *_ in held)
         turn = np.cumsum(weight) // SLICE_BYTES
         for own in np.split(np.arange(SHARES), np.flatnonzero(np.diff(turn)) + 1):
             low, high = own[0], own[-1] + 1
-            parts = [(text[bytes_[o[low]] : bytes_[o[high]]], np.diff(bytes_[o[low] : o[high] + 1]),
-                      *(x[o[low] : o[high]] for x in rest)) for text, bytes_, *rest, o in held]
-            text, size, ids, mark, start = (np.concatenate(x) for x in zip(*parts, strict=True))
+            parts = [(text[begin[at[low]] : begin[at[high]]], np.diff(begin[at[low] : at[high] + 1]),
+                      *(x[at[low] : at[high]] for x in rest)) for text, begin, at, *rest in held]
+            text, size, piece, ids, row, start = (np.concatenate(x) for x in zip(*parts, strict=True))
             if len(size):
-                row, a, b = repeated(text, np.append(0, np.cumsum(size)), ids, length)
-                found.append((ids[row], mark[row], start[row] + a, start[row] + b))
-        ids, mark, start, end = (np.concatenate(x) for x in zip(*found, strict=True))
-        return pa.table({"id": ids, "mark": mark.astype(np.int32), "start": start.astype(np.int32),
-                         "end": end.astype(np.int32)})
-
-    names = [c.split()[0] for c in SEGMENTS.split(", ")]
-    rows = docs.select(F.col(id_column).cast("bigint").alias("id"), text_mark(text_column).alias("mark"),
-                       F.col(text_column).alias("text")).where("id is not null")
-    return rows.mapInArrow(cut, SEGMENTS).groupBy("bucket").applyInArrow(
-        matched, "id bigint, mark int, start int, end int")
-
-
-def without_earlier_text(docs: DataFrame, length: int = 50, buckets: int | None = None, id_column: str = "doc_id",
-                         text_column: str = "text") -> DataFrame:
-    """``docs`` without the bytes covered by any string of ``length`` bytes that
-    also starts in a document with a smaller (integer) id.
-
-    Strings are judged on the texts as given, not on what is left of them, and
-    never reach over two documents.  Adds ``n_removed`` bytes and ``n_spans``,
-    the number of maximal removed runs; columns of those names are replaced.
-    What is left may begin or end inside a character.  NULL and short texts
-    stay as they are; rows that share an id never remove each other's text;
-    rows without an id stay whole and remove nothing.  ``buckets`` is the
-    number of pieces of the suffix order, by default that of shuffle partitions.
-    """
-    buckets = buckets or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return without_spans(docs, earlier_text(docs, length, buckets, id_column, text_column), id_column, text_column)
+                i, a, b = repeated(text, np.append(0, np.cumsum(size)), ids, length)
+                found.append((piece[i], row[i], start[i] + a, start[i] + b))
+        piece, row, start, end = (np.concatenate(x).astype(np.int64) for x in zip(*found, strict=True))
+        order = np.lexsort((start, row, piece))
+        ends = np.searchsorted(piece[order], np.arange(pieces.num_rows + 1))
+        spans = [packed(np.stack([x[order[a:b]] for x in (row, start, end)], axis=1).astype("<u4").ravel())
+                 for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        return pa.table({"chunk": pieces.column("chunk"), "spans": pa.array(spans, pa.binary())})
+
+    def cut(rows: pa.Table, found: pa.Table) -> pa.Table:
+        batch = opened(rows.column("rows")[0].as_py())
+        spans = [unpacked(s, "<u4").reshape(-1, 3) for s in found.column("spans").to_pylist()]
+        row, start, end = merged_spans(*np.concatenate([np.zeros((0, 3)), *spans]).astype(np.int64).T)
+        data, offsets = joined(batch.column("text"))
+        kept = np.ones(len(data), bool)
+        kept[ragged(offsets[row] + start, end - start)] = False
+        left = np.append(0, np.cumsum(kept))[offsets]
+        return pa.table({
+            "id": batch.column("id"), "n_bytes": pa.array(np.diff(offsets)),
+            "n_removed": pa.array(np.diff(offsets) - np.diff(left)),
+            "n_spans": pa.array(np.bincount(row, minlength=batch.num_rows)),
+            "kept": pa.LargeBinaryArray.from_buffers(
+                pa.large_binary(), batch.num_rows, [None, pa.py_buffer(left.astype(np.int64)), pa.py_buffer(data[kept])]
+            ).cast(pa.binary())})
+
+    rows = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
+    chunks = chunked(rows, "text")
+    known = chunks.mapInArrow(ask, QUESTIONS).groupBy("bucket").applyInArrow(
+        shared, "chunk string, bucket int, shared binary")
+    pieces = chunks.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(send, SEGMENTS)
+    spans = pieces.groupBy("bucket").applyInArrow(matched, "chunk string, spans binary")
+    return chunks.groupBy("chunk").cogroup(spans.groupBy("chunk")).applyInArrow(
+        cut, "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary").withColumnRenamed("id", id_column)

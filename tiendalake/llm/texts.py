@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 U64 = np.uint64
 _STEP = 0x9E3779B97F4A7C15
 _powers = {"up": np.ones(1, U64), "down": np.ones(1, U64)}
@@ -128,9 +128,18 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(total)
 
 
+ARROW_TYPES = {"string": pa.string(), "binary": pa.binary(), "int": pa.int32(), "bigint": pa.int64(),
+               "double": pa.float64(), "boolean": pa.bool_()}
+
+
+def schema_of(columns: str) -> pa.Schema:
+    """The Arrow schema of columns given as ``name type, name type``."""
+    return pa.schema([(n, ARROW_TYPES[t]) for n, t in (c.split() for c in columns.split(", "))])
+
+
 def packed(values: np.ndarray) -> bytes:
     """Integers compressed byte plane by byte plane."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.dtype.itemsize).T
     return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..session import fresh_work_dir, saved_table
 from . import rans
 from .files import read_range, write_new
-from .texts import slices
+from .texts import schema_of, slices
 from .tokens import encode_column
 
 MAGIC = b"TOKRANS1"
@@ -91,8 +91,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str,
         if held:
             yield written()
 
-    types = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64()}
-    schema = pa.schema([(n, types[t]) for n, t in (x.split() for x in BLOCKS.split(", "))])
+    schema = schema_of(BLOCKS)
     ordered = docs.where(F.col(id_column).isNotNull()).select(id_column, text_column)
     ordered = ordered.repartitionByRange(id_column).sortWithinPartitions(id_column)
     return saved_table(ordered.mapInArrow(run, BLOCKS), "token-blocks")

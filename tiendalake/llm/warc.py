@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_work_dir, saved_table
 from .files import read_range, write_new
+from .texts import schema_of
 
 FILE_BYTES, RANGE_BYTES, CHUNK = 32 << 20, 4 << 20, 1 << 16
 MAGIC = b"\x1f\x8b\x08"
@@ -174,8 +175,7 @@ def read_archives(archives: DataFrame, payloads: bool = False) -> DataFrame:
     """
     columns = ("file string, file_size bigint, at bigint, after bigint, page_id bigint, payload_bytes bigint, "
                "payload_digest string, record_type string, refers_to bigint, intact boolean") + ", payload binary" * payloads
-    kinds = {"string": pa.string(), "bigint": pa.int64(), "boolean": pa.bool_(), "binary": pa.binary()}
-    schema = pa.schema([(n, kinds[t]) for n, t in (c.split() for c in columns.split(", "))])
+    schema = schema_of(columns)
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
