@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 
-LANES = 1024
+LANES = 4096
 LOW = np.uint64(1 << 31)
 W = np.uint64(32)
 

@@ -25,7 +25,7 @@ from .texts import schema_of, slices
 from .tokens import encode_column
 
 MAGIC = b"TOKRANS1"
-BLOCK_TOKENS, FILE_TOKENS = 1 << 19, 1 << 24
+BLOCK_TOKENS, FILE_TOKENS = 1 << 21, 1 << 24
 BLOCKS = ("folder string, file string, first_id bigint, block int, table_size int, at bigint, size int, "
           "documents bigint, tokens bigint")
 

@@ -1,7 +1,8 @@
 """Token ids of whole texts, with every distinct word encoded once per worker.
 
 Subword tokenizers never join the two sides of a plain space between visible
-characters, so a text's ids are those of its space-led words in turn.  Each
+characters, so a text's ids are those of its space-led words in turn.  Where a tokenizer
+also parts words from the marks that follow them, so does this module.  Each
 Python worker remembers the ids of the words it has met.
 """
 
@@ -17,7 +18,9 @@ import pyarrow as pa
 
 from .texts import SpanHashes, joined, ragged
 
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_WORDS = 3_000_000
+MARKS = np.isin(np.arange(256), np.frombuffer(b",.;:!?|", np.uint8))
+LETTERS = np.isin(np.arange(256) | 32, np.arange(97, 123))
 
 
 def _cuts(data: np.ndarray) -> np.ndarray:
@@ -44,8 +47,18 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.parts_marks = self._parts_marks()
         self.forget()
 
+    def _parts_marks(self) -> bool:
+        """Whether the tokenizer always parts a letter from the mark after it."""
+        def ids(text: str) -> list[int]:
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+        marks = [chr(m) for m in np.flatnonzero(MARKS)]
+        return all(ids(f" {w}{m}{m}") == ids(f" {w}") + ids(m + m) and ids(f" {w}{m}s") == ids(f" {w}") + ids(f"{m}s")
+                   for w in ("a", "the", "Etc", "www", "Mr") for m in marks)
+
     def forget(self) -> None:
         self.known = np.zeros(0, np.uint64)
         self.start = np.zeros(0, np.int64)
@@ -67,6 +80,8 @@ class WordEncoder:
         begins = np.zeros(len(data) + 1, bool)
         begins[_cuts(data)] = True
         begins[offsets[:-1]] = True
+        if self.parts_marks:
+            begins[1:-1] |= MARKS[data[1:]] & LETTERS[data[:-1]]
         start = np.flatnonzero(begins[:-1])
         end = np.append(start[1:], len(data))[: len(start)]
         which, hashes = pd.factorize(SpanHashes(data).of(start, end))
