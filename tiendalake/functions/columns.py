@@ -21,7 +21,7 @@ ColumnLike = Column | str
 # Shapes accepted by the lenient parsers.
 INT_TEXT = r"^ *[+-]?[0-9]+ *\z"
 DECIMAL_TEXT = r"^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+) *\z"
-ISO_DATE_PREFIX = r"(?s)^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([ T].*)?$"
+ISO_DATE_PREFIX = r"(?s)^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([ T].*)?\z"
 DAY_MONTH_YEAR = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 DAY_MONTH_YY = r"^[0-9]{2}-[0-9]{2}-[0-9]{2}\z"
 
@@ -209,4 +209,4 @@ def utc_month(ts: ColumnLike) -> Column:
 def is_blank(c: ColumnLike) -> Column:
     """Non-NULL text that is empty or only spaces and tabs."""
     c = _col(c)
-    return c.isNotNull() & c.rlike(r"^[ \t]*$")
+    return c.isNotNull() & c.rlike(r"^[ \t]*\z")

@@ -191,34 +191,12 @@ def passed(gate_rows: DataFrame) -> bool:
     return row is not None and row["failed"] == 0
 
 
-def assign_identity(batch: DataFrame, order_by: Sequence[str], base: int | Column,
-                    bounded: bool = False) -> DataFrame:
+def assign_identity(batch: DataFrame, order_by: Sequence[str], base: int | Column) -> DataFrame:
     """Adds ``id``: dense, increasing in ``order_by`` order, starting after ``base``.
 
     ``base`` is a number or a scalar ``Column`` (see :func:`max_id`).  A batch
-    whose size is bounded (a rule report) is numbered in one task.  Otherwise
-    the batch is range-partitioned on ``order_by``, numbered within each
-    partition, and shifted by the sizes of the partitions before it, so no
-    task ever sees more than its own range.  ``order_by`` must be a total
-    order for the ids to be repeatable.
+    is a rule report, whose size the rules bound, so one task numbers it.
     """
     base_col = base if isinstance(base, Column) else F.lit(int(base)).cast("long")
-    keys = [F.col(c) for c in order_by]
-    if bounded:
-        numbered = batch.withColumn("_rn", F.row_number().over(Window.orderBy(*keys)))
-        return numbered.withColumn("id", (base_col + F.col("_rn")).cast("long")).drop("_rn")
-    n_parts = max(1, batch.sparkSession.sparkContext.defaultParallelism)
-    ranged = batch.repartitionByRange(n_parts, *keys).withColumn("_pid", F.spark_partition_id())
-    ranged = ranged.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*keys))
-    )
-    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_off"),
-    ).fillna(0, ["_off"])
-    out = ranged.join(F.broadcast(offsets), "_pid")
-    return out.withColumn(
-        "id", (base_col + F.col("_off") + F.col("_rn")).cast("long")
-    ).drop("_pid", "_rn", "_off")
+    numbered = F.row_number().over(Window.orderBy(*[F.col(c) for c in order_by]))
+    return batch.withColumn("id", (base_col + numbered).cast("long"))

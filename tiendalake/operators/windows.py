@@ -3,16 +3,15 @@
 Grouped windows put every row of a key into one task.  The operators here
 avoid that wherever a key can be hot (a corporate customer, a best-selling
 product): medians are computed over pre-aggregated ``(key, value, count)``
-rows, and per-key sequences are computed over a global range partitioning, so
-a hot key is spread over many tasks and stitched together from small
-per-partition summaries.
+rows, and per-key sequences are numbered day by day and stitched together from
+a summary of one row per key and day.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -33,45 +32,21 @@ def lower_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "med
     return pick.select(*keys, F.col(value).alias(out), F.col("_n").alias(f"{out}_n"))
 
 
-def keyed_sequence(
-    df: DataFrame,
-    key: str,
-    order_by: Sequence[str],
-    carry: str,
-    n_partitions: int | None = None,
-) -> DataFrame:
-    """Adds ``seq`` (1-based position within ``key`` in ``order_by`` order) and
-    ``prev_<carry>`` (``carry`` of the previous row of the same key).
+def daily_sequence(df: DataFrame, key: str, day: str, order_by: str) -> DataFrame:
+    """Adds ``seq`` (1-based position within ``key`` by ``day``, then
+    ``order_by``) and ``prev_<day>`` (the day of the previous row of the key).
 
-    ``(key, *order_by)`` must be unique.  The rows are range-partitioned on
-    ``(key, *order_by)``, so a hot key spans several partitions.  Positions
-    and previous values are computed inside each partition and then shifted by
-    a summary of one row per (partition, key): its row count and its last
-    ``carry`` value.  Only that summary is windowed by key, and a key has at
-    most as many summary rows as partitions.
+    ``(key, day, order_by)`` must be unique.  Rows are numbered within their
+    key and day; a summary of one row per key and day says how many rows came
+    on earlier days.  A key's window therefore holds one row per day, however
+    many rows the key has.
     """
-    spark = df.sparkSession
-    n = n_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [key, *order_by]
-    ranged = df.repartitionByRange(n, *[F.col(c) for c in sort_cols]).withColumn("_pid", F.spark_partition_id())
-    local = Window.partitionBy("_pid", key).orderBy(*sort_cols)
-    ranged = ranged.withColumns(
-        {"_lrn": F.row_number().over(local), f"_lprev": F.lag(carry).over(local)}
-    )
-    summary = ranged.groupBy("_pid", key).agg(
-        F.count(F.lit(1)).alias("_cnt"),
-        F.max_by(F.col(carry), F.struct(*[F.col(c) for c in order_by])).alias("_last"),
-    )
-    across = Window.partitionBy(key).orderBy("_pid")
-    summary = summary.select(
-        "_pid", key,
-        F.coalesce(
-            F.sum("_cnt").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_off"),
-        F.lag("_last").over(across).alias("_carry_in"),
-    )
-    joined = ranged.join(summary, ["_pid", key], "inner")
-    prev: Column = F.when(F.col("_lrn") == 1, F.col("_carry_in")).otherwise(F.col("_lprev"))
-    return joined.withColumns(
-        {"seq": (F.col("_off") + F.col("_lrn")).cast("int"), f"prev_{carry}": prev}
-    ).drop("_pid", "_lrn", "_lprev", "_off", "_carry_in")
+    days = df.groupBy(key, day).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(key).orderBy(day)
+    days = days.select(
+        key, day, (F.sum("_n").over(earlier) - F.col("_n")).alias("_before"), F.lag(day).over(earlier).alias("_last"))
+    numbered = df.withColumn("_rn", F.row_number().over(Window.partitionBy(key, day).orderBy(order_by)))
+    return numbered.join(days, [key, day]).withColumns({
+        "seq": (F.col("_before") + F.col("_rn")).cast("int"),
+        f"prev_{day}": F.when(F.col("_rn") == 1, F.col("_last")).otherwise(F.col(day)),
+    }).drop("_rn", "_before", "_last")

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import schemas
 from ..functions.columns import cutoff_period
@@ -27,10 +28,15 @@ from ..operators.tables import (
     period_before,
 )
 from ..sources.landing import Landing
-from . import layers
+from . import layers, logs
 
 HISTORICAL, INCREMENTAL = schemas.LOAD_MODES
 LINES_QUARANTINE = "silver_detalles_quarantine"
+ONLINE_QUARANTINE = "bronze_compras_quarantine"
+QUARANTINED_RECORD = T.StructType([
+    T.StructField("file_path", T.StringType()), T.StructField("landed_at", T.TimestampType()),
+    T.StructField("record", T.StringType()),
+])
 
 
 class LoadInterrupted(RuntimeError):
@@ -60,7 +66,8 @@ def _step(stop_after: str | None, name: str) -> None:
 
 def run_gate(wh: Warehouse, tables: dict[str, DataFrame], rules: Sequence[quality.Rule],
              now: _dt.datetime) -> tuple[bool, list]:
-    """Runs a gate over published tables and appends its rows to the log.
+    """Runs a gate over published tables and appends its rows to the log;
+    a failed gate also publishes its failed rules and the message about them.
 
     The gate rows (one per rule) are brought to the driver once: they are both
     appended and used for the verdict, so the rule counts run a single time.
@@ -69,14 +76,24 @@ def run_gate(wh: Warehouse, tables: dict[str, DataFrame], rules: Sequence[qualit
     spark = wh.spark
     wh.append_log(spark.createDataFrame([r.asDict() for r in rows], schemas.GATE_ROWS).drop("veredicto"))
     ok = all(r["cumple"] for r in rows)
+    if not ok:
+        notice = logs.failure_notice(spark.createDataFrame([r.asDict() for r in rows], schemas.GATE_ROWS))
+        notice.coalesce(1).write.mode("append").parquet(failures_path(wh))
     return ok, rows
 
 
+def failures_path(wh: Warehouse) -> str:
+    """Where the alerting step finds the failed rules of stopped loads."""
+    return wh.log_path().rstrip("/") + "_fallas"
+
+
 def _gate_frame(spark: SparkSession, rows: list) -> DataFrame:
     return spark.createDataFrame([r.asDict() for r in rows], schemas.GATE_ROWS)
 
 
 def _bronze(wh: Warehouse, land: Landing, now: _dt.datetime, stop_after: str | None):
+    wh.tables.setdefault(ONLINE_QUARANTINE, (QUARANTINED_RECORD, None))
+    wh.overwrite(ONLINE_QUARANTINE, layers.online_records_quarantine(land.online_orders), now)
     wh.overwrite("bronze_compras", layers.bronze_orders(land, now), now)
     _step(stop_after, "bronze_compras")
     wh.overwrite("bronze_detalles", layers.bronze_lines(land, now), now)
@@ -92,18 +109,18 @@ def _silver_gate(wh: Warehouse, now: _dt.datetime):
 
 def load_historical(wh: Warehouse, landing_dir: str, as_of=schemas.DEFAULT_AS_OF,
                     now: _dt.datetime = schemas.DEFAULT_NOW, mode: str = HISTORICAL,
-                    stop_after: str | None = None) -> DataFrame:
+                    stop_after: str | None = None, prefix: str = "") -> DataFrame:
     """Rebuilds bronze, silver and gold from the landing as of ``as_of``.
 
     Returns the gate rows this run appended (6 when bronze fails, else 9).
     ``stop_after`` names a table after whose publication the run stops, for
-    restart drills.
+    restart drills; ``prefix`` selects another set of landing tables.
     """
     as_of = validate_request(mode, as_of)
     if mode != HISTORICAL:
         raise ValueError("load_historical runs the historical mode only")
     spark = wh.spark
-    land = Landing(spark, landing_dir, as_of)
+    land = Landing(spark, landing_dir, as_of, prefix)
     # Reads of a table never written return it empty, so no table needs
     # creating first; a failed gate leaves later tables exactly as they were.
     ok, rows = _bronze(wh, land, now, stop_after)
@@ -173,7 +190,7 @@ def refresh_gold(wh: Warehouse, as_of: _dt.date, now: _dt.datetime) -> int:
 
 def load_incremental(wh: Warehouse, landing_dir: str, as_of=schemas.DEFAULT_AS_OF,
                      now: _dt.datetime = schemas.DEFAULT_NOW, mode: str = INCREMENTAL,
-                     stop_after: str | None = None) -> DataFrame:
+                     stop_after: str | None = None, prefix: str = "") -> DataFrame:
     """Reloads bronze, refreshes recent months of silver orders and gold and
     upserts all lines, gated after bronze and silver.  Returns the gate rows
     this run appended."""
@@ -181,7 +198,7 @@ def load_incremental(wh: Warehouse, landing_dir: str, as_of=schemas.DEFAULT_AS_O
     if mode != INCREMENTAL:
         raise ValueError("load_incremental runs the incremental mode only")
     spark = wh.spark
-    land = Landing(spark, landing_dir, as_of)
+    land = Landing(spark, landing_dir, as_of, prefix)
     # Reads of a table never written return it empty, so no table needs
     # creating first; a failed gate leaves later tables exactly as they were.
     ok, rows = _bronze(wh, land, now, stop_after)
@@ -200,9 +217,9 @@ def load_incremental(wh: Warehouse, landing_dir: str, as_of=schemas.DEFAULT_AS_O
 
 
 def run_load(wh: Warehouse, landing_dir: str, mode: str, as_of, now: _dt.datetime = schemas.DEFAULT_NOW,
-             stop_after: str | None = None) -> DataFrame:
+             stop_after: str | None = None, prefix: str = "") -> DataFrame:
     """Runs the load that ``mode`` names; an unknown mode raises before any write."""
     as_of = validate_request(mode, as_of)
     if mode == HISTORICAL:
-        return load_historical(wh, landing_dir, as_of, now, stop_after=stop_after)
-    return load_incremental(wh, landing_dir, as_of, now, stop_after=stop_after)
+        return load_historical(wh, landing_dir, as_of, now, stop_after=stop_after, prefix=prefix)
+    return load_incremental(wh, landing_dir, as_of, now, stop_after=stop_after, prefix=prefix)

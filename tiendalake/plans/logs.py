@@ -72,7 +72,6 @@ def failure_payloads(log: DataFrame) -> DataFrame:
     )
 
 
-DIGEST_HEADER = "📌Problema de Calidad N° {i}:\n"
 DIGEST_FIELDS = ("tabla", "columna", "regla", "cumple", "detalle")
 
 
@@ -108,6 +107,11 @@ def failure_digest_from_payload(payloads: DataFrame, payload_col: str = "payload
     ).drop("_rules")
 
 
+def failure_notice(gate_rows: DataFrame) -> DataFrame:
+    """Per failed gate among ``gate_rows``: its failed rules as JSON and as text."""
+    return failure_digest_from_payload(failure_payloads(gate_rows))
+
+
 def rule_failure_trend(log: DataFrame) -> DataFrame:
     """Each rule's runs, failures, failing record counts and last failure per month."""
     rows = distinct_rule_rows(log).withColumn("mes", utc_month("fecha_validacion"))
@@ -138,7 +142,7 @@ def stopped_runs(log: DataFrame) -> DataFrame:
 
 def latest_gate_batch(log: DataFrame) -> DataFrame:
     """The distinct rule rows of the latest gate run of each layer, with an
-    ordinal in log order: the batch re-appended by :func:`log_identity_append`."""
+    ordinal in log order: the batch re-appended by :func:`append_latest_gates`."""
     rows = distinct_rule_rows(log)
     latest = rows.groupBy("layer").agg(F.max("fecha_validacion").alias("fecha_validacion"))
     batch = rows.join(latest, RUN_KEY, "left_semi")
@@ -146,14 +150,9 @@ def latest_gate_batch(log: DataFrame) -> DataFrame:
     return batch.withColumn("ordinal", F.row_number().over(w)).select(*RULE_ROW, "ordinal")
 
 
-def append_with_identity(log: DataFrame, batch: DataFrame, bounded: bool = True) -> DataFrame:
-    """The log after appending ``batch``: old rows unchanged, new rows with ids
-    max existing id plus 1, 2, ... in ordinal order."""
-    new = assign_identity(batch, ["ordinal"], max_id(log), bounded=bounded)
-    cols = schemas.column_names(schemas.QUALITY_LOG)
-    return log.select(*cols).unionByName(new.select(*cols))
-
-
-def log_identity_append(log: DataFrame) -> DataFrame:
-    """Appends the latest gate runs' rule rows again, with fresh ids."""
-    return append_with_identity(log, latest_gate_batch(log))
+def append_latest_gates(wh) -> DataFrame:
+    """Appends the latest gate runs' rule rows to the warehouse's log again,
+    with ids max existing id plus 1, 2, ... in log order; the log afterwards."""
+    log = wh.read_log()
+    wh.append_log(assign_identity(latest_gate_batch(log), ["ordinal"], max_id(log)))
+    return wh.read_log()

@@ -14,7 +14,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
-    CountVectorizer,
+    HashingTF,
     OneHotEncoder,
     RegexTokenizer,
     StandardScaler,
@@ -80,24 +80,36 @@ def cancellation_model(silver_orders: DataFrame, train_before: _dt.date = TRAIN_
     return scored.select("factura", "venta_id", vector_to_array("probability")[1].alias("p_cancel"))
 
 
-SHIP_FEATURES = ["tipo_compra", "departamento", "metodo_pago", "vendedor", "mes"]
+SHIP_FEATURES = ["tipo_compra", "departamento", "metodo_pago", "mes"]
 
 
 def ship_time_model(silver_orders: DataFrame, train_before: _dt.date = TRAIN_BEFORE) -> DataFrame:
     """Predicted days from order to shipment for delivered orders placed from
     ``train_before`` on, learned by gradient-boosted trees on order-time
-    attributes of earlier delivered orders."""
+    attributes of earlier delivered orders.
+
+    Sellers are many and grow with the chain, so a seller enters as the mean
+    ship days of their earlier orders, drawn towards the overall mean while
+    those are few.
+    """
     rows = silver_orders.where(
         (F.col("estado") == "Entregado") & F.col("fecha_orden").isNotNull() & F.col("fecha_envio").isNotNull()
         & (F.col("fecha_envio") >= F.col("fecha_orden"))
     ).withColumn("label", F.datediff("fecha_envio", "fecha_orden").cast("double"))
     rows = _order_attributes(rows)
     train = rows.where(F.col("fecha_orden") < F.lit(train_before))
+    overall = train.agg(F.avg("label")).first()[0] or 0.0
+    sellers = train.groupBy("vendedor").agg(
+        ((F.sum("label") + 20 * F.lit(overall)) / (F.count(F.lit(1)) + 20)).alias("seller_days"))
+
+    def with_seller(df: DataFrame) -> DataFrame:
+        return df.join(sellers, "vendedor", "left").fillna(overall, ["seller_days"])
+
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in SHIP_FEATURES]
-    vec = VectorAssembler(inputCols=[f"{c}_i" for c in SHIP_FEATURES], outputCol="features")
-    gbt = GBTRegressor(maxIter=40, maxDepth=4, maxBins=512, lossType="absolute", seed=7)
-    model = Pipeline(stages=[*idx, vec, gbt]).fit(train)
-    scored = model.transform(rows.where(F.col("fecha_orden") >= F.lit(train_before)))
+    vec = VectorAssembler(inputCols=[*[f"{c}_i" for c in SHIP_FEATURES], "seller_days"], outputCol="features")
+    gbt = GBTRegressor(maxIter=40, maxDepth=4, maxBins=128, lossType="absolute", seed=7)
+    model = Pipeline(stages=[*idx, vec, gbt]).fit(with_seller(train))
+    scored = model.transform(with_seller(rows.where(F.col("fecha_orden") >= F.lit(train_before))))
     return scored.select("factura", "venta_id", F.greatest(F.col("prediction"), F.lit(0.0)).alias("days_pred"))
 
 
@@ -110,7 +122,7 @@ def product_category_classifier(lines: DataFrame) -> DataFrame:
     training categories.
     """
     df = lines.select(
-        C.parse_int("detalle_id").alias("_id"),
+        F.trim("detalle_id").try_cast("bigint").alias("_id"),
         F.lower(C.trim_text("producto")).alias("producto"),
         F.lower(C.trim_text("categoria")).alias("label_text"),
     )
@@ -123,7 +135,7 @@ def product_category_classifier(lines: DataFrame) -> DataFrame:
     pipe = Pipeline(stages=[
         StringIndexer(inputCol="label_text", outputCol="label"),
         RegexTokenizer(inputCol="producto", outputCol="words", pattern=r"[^\p{L}\p{N}]+"),
-        CountVectorizer(inputCol="words", outputCol="features", minDF=1.0),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 20),
         NaiveBayes(modelType="multinomial", smoothing=0.1),
     ])
     model = pipe.fit(train)
@@ -173,10 +185,9 @@ def demand_forecast(gold: DataFrame, as_of: _dt.date = schemas.DEFAULT_AS_OF, ho
         "tienda", "categoria", week.alias("semana")
     ).agg(F.coalesce(F.sum("unidades"), F.lit(0)).alias("units"))
     window_start = F.date_sub(last_week, 7 * history)
-    recent = weekly.where((F.col("semana") >= window_start) & (F.col("semana") < last_week))
-    level = recent.groupBy("tienda", "categoria").agg((F.sum("units") / history).alias("forecast_units"))
-    series = weekly.select("tienda", "categoria").distinct()
-    base = series.join(level, ["tienda", "categoria"], "left").fillna(0.0, ["forecast_units"])
+    recent = (F.col("semana") >= window_start) & (F.col("semana") < last_week)
+    base = weekly.groupBy("tienda", "categoria").agg(
+        (F.coalesce(F.sum(F.when(recent, F.col("units"))), F.lit(0)) / history).alias("forecast_units"))
     steps = F.sequence(F.lit(0), F.lit(horizon - 1))
     return base.select(
         "tienda", "categoria", F.explode(steps).alias("_h"), "forecast_units"

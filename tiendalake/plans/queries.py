@@ -99,23 +99,31 @@ def gold_fact(spark: SparkSession, landing_dir: str, as_of: _dt.date = AS_OF,
 # --------------------------------------------------------------------------- gates and log
 
 
+def _logged_gate(spark, landing_dir, tables, rules, now):
+    """Runs a gate in a new warehouse: its rows join the log, and the failed
+    rules are published for alerting."""
+    from .loads import run_gate
+
+    _, rows = run_gate(_warehouse(spark, landing_dir, "gate"), tables, rules, now)
+    return spark.createDataFrame([r.asDict() for r in rows], schemas.GATE_ROWS)
+
+
 def bronze_quality_gate(spark: SparkSession, landing_dir: str, now: _dt.datetime = NOW) -> DataFrame:
     """The six bronze rules with ids continuing the log and the verdict."""
-    from ..operators.quality import BRONZE_RULES, gate
+    from ..operators.quality import BRONZE_RULES
 
     land = _landing(spark, landing_dir)
     tables = {"bronze_compras": layers.bronze_orders(land, now), "bronze_detalles": layers.bronze_lines(land, now)}
-    return gate(tables, BRONZE_RULES, land.quality_log(), now)
+    return _logged_gate(spark, landing_dir, tables, BRONZE_RULES, now)
 
 
 def silver_quality_gate(spark: SparkSession, landing_dir: str, as_of: _dt.date = AS_OF,
                         now: _dt.datetime = NOW) -> DataFrame:
     """The three silver rules with ids continuing the log and the verdict."""
-    from ..operators.quality import SILVER_RULES, gate
+    from ..operators.quality import SILVER_RULES
 
     so, sl = _silver(spark, landing_dir, as_of, now)
-    land = _landing(spark, landing_dir)
-    return gate({"silver_compras": so, "silver_detalles": sl}, SILVER_RULES, land.quality_log(), now)
+    return _logged_gate(spark, landing_dir, {"silver_compras": so, "silver_detalles": sl}, SILVER_RULES, now)
 
 
 def gate_verdicts(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -145,7 +153,7 @@ def stopped_runs(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def log_identity_append(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The log after re-appending the latest gate runs with fresh ids."""
-    return logs.log_identity_append(_landing(spark, landing_dir).quality_log())
+    return logs.append_latest_gates(_warehouse(spark, landing_dir, "log-append"))
 
 
 def load_request_plan(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -276,6 +284,9 @@ def sampled_store_revenue(spark: SparkSession, landing_dir: str, fraction: float
 # As-of date of the earlier load that incremental jobs start from.
 EARLIER_AS_OF = _dt.date(2025, 4, 30)
 
+# Landing tables from files that keep the quality rules, so loads reach gold.
+CHECKED = "checked_"
+
 
 def _warehouse(spark: SparkSession, landing_dir: str, label: str):
     """A new warehouse under the shared checkpoint folder, holding the
@@ -309,10 +320,10 @@ def load_historical_after_stop(spark: SparkSession, landing_dir: str, as_of: _dt
 
     wh = _warehouse(spark, landing_dir, "historical-restart")
     try:
-        run(wh, landing_dir, as_of, now, stop_after=stop_after)
+        run(wh, landing_dir, as_of, now, stop_after=stop_after, prefix=CHECKED)
     except LoadInterrupted:
         pass
-    run(wh, landing_dir, as_of, now)
+    run(wh, landing_dir, as_of, now, prefix=CHECKED)
     return _without_stamp(wh.read("gold_fact_compras"))
 
 
@@ -324,8 +335,8 @@ def load_incremental(spark: SparkSession, landing_dir: str, as_of: _dt.date = AS
     from .loads import load_incremental as run
 
     wh = _warehouse(spark, landing_dir, "incremental")
-    full(wh, landing_dir, earlier_as_of, now)
-    return run(wh, landing_dir, as_of, now)
+    full(wh, landing_dir, earlier_as_of, now, prefix=CHECKED)
+    return run(wh, landing_dir, as_of, now, prefix=CHECKED)
 
 
 def load_incremental_rerun(spark: SparkSession, landing_dir: str, as_of: _dt.date = AS_OF,
@@ -338,17 +349,17 @@ def load_incremental_rerun(spark: SparkSession, landing_dir: str, as_of: _dt.dat
     from .loads import load_incremental as run
 
     wh = _warehouse(spark, landing_dir, "incremental-rerun")
-    full(wh, landing_dir, earlier_as_of, now)
+    full(wh, landing_dir, earlier_as_of, now, prefix=CHECKED)
     try:
-        run(wh, landing_dir, as_of, now, stop_after=stop_after)
+        run(wh, landing_dir, as_of, now, stop_after=stop_after, prefix=CHECKED)
     except LoadInterrupted:
         pass
-    run(wh, landing_dir, as_of, now)
-    run(wh, landing_dir, as_of, now)
+    run(wh, landing_dir, as_of, now, prefix=CHECKED)
+    run(wh, landing_dir, as_of, now, prefix=CHECKED)
     return _without_stamp(wh.read("gold_fact_compras"))
 
 
-def _start_silver(spark, landing_dir, earlier_as_of, now, label):
+def _start_silver(spark, landing_dir, earlier_as_of, now, label, orders=True, lines=True):
     """A warehouse whose silver tables hold the landing as of ``earlier_as_of``
     (orders typed as of that date, lines reduced to their latest version)."""
     from .loads import lines_batch
@@ -358,8 +369,10 @@ def _start_silver(spark, landing_dir, earlier_as_of, now, label):
 
     wh = Warehouse(spark, fresh_work_dir(spark, label))
     land = Landing(spark, landing_dir, earlier_as_of)
-    wh.overwrite("silver_compras", layers.silver_orders(layers.bronze_orders(land, now), earlier_as_of), now)
-    wh.overwrite("silver_detalles", lines_batch(land, now)[0], now)
+    if orders:
+        wh.overwrite("silver_compras", layers.silver_orders(layers.bronze_orders(land, now), earlier_as_of), now)
+    if lines:
+        wh.overwrite("silver_detalles", lines_batch(land, now)[0], now)
     return wh
 
 
@@ -369,7 +382,7 @@ def silver_orders_refresh(spark: SparkSession, landing_dir: str, as_of: _dt.date
     from .loads import refresh_silver_orders
 
     apply_recommended(spark)
-    wh = _start_silver(spark, landing_dir, earlier_as_of, now, "orders-refresh")
+    wh = _start_silver(spark, landing_dir, earlier_as_of, now, "orders-refresh", lines=False)
     refresh_silver_orders(wh, layers.bronze_orders(Landing(spark, landing_dir, as_of), now), as_of, now)
     return wh.read("silver_compras")
 
@@ -380,7 +393,7 @@ def silver_lines_upsert(spark: SparkSession, landing_dir: str, as_of: _dt.date =
     from .loads import upsert_silver_lines
 
     apply_recommended(spark)
-    wh = _start_silver(spark, landing_dir, earlier_as_of, now, "lines-upsert")
+    wh = _start_silver(spark, landing_dir, earlier_as_of, now, "lines-upsert", orders=False)
     upsert_silver_lines(wh, Landing(spark, landing_dir, as_of), now)
     return wh.read("silver_detalles")
 
@@ -534,3 +547,37 @@ def stream_quality_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
     from ..streaming.jobs import stream_quality_counts as run
 
     return run(spark, landing_dir, _stream_root(spark, "stream-quality"))
+
+
+# --------------------------------------------------------------------------- notices and follow-ups
+
+
+def load_failure_notice(spark: SparkSession, landing_dir: str, as_of: _dt.date = AS_OF,
+                        now: _dt.datetime = NOW) -> DataFrame:
+    """The failed rules and the message that a full load publishes when a gate
+    stops it; no row when it passes."""
+    from .loads import failures_path
+    from .loads import load_historical as run
+
+    wh = _warehouse(spark, landing_dir, "failure-notice")
+    gates = run(wh, landing_dir, as_of, now)
+    schema = "layer string, fecha_validacion timestamp, n_failed int, payload string, digest string"
+    if gates.where("not cumple").isEmpty():
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(failures_path(wh))
+
+
+def store_file_delivery_gaps(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per store, the landing days on which no line file arrived."""
+    from ..functions import columns as C
+
+    land = _landing(spark, landing_dir)
+    day = C.utc_date("landed_at").alias("dia")
+    lines = land.order_lines.select(C.store_from_filename(C.base_name("file_path")).alias("tienda"), day)
+    days = [t.select(day).distinct() for t in (land.store_orders, land.online_orders, land.order_lines)]
+    return reports.store_file_delivery_gaps(lines, days[0].union(days[1]).union(days[2]))
+
+
+def customer_cohort_retention(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Customers per cohort and month since their first order."""
+    return reports.customer_cohort_retention(gold_fact(spark, landing_dir))

@@ -83,6 +83,8 @@ def reference_sql(name: str) -> str | None:
     for suffix in landings:
         main = re.sub(rf"\b(\w+)@{suffix}\b", rf"\1_{suffix}", main)
     ctes = []
+    if "-- tables: checked" in text:
+        ctes += [f"{t} AS (SELECT * FROM checked_{t})" for t in LANDING_TABLES]
     for suffix, day in landings.items():
         next_day = _dt.date.fromisoformat(day) + _dt.timedelta(days=1)
         limit = f"TIMESTAMPTZ '{next_day.isoformat()} 00:00:00+00'"

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from .. import schemas
 from ..functions import columns as C
 from ..operators import frames
-from ..operators.windows import keyed_sequence, lower_median
+from ..operators.windows import daily_sequence, lower_median
 
 
 # --------------------------------------------------------------------------- gold reports
@@ -184,13 +184,13 @@ def repeat_purchase_gaps(silver_orders: DataFrame) -> DataFrame:
     """Days since the same customer's previous order, per customer order.
 
     Orders are first reduced to one row per (customer, invoice).  The
-    sequence per customer uses :func:`keyed_sequence`, which spreads a hot
+    sequence per customer uses :func:`daily_sequence`, which spreads a hot
     customer over many tasks instead of one window partition.
     """
     orders = silver_orders.where(
         F.col("cliente_id").isNotNull() & F.col("factura").isNotNull() & F.col("fecha_orden").isNotNull()
     ).groupBy("cliente_id", "factura").agg(F.min("fecha_orden").alias("fecha_orden"))
-    seq = keyed_sequence(orders, "cliente_id", ["fecha_orden", "factura"], "fecha_orden")
+    seq = daily_sequence(orders, "cliente_id", "fecha_orden", "factura")
     return seq.select(
         "cliente_id", "factura", "fecha_orden", "seq",
         F.datediff("fecha_orden", "prev_fecha_orden").alias("gap_days"),
@@ -352,10 +352,15 @@ def price_outliers(bronze_lines: DataFrame, factor: float = 10.0) -> DataFrame:
 def sampled_store_revenue(gold: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """Revenue per store and month estimated from a Bernoulli sample of lines.
 
-    Each row is kept independently with probability ``fraction``; the same
-    seed over the same input partitioning keeps the same rows.
+    Each row is kept independently with probability ``fraction``.  Whether it
+    is follows from the seed, the row's values and, for equal rows, its number
+    among them, so the same seed keeps the same rows whatever the partitioning.
     """
-    sample = gold.sample(withReplacement=False, fraction=fraction, seed=seed)
+    values = [c for c in gold.columns if c != "fecha_carga"]
+    rows = gold.select("tienda", "periodo", "subtotal", F.xxhash64(F.lit(seed), *values).alias("_row"))
+    copies = rows.groupBy("tienda", "periodo", "subtotal", "_row").agg(F.count(F.lit(1)).alias("_n"))
+    each = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n"))))
+    sample = each.where(F.pmod(F.xxhash64("_row", "_copy"), F.lit(1 << 30)) < int(fraction * (1 << 30)))
     agg = sample.groupBy("tienda", "periodo").agg(
         F.sum(F.coalesce(F.col("subtotal"), F.lit(0.0))).alias("_s"),
         F.count(F.lit(1)).alias("sampled_rows"),
@@ -398,3 +403,35 @@ def invoice_channel_collisions(bronze: DataFrame) -> DataFrame:
         F.countDistinct("venta_id").alias("sales"),
     )
     return agg.where((F.col("store_rows") > 0) & (F.col("online_rows") > 0))
+
+
+def store_file_delivery_gaps(lines: DataFrame, landing_days: DataFrame) -> DataFrame:
+    """Per store, the landing days after its first line file on which none arrived.
+
+    ``lines`` holds ``tienda`` and ``dia``, the day a line landed;
+    ``landing_days`` the days on which any table received a row, a short list
+    bounded by the calendar.  A gap between two deliveries lists the days in it.
+    """
+    deliveries = lines.where(F.col("tienda").isNotNull()).select("tienda", "dia").distinct()
+    following = F.lead("dia").over(Window.partitionBy("tienda").orderBy("dia"))
+    calendar = F.broadcast(landing_days.distinct().agg(F.array_sort(F.collect_set("dia")).alias("_days")))
+    gaps = deliveries.withColumn("_next", following).join(calendar)
+    inside = F.filter("_days", lambda d: (d > F.col("dia")) & (F.col("_next").isNull() | (d < F.col("_next"))))
+    return gaps.select("tienda", F.explode(inside).alias("_gap"), F.col("dia").alias("last_delivery")).select(
+        "tienda", F.col("_gap").alias("dia"), "last_delivery")
+
+
+def customer_cohort_retention(gold: DataFrame) -> DataFrame:
+    """Customers by the month of their first order: how many have fact lines in
+    each later month, their share of the cohort, and the revenue."""
+    rows = gold.where(F.col("cliente_id").isNotNull() & F.col("periodo").isNotNull())
+    months = rows.groupBy("cliente_id", "periodo").agg(F.sum("subtotal").alias("revenue"))
+    months = months.withColumn("cohort", F.min("periodo").over(Window.partitionBy("cliente_id")))
+
+    def number(month: str) -> F.Column:
+        return F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 5, 2).cast("int")
+
+    agg = months.groupBy("cohort", (number("periodo") - number("cohort")).alias("month_no")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("revenue").alias("revenue"))
+    size = F.max(F.when(F.col("month_no") == 0, F.col("customers"))).over(Window.partitionBy("cohort"))
+    return agg.select("cohort", "month_no", "customers", (F.col("customers") / size).alias("retention"), "revenue")

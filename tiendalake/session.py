@@ -61,14 +61,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting names shared storage and is used as it is.  When
-    it is unset, a new folder under the warehouse folder, which driver and
-    executors share too, is set as the checkpoint directory.
+    it is unset, work files go under the warehouse folder, which driver and
+    executors share too.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        root = f"{warehouse}/_work/{uuid.uuid4().hex[:12]}"
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work"
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

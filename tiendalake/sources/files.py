@@ -8,6 +8,7 @@ is read correctly rather than shifted.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,7 +71,7 @@ def file_lineage(df: DataFrame, name: str = "nombre_archivo") -> DataFrame:
 
 
 def scan_csv_folder(spark: SparkSession, path: str, sep: str = "|",
-                    columns: Sequence[str] | None = None, max_columns: int | None = None) -> DataFrame:
+                    columns: Sequence[str] | None = None) -> DataFrame:
     """All delimited files of a folder as one text table, columns matched to
     each file's own header by name.
 
@@ -78,11 +79,16 @@ def scan_csv_folder(spark: SparkSession, path: str, sep: str = "|",
     its first row (the lowest row id among the rows of the split that starts
     at offset 0), gathered into a table of one row per file; every data row
     then takes, for each wanted column, the field whose header carries that
-    name.  Columns absent from a file are NULL.  The file name of each row is
+    name, however many columns the widest file has.  Columns absent from a file are NULL.  The file name of each row is
     kept as ``_file_name``.
     """
     wanted = list(columns) if columns is not None else list(schemas.LINE_RENAMES)
-    width = max_columns or len(wanted) + 4
+    # The first line of a file is its header; the widest sets how many fields are read.
+    starts = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"),
+        F.monotonically_increasing_id().alias("row"), F.size(F.split("value", re.escape(sep))).alias("fields"))
+    firsts = starts.where("at = 0").groupBy("file").agg(F.min_by("fields", "row").alias("fields"))
+    width = firsts.agg(F.max("fields")).first()[0] or len(wanted)
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
     raw = (
         spark.read.schema(schema).option("header", False).option("sep", sep)

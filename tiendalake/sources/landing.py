@@ -22,13 +22,15 @@ ORDER_LINES = "order_lines"
 QUALITY_LOG = "quality_log"
 LOAD_REQUESTS = "load_requests"
 
-CORRUPT_FIELD = "_corrupt_record"
-
 # Online records are read with every known key as text so that no value is
 # retyped: a JSON number keeps its digits and quoted text keeps its zeros.
-ONLINE_RECORD_SCHEMA = T.StructType(
-    [T.StructField(k, T.StringType()) for k in schemas.ONLINE_ORDER_RENAMES]
-    + [T.StructField(CORRUPT_FIELD, T.StringType())]
+ONLINE_RECORD_SCHEMA = T.StructType([T.StructField(k, T.StringType()) for k in schemas.ONLINE_ORDER_RENAMES])
+
+# A known key whose value is a JSON number.  Inside a text value the key's
+# quotes would be escaped, so only real members match.
+NUMBER_MEMBER = (
+    r'("(?:' + "|".join(schemas.ONLINE_ORDER_RENAMES)
+    + r')"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
 )
 
 
@@ -61,32 +63,40 @@ def as_of_landing(df: DataFrame, as_of: _dt.date | None) -> DataFrame:
 def parse_online_records(online: DataFrame) -> DataFrame:
     """Adds ``j``, the record parsed as text fields, and ``valid``.
 
-    A record is valid when it is one JSON object.  Truncated text, broken
-    syntax and JSON values that are not objects are invalid.  Each record is
-    parsed once: the parse runs inside a one-element ``inline`` so that
-    filters on its result stay above it instead of being pushed down as
-    repeated parses, and the corrupt-record field flags what the parser
-    rejected.
+    A record is valid when it is exactly one JSON object.  Truncated text,
+    broken syntax, single quotes, ``NaN``, text after the object, a second
+    object and JSON values that are not objects are invalid.  The record is
+    read as the only element of an array, so anything beside the object breaks
+    the array.  Numbers of known keys are quoted first, which keeps their
+    digits as written.  Each record is parsed once: the parse runs inside a
+    one-element ``inline`` so that filters on its result stay above it instead
+    of being pushed down as repeated parses.
     """
+    text = F.regexp_replace(F.col("record"), NUMBER_MEMBER, '$1"$2"')
     parsed = F.from_json(
-        F.col("record"),
-        ONLINE_RECORD_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD},
+        F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(ONLINE_RECORD_SCHEMA),
+        {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
-    out = online.select(*online.columns, F.inline(F.array(F.struct(parsed.alias("j")))))
-    return out.withColumn("valid", F.col("j").isNotNull() & F.col(f"j.{CORRUPT_FIELD}").isNull())
+    out = online.select(*online.columns, F.inline(F.array(F.struct(parsed.alias("_all")))))
+    one = F.coalesce((F.size("_all") == 1) & F.get("_all", F.lit(0)).isNotNull(), F.lit(False))
+    return out.withColumns({"j": F.get("_all", F.lit(0)), "valid": one}).drop("_all")
 
 
 class Landing:
-    """The three landing tables of one landing folder, optionally as of a date."""
+    """The three landing tables of one landing folder, optionally as of a date.
+
+    ``prefix`` names another set of the three tables in the same folder, such
+    as ``checked_`` for files whose senders keep the quality rules.
+    """
 
-    def __init__(self, spark: SparkSession, landing_dir: str, as_of: _dt.date | None = None):
+    def __init__(self, spark: SparkSession, landing_dir: str, as_of: _dt.date | None = None, prefix: str = ""):
+        self.prefix = prefix
         self.spark = spark
         self.landing_dir = landing_dir
         self.as_of = as_of
 
     def _read(self, name: str) -> DataFrame:
-        return as_of_landing(read_table(self.spark, self.landing_dir, name), self.as_of)
+        return as_of_landing(read_table(self.spark, self.landing_dir, self.prefix + name), self.as_of)
 
     @property
     def store_orders(self) -> DataFrame:

@@ -140,9 +140,18 @@ def upsert_batches(sw: StreamWarehouse, name: str, schema: T.StructType, keys: l
         )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        tag = f"{query}-{batch_id}"
-        if tables.has_tag(name, tag):
-            return
+        # The batch is read by the merge, by its partition list and by on_batch.
+        batch.persist()
+        try:
+            if not tables.has_tag(name, f"{query}-{batch_id}"):
+                publish(batch, f"{query}-{batch_id}")
+            # Also for a replayed batch: the run may have stopped right after publishing.
+            if on_batch is not None:
+                on_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def publish(batch: DataFrame, tag: str) -> None:
         incoming = batch.select(*schema.names)
         if partition is None:
             tables.overwrite(name, combine(tables.read(name), incoming), tag=tag)
@@ -152,8 +161,6 @@ def upsert_batches(sw: StreamWarehouse, name: str, schema: T.StructType, keys: l
             current = tables.read(name, partitions=lambda p: p in touched)
             tables.replace_partitions(name, combine(current, incoming),
                                       keep=lambda p: p not in touched, tag=tag)
-        if on_batch is not None:
-            on_batch(batch, batch_id)
 
     return merge, tables
 
@@ -403,8 +410,9 @@ def stream_quality_counts(spark: SparkSession, landing_dir: str, root: str,
         if alert is not None:
             alert(failing)
         else:
-            for r in failing.select("dia", "tabla", "columna", "regla", "n").limit(100).collect():
-                log.warning("quality alert %s %s.%s %s: %s rows", r.dia, r.tabla, r.columna, r.regla, r.n)
+            alerts = failing.select(F.lit(batch_id).alias("batch"), "dia", "tabla", "columna", "regla", "n")
+            alerts.write.mode("append").parquet(sw.sink("quality_alerts"))
+            log.warning("quality alerts: %s rules failed on some day of batch %s", alerts.count(), batch_id)
 
     merge, tables = upsert_batches(sw, "quality_counts", QUALITY_COUNTS, ["dia", "ordinal"],
                                    on_batch=raise_alerts)
