@@ -15,7 +15,7 @@ LANDING_TABLES = ("store_orders", "online_orders", "order_lines", "quality_log",
 def duck(landing_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in LANDING_TABLES:
+    for t in [*LANDING_TABLES, "checked_store_orders", "checked_online_orders", "checked_order_lines"]:
         path = os.path.join(landing_dir, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con
