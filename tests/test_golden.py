@@ -130,7 +130,7 @@ def test_each_fault_breaks_only_its_rule(spark, tmp_path, rule):
     assert wh.read("gold_fact_compras").count() == 0
 
 
-@pytest.mark.parametrize("stop_after", ["bronze_compras", "silver_compras", "silver_detalles", "compaction"])
+@pytest.mark.parametrize("stop_after", ["bronze_compras", "silver_compras", "silver_detalles", "gold_fact_compras"])
 def test_stopped_historical_load_reruns_to_the_same_tables(spark, landing, tmp_path, stop_after):
     clean = Warehouse(spark, str(tmp_path / "clean"))
     loads.load_historical(clean, landing, AS_OF, NOW)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from tiendalake.operators.tables import Warehouse, period_at_or_after
-from tiendalake.plans import layers, queries as q
+from tiendalake.operators import quality
+from tiendalake.operators.tables import Warehouse, merge_upsert, period_at_or_after
+from tiendalake.plans import layers, loads, queries as q
 from tiendalake.sources.landing import Landing
 
 
@@ -14,7 +15,7 @@ def _plan(df) -> str:
 
 
 def test_layers_run_without_python_udfs(spark, landing_small):
-    for name in ("bronze_orders", "silver_orders", "silver_lines", "gold_fact", "bronze_quality_gate",
+    for name in ("bronze_orders", "silver_orders", "silver_lines", "gold_fact",
                  "monthly_sales_by_store", "repeat_purchase_gaps", "price_outliers"):
         plan = _plan(getattr(q, name)(spark, landing_small))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
@@ -41,7 +42,11 @@ def test_window_read_lists_only_window_partitions(spark, landing_small, tmp_path
 
 
 def test_gate_scans_each_table_once(spark, landing_small):
-    plan = q.bronze_quality_gate(spark, landing_small)._jdf.queryExecution().executedPlan().toString()
+    # The gate job runs the rules at once and returns their rows, so the plan is taken from the rules.
+    land = Landing(spark, landing_small)
+    tables = {"bronze_compras": layers.bronze_orders(land), "bronze_detalles": layers.bronze_lines(land)}
+    plan = _plan(quality.gate(tables, quality.BRONZE_RULES, land.quality_log()))
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     for table in ("store_orders.parquet", "online_orders.parquet", "order_lines.parquet"):
         assert plan.count(table) == 1, table
 
@@ -49,3 +54,10 @@ def test_gate_scans_each_table_once(spark, landing_small):
 def test_online_records_are_parsed_once(spark, landing_small):
     plan = _plan(q.bronze_orders(spark, landing_small))
     assert plan.count("from_json(") == 1
+
+
+def test_line_merge_scans_the_landed_lines_once(spark, landing_small):
+    landed, _ = loads.typed_lines(Landing(spark, landing_small), dt.datetime(2025, 6, 16))
+    table = landed.drop("landed_at").limit(0)
+    merged = merge_upsert(spark.createDataFrame([], table.schema), landed, ["detalle_id"], "landed_at")
+    assert _plan(merged).count("order_lines.parquet") == 1

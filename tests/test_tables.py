@@ -34,12 +34,24 @@ def test_compaction_keeps_rows_and_clusters_ids(spark, landing, tmp_path):
 
 def test_merge_updates_inserts_and_keeps(spark):
     target = spark.createDataFrame([(1, "a", 1.0), (2, "b", 2.0), (None, "z", 0.0)], "k int, v string, x double")
-    source = spark.createDataFrame([(2, None, 5.0), (3, "c", 3.0)], "k int, v string, x double")
-    merged = merge_upsert(target, source, ["k"])
+    source = spark.createDataFrame(
+        [(2, "older", 9.0, 1), (2, None, 5.0, 2), (3, "c", 3.0, 1), (3, "c", 3.0, 1)], "k int, v string, x double, t int")
+    merged = merge_upsert(target, source, ["k"], "t")
     assert _rows(merged) == _rows(spark.createDataFrame(
         [(1, "a", 1.0), (2, None, 5.0), (3, "c", 3.0), (None, "z", 0.0)], "k int, v string, x double"))
 
 
+def test_partitions_of_many_publications_are_read_in_one_scan(spark, tmp_path):
+    schema = "k int, part string"
+    wh = Warehouse(spark, str(tmp_path / "wh"), {"t": (spark.createDataFrame([], schema).schema, "part")})
+    wh.overwrite("t", spark.createDataFrame([(1, "a"), (2, "b c/d"), (3, None)], schema))
+    wh.replace_partitions("t", spark.createDataFrame([(4, "a"), (5, "e")], schema), keep=lambda p: p != "a")
+    wh.replace_partitions("t", spark.createDataFrame([(6, None)], schema), keep=lambda p: p is not None)
+    again = Warehouse(spark, wh.root, wh.tables).read("t")
+    assert _rows(again) == _rows(spark.createDataFrame([(4, "a"), (2, "b c/d"), (5, "e"), (6, None)], schema))
+    assert again._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
 def test_partition_refresh_keeps_old_months_by_reference(spark, landing_small, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     orders = q.silver_orders(spark, landing_small)

@@ -19,7 +19,6 @@ import datetime as _dt
 import math
 import re
 import uuid
-from collections import defaultdict
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,11 +38,12 @@ MANIFEST = T.StructType(
         T.StructField("tag", T.StringType()),
     ]
 )
+# Folders of a table are named like partitions, so that one scan reads many.
+PUBLICATION = "publication"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Versions per folder of the publish log.
 EPOCH_VERSIONS = 256
 _EPOCH_SEGMENT = re.compile(r"/epoch=([0-9]+)/")
-_PART_SEGMENT = re.compile(r"/([^/=]+)=([^/]*)/")
 
 
 class Warehouse:
@@ -136,7 +136,7 @@ class Warehouse:
             self._state[name] = (version, entries)
 
     def _new_folder(self, name: str, version: int) -> str:
-        return f"{self.table_root(name)}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+        return f"{self.table_root(name)}/{PUBLICATION}=v{version:06d}-{uuid.uuid4().hex[:8]}"
 
     # ------------------------------------------------------------------ reads
 
@@ -154,23 +154,15 @@ class Warehouse:
         part_col = self.partition_column(name)
         if part_col is None:
             return project_contract(self.spark.read.schema(schema).parquet(entries[0][0]), schema)
-        by_folder: dict[str, list[str | None]] = defaultdict(list)
-        for folder, part in entries:
-            if partitions is None or partitions(part):
-                by_folder[folder].append(part)
-        frames = []
-        for folder, parts in by_folder.items():
-            df = self.spark.read.schema(schema).option("basePath", folder).parquet(folder)
-            values = [p for p in parts if p is not None]
-            cond = F.col(part_col).isin(values) if values else F.lit(False)
-            if None in parts:
-                cond = cond | F.col(part_col).isNull()
-            frames.append(df.where(cond))
-        if not frames:
+        chosen = [(folder, part) for folder, part in entries if partitions is None or partitions(part)]
+        if not chosen:
             return self.spark.createDataFrame([], schema)
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
+        # Both columns of the condition are partition columns: files that an
+        # earlier publication holds but this one replaced are never opened.
+        live = F.concat(F.col(PUBLICATION), F.lit("/"), F.coalesce(F.col(part_col), F.lit(NULL_PARTITION)))
+        out = self.spark.read.schema(T.StructType([*schema.fields, T.StructField(PUBLICATION, T.StringType())])).option(
+            "basePath", self.table_root(name)).parquet(*sorted({folder for folder, _ in chosen}))
+        out = out.where(live.isin([f"{f.rsplit('=', 1)[1]}/{NULL_PARTITION if p is None else p}" for f, p in chosen]))
         return project_contract(out, schema)
 
     def version(self, name: str) -> int:
@@ -203,22 +195,10 @@ class Warehouse:
         return folder, [(folder, p) for p in self._folder_partitions(folder, part_col)]
 
     def _folder_partitions(self, folder: str, part_col: str) -> list[str | None]:
-        """Partition values present in a written folder, from its file listing."""
-        try:
-            files = self.spark.read.option("basePath", folder).parquet(folder).inputFiles()
-        except Exception as exc:
-            if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "Unable to infer schema" in str(exc):
-                return []
-            raise
-        values: set[str | None] = set()
-        for f in files:
-            for key, value in _PART_SEGMENT.findall(f.replace(folder, "", 1) if f.startswith(folder) else f):
-                if key == part_col:
-                    from urllib.parse import unquote
-
-                    v = unquote(value)
-                    values.add(None if v == NULL_PARTITION else v)
-        return sorted(values, key=lambda v: (v is None, v or ""))
+        """The distinct partition values of a written folder; no other column is read."""
+        only = T.StructType([T.StructField(part_col, T.StringType())])
+        rows = self.spark.read.schema(only).option("basePath", folder).parquet(folder).distinct().collect()
+        return sorted((r[0] for r in rows), key=lambda v: (v is None, v or ""))
 
     def overwrite(self, name: str, df: DataFrame, now: _dt.datetime | None = None,
                   tag: str | None = None) -> int:
@@ -294,16 +274,10 @@ class Warehouse:
         The content is unchanged; the rewrite is published like any write, so
         readers switch to it only once every new file is complete.
         """
-        df = self.read(name)
-        n_files = max(1, math.ceil(df.count() / rows_per_file))
-        clustered = df.repartitionByRange(n_files, F.col(column).asc_nulls_first()).sortWithinPartitions(column)
         if self.partition_column(name) is not None:
             raise ValueError("compaction applies to unpartitioned tables")
-        version = self.version(name) + 1
-        folder = self._new_folder(name, version)
-        project_contract(clustered, self.schema(name)).write.mode("errorifexists").parquet(folder)
-        self._publish(name, version, folder, [(folder, None)], now)
-        return version
+        df = self.read(name)
+        return self.overwrite(name, clustered(df, column, df.count(), rows_per_file), now)
 
 
 def period_at_or_after(cutoff: str) -> Callable[[str | None], bool]:
@@ -316,14 +290,28 @@ def period_before(cutoff: str) -> Callable[[str | None], bool]:
     return lambda p: p is not None and p < cutoff
 
 
-def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
-    """Update-all / insert-all merge: a source row replaces the target row with
-    the same keys (NULLs included), new keys are inserted, nothing is deleted.
+def clustered(df: DataFrame, column: str, n_rows: int, rows_per_file: int = 2_000_000) -> DataFrame:
+    """``df``, of about ``n_rows`` rows, dealt and sorted for a write into files
+    that hold disjoint, ascending ranges of ``column`` (NULLs together)."""
+    n_files = max(1, math.ceil(n_rows / rows_per_file))
+    return df.repartitionByRange(n_files, F.col(column).asc_nulls_first()).sortWithinPartitions(column)
+
+
+def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str], order_col: str) -> DataFrame:
+    """Update-all / insert-all merge: the source row with the greatest
+    ``order_col`` (never NULL, and no column of the target) replaces the target
+    row with the same keys, new keys are inserted, nothing is deleted.
 
-    Both sides must already hold at most one row per key.
+    Both sides are stacked and reduced together, so the source is read and
+    shuffled once.  Target rows with a NULL key match nothing and stay; source
+    rows must have their keys.
     """
-    kept = target.join(source.select(*keys), keys, "left_anti")
-    return kept.unionByName(source.select(*target.columns))
+    keyless = F.lit(False)
+    for k in keys:
+        keyless = keyless | F.col(k).isNull()
+    older = target.where(~keyless).withColumn(order_col, F.lit(None).cast(source.schema[order_col].dataType))
+    merged = latest_per_key(older.unionByName(source), keys, order_col).drop(order_col)
+    return merged.unionByName(target.where(keyless))
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:

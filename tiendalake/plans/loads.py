@@ -22,6 +22,7 @@ from ..functions.columns import cutoff_period
 from ..operators import quality
 from ..operators.tables import (
     Warehouse,
+    clustered,
     latest_per_key,
     merge_upsert,
     period_at_or_after,
@@ -128,10 +129,10 @@ def load_historical(wh: Warehouse, landing_dir: str, as_of=schemas.DEFAULT_AS_OF
         return _gate_frame(spark, rows)
     wh.overwrite("silver_compras", layers.silver_orders(wh.read("bronze_compras"), as_of), now)
     _step(stop_after, "silver_compras")
-    wh.overwrite("silver_detalles", layers.silver_lines(wh.read("bronze_detalles"), now), now)
+    # Written clustered by line id at once; typing keeps the number of rows.
+    landed = wh.read("bronze_detalles")
+    wh.overwrite("silver_detalles", clustered(layers.silver_lines(landed, now), "detalle_id", landed.count()), now)
     _step(stop_after, "silver_detalles")
-    wh.compact("silver_detalles", "detalle_id", now=now)
-    _step(stop_after, "compaction")
     ok, silver_rows = _silver_gate(wh, now)
     rows = rows + silver_rows
     if ok:
@@ -144,15 +145,16 @@ def load_historical(wh: Warehouse, landing_dir: str, as_of=schemas.DEFAULT_AS_OF
 # --------------------------------------------------------------------------- incremental steps
 
 
-def lines_batch(land: Landing, now: _dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """Typed lines of a landing reduced to one row per line id (the version
-    landed last), and the rows without a line id for quarantine."""
-    landed = layers.landed_lines(land)
-    typed = layers.silver_lines_with_landed_at(landed, now)
-    valid = typed.where(F.col("detalle_id").isNotNull())
-    reduced = latest_per_key(valid, ["detalle_id"], "landed_at").drop("landed_at")
-    quarantined = typed.where(F.col("detalle_id").isNull())
-    return reduced, quarantined
+def typed_lines(land: Landing, now: _dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Typed lines of a landing with ``landed_at``: every landed version of
+    those with a line id, and the rows without one for quarantine."""
+    typed = layers.silver_lines_with_landed_at(layers.landed_lines(land), now)
+    return typed.where(F.col("detalle_id").isNotNull()), typed.where(F.col("detalle_id").isNull())
+
+
+def latest_lines(land: Landing, now: _dt.datetime) -> DataFrame:
+    """One typed row per line id of a landing: the version landed last."""
+    return latest_per_key(typed_lines(land, now)[0], ["detalle_id"], "landed_at").drop("landed_at")
 
 
 def refresh_silver_orders(wh: Warehouse, bronze_orders: DataFrame, as_of: _dt.date,
@@ -170,8 +172,8 @@ def upsert_silver_lines(wh: Warehouse, land: Landing, now: _dt.datetime) -> int:
     The merged table is written as a new version (the staging copy) and
     published only once complete.  Rows without a line id are quarantined.
     """
-    batch, quarantined = lines_batch(land, now)
-    merged = merge_upsert(wh.read("silver_detalles"), batch, ["detalle_id"])
+    landed, quarantined = typed_lines(land, now)
+    merged = merge_upsert(wh.read("silver_detalles"), landed, ["detalle_id"], "landed_at")
     version = wh.overwrite("silver_detalles", merged, now)
     wh.overwrite(LINES_QUARANTINE, quarantined, now)
     return version

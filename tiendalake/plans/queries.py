@@ -362,7 +362,7 @@ def load_incremental_rerun(spark: SparkSession, landing_dir: str, as_of: _dt.dat
 def _start_silver(spark, landing_dir, earlier_as_of, now, label, orders=True, lines=True):
     """A warehouse whose silver tables hold the landing as of ``earlier_as_of``
     (orders typed as of that date, lines reduced to their latest version)."""
-    from .loads import lines_batch
+    from .loads import latest_lines
 
     from ..operators.tables import Warehouse
     from ..session import fresh_work_dir
@@ -372,7 +372,7 @@ def _start_silver(spark, landing_dir, earlier_as_of, now, label, orders=True, li
     if orders:
         wh.overwrite("silver_compras", layers.silver_orders(layers.bronze_orders(land, now), earlier_as_of), now)
     if lines:
-        wh.overwrite("silver_detalles", lines_batch(land, now)[0], now)
+        wh.overwrite("silver_detalles", latest_lines(land, now), now)
     return wh
 
 

@@ -171,7 +171,7 @@ COMPACT_EVERY = 64
 
 
 def append_batches(sw: StreamWarehouse, name: str, schema: T.StructType, keys: list[str],
-                   compact_every: int | None = None):
+                   compact_every: int | None = None, fold: Callable[[DataFrame], DataFrame] | None = None):
     """A ``foreachBatch`` function that appends each batch's updated keys, with
     their full current state, as a new partition of table ``name``, and a
     reader that takes the newest entry per key.
@@ -181,6 +181,9 @@ def append_batches(sw: StreamWarehouse, name: str, schema: T.StructType, keys: l
     is folded into one partition holding the newest entry per key, which keeps
     both reads and the publish log short.  Batch ids tag the versions, so a
     replayed batch is skipped.
+
+    With ``fold``, entries of a key are not replaced but combined: it takes
+    rows of ``schema`` and returns one per key.
     """
     every = compact_every or COMPACT_EVERY
     full = T.StructType(list(schema.fields) + [T.StructField("lote", T.StringType())])
@@ -188,6 +191,8 @@ def append_batches(sw: StreamWarehouse, name: str, schema: T.StructType, keys: l
     others = [c for c in schema.names if c not in keys]
 
     def newest(df: DataFrame) -> DataFrame:
+        if fold is not None:
+            return fold(df)
         agg = df.groupBy(*keys).agg(F.max(F.struct("lote", *others)).alias("_v"))
         return agg.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in [*others, "lote"]])
 
@@ -426,14 +431,21 @@ def stream_quality_counts(spark: SparkSession, landing_dir: str, root: str,
 # --------------------------------------------------------------------------- joined view
 
 
+MONTHLY_REVENUE = T.StructType([
+    T.StructField("periodo", T.StringType()), T.StructField("tienda", T.StringType()),
+    T.StructField("lines", T.LongType()), T.StructField("revenue", T.DoubleType()),
+])
+
+
 def stream_monthly_revenue(spark: SparkSession, landing_dir: str, root: str) -> DataFrame:
     """Monthly lines and revenue per store from arriving orders and lines.
 
     The typed order and line streams are joined on the invoice with no
     watermark: both sides stay in the join state, so a line (or an order)
     arriving months late still meets its partner and counts in its order's
-    month.  The joined rows land exactly once in a file sink; the monthly
-    report aggregates them.
+    month.  Each batch of joined rows is summed per month and store before it
+    is stored, exactly once, so what is stored and read grows with the batches
+    and stores, not with the lines.
     """
     sw = StreamWarehouse(spark, root)
     orders = layers.silver_orders(
@@ -447,13 +459,14 @@ def stream_monthly_revenue(spark: SparkSession, landing_dir: str, root: str) ->
         F.col("factura").alias("l_factura"), "tienda", "subtotal"
     )
     joined = orders.join(lines, F.col("o_factura") == F.col("l_factura"), "inner").select(
-        "periodo", "tienda", "subtotal"
-    )
-    run_available([_file_sink(joined, sw, "monthly_revenue_rows")])
-    rows = spark.read.schema("periodo STRING, tienda STRING, subtotal DOUBLE").parquet(
-        sw.sink("monthly_revenue_rows")
-    )
-    return rows.groupBy("periodo", "tienda").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("subtotal").alias("revenue")
+        "periodo", "tienda", F.lit(1).cast("long").alias("lines"), F.col("subtotal").alias("revenue")
     )
 
+    def sums(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("periodo", "tienda").agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"))
+
+    append, read = append_batches(sw, "monthly_revenue", MONTHLY_REVENUE, ["periodo", "tienda"], fold=sums)
+    run_available([joined.writeStream.foreachBatch(lambda batch, batch_id: append(sums(batch), batch_id)).option(
+        "checkpointLocation", sw.checkpoint("monthly_revenue")
+    ).trigger(availableNow=True).start()])
+    return read()
