@@ -183,6 +183,16 @@ def test_benchmark_items_are_found_exact_and_edited(spark):
     assert {r.doc_id for r in leaks.without_leaks(df, bench).collect()} == {3, 4, 5, 6}
 
 
+def test_heavily_edited_benchmark_items_are_found(spark):
+    # The items, and the damage done to their copies, are made up for the test.
+    rng, items = random.Random(3), [prose(100 + i, 25) for i in range(60)]
+    copies = [leaks.edited(t.encode(), len(t) // 5, rng).decode() for t in items]
+    df = spark.createDataFrame([(i, f"{prose(200 + i, 30)} {t} {prose(300 + i, 30)}") for i, t in enumerate(copies)], "doc_id bigint, text string")
+    bench = spark.createDataFrame([*enumerate(items)], "item_id bigint, text string")
+    got = {(r.doc_id, r.item_id) for r in leaks.benchmark_leaks(df, bench).collect()}
+    assert sum((i, i) in got for i in range(len(items))) >= 57
+
+
 def test_token_files_round_trip_and_refuse_damage(spark, docs, rows, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     from tokenizers import Tokenizer

@@ -7,14 +7,19 @@ Two texts a few edits apart soon walk in step again, so most of what they read
 agrees.  Sampling some steps of the walk gives a key that such texts share with
 good chance; several walks raise the chance.
 
-Keys are taken from every word of a benchmark item and of every document.  An
-equal key puts an item-sized window over the document, and the exact edit
-distance decides.
+How long walks are and how many there are follows from a target: walks are
+added until ``RECALL`` of randomly edited copies of the items, as far away as
+is still accepted, share a key with their item.
+
+Keys are taken from every word of a benchmark item and of every document, for
+short items and scripts without spaces from every byte.  An equal key puts an
+item-sized window over the document, and the exact edit distance decides.
 """
 
 from __future__ import annotations
 
 import math
+import random
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,11 +27,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .texts import joined, lowered, mixed, ragged, slices, whitespace, words
+from .texts import joined, lowered, mixed, ragged, slices, whitespace
 
-STEPS, SAMPLED, WALKS = 64, 24, 2
+RECALL, TRIALS, WALKS = 0.99, 1000, 8
 BLOCK_BYTES = 8 << 20
 _PRIME = np.uint64(0x100000001B3)
+_WORD = np.array([c >= 128 or chr(c).isalnum() for c in range(256)])
 
 
 def plain(data: np.ndarray) -> np.ndarray:
@@ -34,12 +40,28 @@ def plain(data: np.ndarray) -> np.ndarray:
     return np.where(whitespace(data), 32, lowered(data)).astype(np.uint8)
 
 
-def walk_keys(data: np.ndarray, start: np.ndarray, walk: int, steps: int) -> np.ndarray:
-    """The key of the text from every start, by one random walk of so many steps."""
+def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where letters or digits begin, also after a quote or bracket."""
+    inside = _WORD[data]
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    heads = offsets[:-1][offsets[:-1] < len(data)]
+    begins[heads] = inside[heads]
+    return np.flatnonzero(begins)
+
+
+def walk_keys(data: np.ndarray, start: np.ndarray, walk: int, steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """The key of the text from every start, by one random walk of so many
+    steps (an even number), and where the walk ends.
+
+    Of two steps in turn a character moves the walk on at exactly one, so no
+    walk gets stuck.  Three of four steps are sampled.
+    """
     rng = np.random.default_rng(walk)
-    moves = rng.integers(0, 2, (STEPS, 256), dtype=np.int64)
-    sampled = np.zeros(STEPS, bool)
-    sampled[rng.choice(steps, min(SAMPLED, steps), replace=False)] = True
+    odd = rng.integers(0, 2, (steps // 2, 256), dtype=np.int64)
+    moves = np.stack([odd, 1 - odd], axis=1).reshape(steps, 256)
+    sampled = np.zeros(steps, bool)
+    sampled[rng.choice(steps, steps * 3 // 4, replace=False)] = True
     data = np.append(data, np.zeros(steps + 1, np.uint8))
     at, keys = start.copy(), np.full(len(start), walk + 1, np.uint64)
     for step in range(steps):
@@ -47,7 +69,17 @@ def walk_keys(data: np.ndarray, start: np.ndarray, walk: int, steps: int) -> np.
         if sampled[step]:
             keys = keys * _PRIME + read
         at += moves[step][read]
-    return mixed(keys)
+    return mixed(keys), at
+
+
+def edited(text: bytes, edits: int, rng: random.Random) -> bytes:
+    """``text`` after so many random replacements, insertions and deletions."""
+    out = bytearray(text)
+    for _ in range(edits):
+        kind, at = rng.randrange(3) if out else 0, rng.randrange(len(out) or 1)
+        new = rng.choice([c for c in b"aeinorst" if c not in out[at : at + 1]])
+        out[at : at + (kind > 0)] = [new] if kind < 2 else []
+    return bytes(out)
 
 
 def edits_within(item: bytes, text: bytes) -> int:
@@ -73,58 +105,152 @@ def edits_within(item: bytes, text: bytes) -> int:
     return best
 
 
+def fewest_edits(items: list[bytes], data: np.ndarray, low: np.ndarray, length: int) -> np.ndarray:
+    """:func:`edits_within` of many items of at most 64 bytes, each in the
+    ``length`` bytes of ``data`` from its own place on."""
+    size = np.fromiter(map(len, items), np.int64, len(items))
+    each, one = np.arange(len(items)), np.uint64(1)
+    places = np.zeros((len(items), 256), np.uint64)
+    letters = np.frombuffer(b"".join(t.ljust(64, b"\0") for t in items), np.uint8).reshape(-1, 64)
+    for i in range(int(size.max(initial=0))):
+        mine = each[i < size]
+        places[mine, letters[mine, i]] |= np.uint64(1 << i)
+    places, each, top = places.ravel(), each * 256, (size - 1).astype(np.uint64)
+    up, down = np.full(len(items), ~np.uint64(0)), np.zeros(len(items), np.uint64)
+    score = size.astype(np.uint64)
+    best = score.copy()
+    for step in range(length):
+        same = places.take(each + data.take(low + step, mode="clip"))
+        vertical = same | down
+        level = same & up
+        level += up
+        level ^= up
+        level |= same
+        fall = up & level
+        level |= up
+        rise = np.invert(level, out=level)
+        rise |= down
+        score += (rise >> top) & one
+        score -= (fall >> top) & one
+        rise <<= one
+        fall <<= one
+        down = rise & vertical
+        vertical |= rise
+        up = np.invert(vertical, out=vertical)
+        up |= fall
+        np.minimum(best, score, out=best)
+    return best.astype(np.int64)
+
+
 class ItemIndex:
-    """Keys of all words of the benchmark items of one block."""
+    """Keys of the benchmark items of one block."""
 
     def __init__(self, ids: list, texts: list[str], similarity: float):
         self.ids = ids
         data, offsets = joined(pa.array(texts, pa.string()))
         data = plain(data)
         self.texts = [data[a:b].tobytes().strip() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-        self.allowed = [math.floor((1 - similarity) * len(t) + 1e-9) for t in self.texts]
-        start, _, first = words(data, offsets)
-        item = np.repeat(np.arange(len(texts)), np.diff(first))
-        begin = start[first[item]] if len(start) else start
-        room = offsets[item + 1] - start
-        # A walk moves on at half of its steps; short items get a short walk.
-        self.classes = []
-        small = np.array([len(t) < STEPS for t in self.texts], bool)
-        for steps, mine in ((STEPS, ~small[item] & (room >= STEPS // 2)), (12, small[item] & (start == begin))):
-            if not mine.any():
-                continue
-            for walk in range(WALKS):
-                keys = walk_keys(data, start[mine], walk, steps)
+        self.allowed = np.array([math.floor((1 - similarity) * len(t) + 1e-9) for t in self.texts], np.int64)
+        self.size = np.array([len(t) for t in self.texts], np.int64)
+        data, offsets = joined(pa.array(self.texts, pa.binary()))
+        spaced = np.diff(np.searchsorted(word_starts(data, offsets), offsets)) * 16 >= self.size
+        # A walk has to end inside its item, so short items get short walks.
+        longest = np.select([spaced & (self.size >= 512), spaced & (self.size >= 64), self.size >= 32, self.size > 8,
+                             self.size > 4], [28, 16, 12, 8, 4], 0)
+        self.tiny = np.flatnonzero(longest == 0)
+        self.walks = []
+        for most in (28, 16, 12, 8, 4):
+            mine = np.flatnonzero(longest == most)
+            if len(mine):
+                self._add_walks(mine, most, every_byte=most < 16)
+
+    def _keys(self, items: np.ndarray, texts: list[bytes], walk: int, steps: int, every_byte: bool) -> tuple:
+        """Keys, items and places in their text of all walks that end inside their text."""
+        data, offsets = joined(pa.array(texts, pa.binary()))
+        start = np.arange(len(data)) if every_byte else word_starts(data, offsets)
+        text = np.searchsorted(offsets, start, side="right") - 1
+        keys, at = walk_keys(data, start, walk, steps)
+        whole = at <= offsets[text + 1]
+        return keys[whole], items[text[whole]], (start - offsets[text])[whole]
+
+    def _add_walks(self, mine: np.ndarray, most: int, every_byte: bool) -> None:
+        """Walks for some items, as many and as short as the target needs."""
+        rng = random.Random(len(mine))
+        tried = np.array([mine[i % len(mine)] for i in rng.sample(range(max(TRIALS, len(mine))), TRIALS)])
+        copies = [edited(self.texts[i], int(self.allowed[i]), rng) for i in tried]
+        for steps in range(most, 3, -4):
+            found, walks = np.zeros(TRIALS, bool), []
+            while len(walks) < WALKS and found.mean() < RECALL:
+                walk = len(walks)
+                keys, item, shift = self._keys(mine, [self.texts[i] for i in mine], walk, steps, every_byte)
+                own, copy, _ = self._keys(np.arange(TRIALS), copies, walk, steps, every_byte)
+                salt = np.uint64(_PRIME)
+                found[copy[np.isin(own + tried[copy].astype(np.uint64) * salt, keys + item.astype(np.uint64) * salt)]] = True
                 order = np.argsort(keys)
                 seen = np.zeros(1 << 20, bool)
                 seen[keys >> np.uint64(44)] = True
-                self.classes.append((steps, walk, seen, keys[order], item[mine][order], (start - begin)[mine][order]))
+                walks.append((steps, walk, every_byte, seen, keys[order], item[order], shift[order]))
+            if found.mean() >= RECALL:
+                break
+        self.walks += walks
+
+    def _near(self, data: np.ndarray, offsets: np.ndarray, row: np.ndarray, item: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Which places can hold their item.
+
+        The edits of an item are at least those of its 64-byte parts together,
+        so a place is out once the parts looked at need more than allowed.
+        """
+        left, order = self.allowed[item].copy(), np.argsort(self.allowed[item], kind="stable")
+        for part in range(0, 1024, 64):
+            todo = order[(left[order] >= 0) & ((self.size[item[order]] >= part + 64) | (part == 0))]
+            for i in range(0, len(todo), 2048):
+                some = todo[i : i + 2048]
+                which, spare = item[some], self.allowed[item[some]]
+                low = np.maximum(offsets[row[some]], at[some] + part - spare)
+                left[some] -= fewest_edits([self.texts[i][part : part + 64] for i in which.tolist()], data, low,
+                                           64 + 2 * int(spare[-1]))
+        return left >= 0
 
     def leaks(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int]]:
         """``(text, item, edits)`` for every item that a text holds."""
         data = plain(data)
-        start, _, first = words(data, offsets)
-        found = []
-        for steps, walk, seen, keys, item, shift in self.classes:
-            own = walk_keys(data, start, walk, steps)
+        found = [np.zeros((0, 3), np.int64)]
+        starts = {False: word_starts(data, offsets)}
+        if any(every_byte for _, _, every_byte, *_ in self.walks):
+            starts[True] = np.arange(len(data))
+        for steps, walk, every_byte, seen, keys, item, shift in self.walks:
+            start = starts[every_byte]
+            own, _ = walk_keys(data, start, walk, steps)
             maybe = np.flatnonzero(seen[own >> np.uint64(44)])
             low, high = (np.searchsorted(keys, own[maybe], side) for side in ("left", "right"))
             hits = ragged(low, high - low)
-            word = np.repeat(maybe, high - low)
-            row = np.searchsorted(first, word, side="right") - 1
-            found.append(np.stack([row, item[hits], start[word] - shift[hits]], axis=1))
+            at = start[np.repeat(maybe, high - low)]
+            row = np.searchsorted(offsets, at, side="right") - 1
+            found.append(np.stack([row, item[hits], at - shift[hits]], axis=1))
+        row, item, at = np.unique(np.concatenate(found), axis=0).T
+        near = self._near(data, offsets, row, item, at)
         out, done = [], set()
-        for row, item, at in np.unique(np.concatenate(found), axis=0).tolist() if found else ():
+        for row, item, at in zip(row[near].tolist(), item[near].tolist(), at[near].tolist(), strict=True):
             if (row, item) in done:
                 continue
-            text, allowed = self.texts[item], self.allowed[item]
+            allowed = int(self.allowed[item])
             low = max(int(offsets[row]), at - allowed)
-            window = data[low : min(int(offsets[row + 1]), at + len(text) + allowed)].tobytes()
-            edits = 0 if text in window else edits_within(text, window)
-            if edits <= allowed:
-                done.add((row, item))
-                out.append((row, item, edits))
+            window = data[low : min(int(offsets[row + 1]), at + len(self.texts[item]) + allowed)].tobytes()
+            self._judge(row, item, window, done, out)
+        for row in range(len(offsets) - 1) if len(self.tiny) else ():
+            text = data[offsets[row] : offsets[row + 1]].tobytes()
+            for item in self.tiny.tolist() if text else ():
+                self._judge(row, item, text, done, out)
         return out
 
+    def _judge(self, row: int, item: int, window: bytes, done: set, out: list) -> None:
+        """Note the item if the window holds it."""
+        text, allowed = self.texts[item], int(self.allowed[item])
+        edits = 0 if text in window else edits_within(text, window) if allowed else 1
+        if edits <= allowed:
+            done.add((row, item))
+            out.append((row, item, edits))
+
 
 def _blocks(benchmark: DataFrame, similarity: float, id_column: str, text_column: str) -> Iterator[ItemIndex]:
     """The items in blocks of a bounded size, whatever the benchmark's size."""
@@ -144,8 +270,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0
 
     A document holds an item if some part of it is at most ``1 - similarity``
     edits per byte of the item away, without regard to case (A-Z) and kind of
-    white space.  Exact passages are always found, edited ones with high
-    chance.  Empty items match nothing; empty and NULL texts hold nothing;
+    white space.  Exact passages are found, and ``RECALL`` of the passages
+    with as many random edits as accepted, more of those with fewer.  Empty items match nothing; empty and NULL texts hold nothing;
     repeated rows are each reported.
     """
     kind, item_kind = docs.schema[id_column].dataType, benchmark.schema[item_id].dataType
