@@ -193,6 +193,16 @@ def test_heavily_edited_benchmark_items_are_found(spark):
     assert sum((i, i) in got for i in range(len(items))) >= 57
 
 
+def test_short_benchmark_items_are_found_after_quotes_and_edited(spark):
+    # The questions are made up for the test.
+    items = [f"What is {w} plus {i}?" for i, w in enumerate(WORDS)] + ["Why?"]
+    copies = [f'("{t}")' if i % 2 or len(t) < 5 else "Q" + t[1:] for i, t in enumerate(items)]
+    df = spark.createDataFrame([(i, f"{prose(200 + i, 30)} {t} {prose(300 + i, 30)}") for i, t in enumerate(copies)], "doc_id bigint, text string")
+    bench = spark.createDataFrame([*enumerate(items)], "item_id bigint, text string")
+    got = {(r.doc_id, r.item_id) for r in leaks.benchmark_leaks(df, bench).collect()}
+    assert all((i, i) in got for i in range(len(items)))
+
+
 def test_token_files_round_trip_and_refuse_damage(spark, docs, rows, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     from tokenizers import Tokenizer
