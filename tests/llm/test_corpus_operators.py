@@ -231,6 +231,13 @@ def test_repeated_sentences_go_and_their_first_place_stays(spark):
     assert "copper lantern hung" not in got[1] and got[1].endswith("Another end.") and "copper" not in got[2] and "copper" not in got[5]
 
 
+def test_last_sentences_of_a_repeated_passage_go_too(spark):
+    long, short = f"{' '.join(WORDS * 2)} end.", f"{' '.join(reversed(WORDS))} close."
+    df = spark.createDataFrame([(0, f"{long} {short} One way on."), (1, f"Before it. {long} {short} {prose(5, 30)}.")], "doc_id bigint, text string")
+    got = {r.doc_id: r.text for r in sentences.without_repeated_sentences(df, min_words=20).collect()}
+    assert got[0].startswith(long) and long not in got[1] and short not in got[1] and got[1].startswith("Before it.")
+
+
 def test_language_model_matches_its_formula(docs, rows):
     def tokens(text):
         return [w.decode() for w in (text or "").encode().lower().split()] + ["</end>"]

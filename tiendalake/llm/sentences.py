@@ -32,8 +32,11 @@ def sentence_starts(data: np.ndarray, start: np.ndarray, end: np.ndarray, first:
 
 
 def sentence_runs(docs: DataFrame, min_words: int, id_column: str, text_column: str) -> DataFrame:
-    """From every sentence on, the fewest whole sentences that hold ``min_words``
-    words: ``(id, mark, run, start, end, again)``.
+    """The runs of whole sentences to compare: ``(id, mark, run, start, end, again)``.
+
+    From every sentence on, and back from every sentence, these are the fewest
+    sentences that hold ``min_words`` words, so that every sentence of a longer
+    repeated passage lies in a repeated run.
 
     ``run`` hashes the words without regard to case (A-Z) and white space;
     ``start`` and ``end`` are bytes; ``again`` marks a run that the same text
@@ -46,10 +49,15 @@ def sentence_runs(docs: DataFrame, min_words: int, id_column: str, text_column:
             start, end, first = words(data, offsets)
             opens = sentence_starts(data, start, end, first)
             hashes = SpanHashes(SpanHashes(lowered(data)).of(start, end))
-            a = opens[:-1]
-            b = opens[np.minimum(np.searchsorted(opens, a + min_words), len(opens) - 1)]
+            each = np.arange(len(opens))
+            onward = np.minimum(np.searchsorted(opens, opens + min_words), len(opens) - 1)
+            back = np.maximum(np.searchsorted(opens, opens - min_words, side="right") - 1, 0)
+            long = [np.stack(pair)[:, opens[pair[1]] - opens[pair[0]] >= min_words] for pair in ((each, onward), (back, each))]
+            # A run found both ways counts once.
+            pairs = np.concatenate(long, axis=1)
+            a, b = (opens[i] for i in np.divmod(np.unique(pairs[0] * len(opens) + pairs[1]), len(opens)))
             row = np.searchsorted(first, a, side="right") - 1
-            whole = (b <= first[row + 1]) & (b - a >= min_words)
+            whole = b <= first[np.minimum(row + 1, len(first) - 1)]
             a, b, row = a[whole], b[whole], row[whole]
             found = hashes.of(a, b)
             again = pd.DataFrame({"row": row, "run": found}).duplicated().to_numpy()
