@@ -238,6 +238,13 @@ def test_last_sentences_of_a_repeated_passage_go_too(spark):
     assert got[0].startswith(long) and long not in got[1] and short not in got[1] and got[1].startswith("Before it.")
 
 
+def test_three_short_sentences_that_repeat_go(spark):
+    shared = "The river ran silent. A copper lantern hung there. Nobody came by."
+    df = spark.createDataFrame([(0, f"He said so. {shared} Then rain."), (1, f"She wrote this. {shared} Later snow.")], "doc_id bigint, text string")
+    got = {r.doc_id: r.text for r in sentences.without_repeated_sentences(df, min_words=20).collect()}
+    assert shared in got[0] and got[1].split() == "She wrote this. Later snow.".split()
+
+
 def test_language_model_matches_its_formula(docs, rows):
     def tokens(text):
         return [w.decode() for w in (text or "").encode().lower().split()] + ["</end>"]

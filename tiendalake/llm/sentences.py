@@ -14,6 +14,8 @@ from ..session import saved_table
 from .cuts import text_mark, without_spans
 from .texts import SpanHashes, joined, lowered, slices, words
 
+FEW = 3
+
 
 def sentence_starts(data: np.ndarray, start: np.ndarray, end: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Indexes of the words that open a sentence, with the number of words last.
@@ -36,7 +38,8 @@ def sentence_runs(docs: DataFrame, min_words: int, id_column: str, text_column:
 
     From every sentence on, and back from every sentence, these are the fewest
     sentences that hold ``min_words`` words, so that every sentence of a longer
-    repeated passage lies in a repeated run.
+    repeated passage lies in a repeated run.  ``FEW`` sentences in a row are a
+    run too where they hold fewer words.
 
     ``run`` hashes the words without regard to case (A-Z) and white space;
     ``start`` and ``end`` are bytes; ``again`` marks a run that the same text
@@ -52,9 +55,11 @@ def sentence_runs(docs: DataFrame, min_words: int, id_column: str, text_column:
             each = np.arange(len(opens))
             onward = np.minimum(np.searchsorted(opens, opens + min_words), len(opens) - 1)
             back = np.maximum(np.searchsorted(opens, opens - min_words, side="right") - 1, 0)
+            few = np.minimum(each + FEW, len(opens) - 1)
             long = [np.stack(pair)[:, opens[pair[1]] - opens[pair[0]] >= min_words] for pair in ((each, onward), (back, each))]
+            short = np.stack([each, few])[:, (few - each == FEW) & (opens[few] - opens < min_words)]
             # A run found both ways counts once.
-            pairs = np.concatenate(long, axis=1)
+            pairs = np.concatenate([*long, short], axis=1)
             a, b = (opens[i] for i in np.divmod(np.unique(pairs[0] * len(opens) + pairs[1]), len(opens)))
             row = np.searchsorted(first, a, side="right") - 1
             whole = b <= first[np.minimum(row + 1, len(first) - 1)]
@@ -78,7 +83,8 @@ def without_repeated_sentences(docs: DataFrame, min_words: int = 20, id_column:
     """``docs`` without the sentences of any run that an earlier place holds too.
 
     A run is made of consecutive whole sentences that together reach
-    ``min_words`` words; one sentence that long is a run by itself.  The first
+    ``min_words`` words, or number three; one sentence that long is a run by
+    itself.  The first
     place of a run is the one with the smallest id, and within a document the
     first; it stays whole, all others go.  Adds ``n_removed`` bytes and
     ``n_spans``.  Rows that share an id do not take text from each other; rows
