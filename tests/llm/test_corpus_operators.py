@@ -10,12 +10,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tiendalake.llm import leaks, lm, minhash, packing, quality, sentences, simhash, suffixes, tokenfiles, warc
+from tiendalake.llm import leaks, lm, minhash, packing, quality, sentences, simhash, suffixes, tokenfiles, tokens, warc
 from tiendalake.llm.files import read_range
+from tiendalake.llm.texts import joined
 
 WORDS = "river stone cloud green seven maple winter copper silent harbor lantern meadow".split()
 
@@ -92,6 +94,16 @@ def test_packing_is_gapless_exact_and_near_its_bound(docs, rows):
     assert len(bins) <= packing.least_bins(np.array([r.length for r in placed]), capacity) + 1
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_added_tokens_in_texts_keep_their_ids(name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    texts = ["one <|endoftext|> two", "plain words, here", "end<|endoftext|>", "", "<|endoftext|><|endoftext|>Start | bar", "a <|endof", "text|> b"]
+    encoder = tokens.WordEncoder(path)
+    ids, at = encoder.encode(*joined(pa.array(texts)))
+    for i, text in enumerate(texts):
+        assert ids[at[i] : at[i + 1]].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_exchange_repacks_several_groups_close_to_the_bound(spark):
     sizes = [random.Random(5).randrange(1, 101) for _ in range(3000)]
     df = spark.createDataFrame([(i, n) for i, n in enumerate(sizes)], "doc_id bigint, length bigint")

@@ -2,8 +2,9 @@
 
 Subword tokenizers never join the two sides of a plain space between visible
 characters, so a text's ids are those of its space-led words in turn.  Where a tokenizer
-also parts words from the marks that follow them, so does this module.  Each
-Python worker remembers the ids of the words it has met.
+also parts words from the marks that follow them, so does this module.  Texts
+that hold one of the tokenizer's added tokens, such as an end-of-text marker,
+are encoded whole, as a cut inside it would lose it.  Each Python worker remembers the ids of the words it has met.
 """
 
 from __future__ import annotations
@@ -47,6 +48,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.parts_marks = self._parts_marks()
         self.forget()
 
@@ -59,6 +61,17 @@ class WordEncoder:
         return all(ids(f" {w}{m}{m}") == ids(f" {w}") + ids(m + m) and ids(f" {w}{m}s") == ids(f" {w}") + ids(f"{m}s")
                    for w in ("a", "the", "Etc", "www", "Mr") for m in marks)
 
+    def _with_added(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The texts that hold an added token."""
+        raw, found = data.tobytes(), set()
+        for token in self.added:
+            at = raw.find(token)
+            while at >= 0:
+                text = int(np.searchsorted(offsets, at, side="right")) - 1
+                found.add(text)
+                at = raw.find(token, int(offsets[text + 1]))
+        return np.array(sorted(found), np.int64)
+
     def forget(self) -> None:
         self.known = np.zeros(0, np.uint64)
         self.start = np.zeros(0, np.int64)
@@ -82,6 +95,8 @@ class WordEncoder:
         begins[offsets[:-1]] = True
         if self.parts_marks:
             begins[1:-1] |= MARKS[data[1:]] & LETTERS[data[:-1]]
+        for text in self._with_added(data, offsets):
+            begins[offsets[text] + 1 : offsets[text + 1]] = False
         start = np.flatnonzero(begins[:-1])
         end = np.append(start[1:], len(data))[: len(start)]
         which, hashes = pd.factorize(SpanHashes(data).of(start, end))
