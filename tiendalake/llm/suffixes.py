@@ -1,16 +1,13 @@
 """Removing text that an earlier document holds too, byte by byte.
 
-A suffix array puts suffixes with a common beginning next to each other, so
-the longest match of a suffix with earlier text is with one of two neighbours:
-the nearest suffix of an earlier document before it, or after it.  Only whether
-a match reaches the shortest length to remove matters here.  So suffixes are
-ordered by a fingerprint of just that many bytes; equal beginnings are
-neighbours in that order as well.
-
-The array is built in pieces.  The smallest hash of the short grams in a
-suffix's beginning says which piece it belongs to, so equal beginnings meet,
-while the suffixes around one place mostly go together and share their bytes.
-Only suffixes whose smallest hash another document has too are sent anywhere.
+Only whether a match with earlier text reaches the shortest length to remove
+matters here, not how long it is.  So the strings of just that many bytes are
+grouped by their hash, and the smallest id of a group says who held it first.
+
+The groups are built in pieces.  The smallest hash of the short grams in a
+string says which piece it belongs to, so equal strings meet,
+while the strings around one place mostly go together and share their bytes.
+Only strings whose smallest hash another document has too are sent anywhere.
 """
 
 from __future__ import annotations
