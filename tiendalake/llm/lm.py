@@ -1,16 +1,14 @@
 """Scoring text with a smoothed n-gram language model of the corpus itself.
 
-The model is a weighted automaton.  A state stands for the last words read, if
-training text holds them; reading a word follows an arc weighted with the
-word's smoothed probability after them.  A word never seen there takes the
-failure arc, weighted with the mass kept for the unseen, to the state that
-forgets the oldest word, and tries again.
+A word's probability after the words before it mixes what training text holds
+there with its probability after one word less, down to the word alone.  The
+formula is evaluated for all positions of a text at once.
 
 Nothing here grows beyond a task.  Texts are grouped into chunks of a few
 megabytes.  A chunk sends the counts of its distinct n-grams to the buckets
 their hashes belong to; a bucket adds up the counts of all chunks and answers
-each chunk in the order it asked.  A chunk's answers are the arcs that its own
-texts can take.
+each chunk in the order it asked.  A chunk's answers are all the
+counts that its own texts need.
 """
 
 from __future__ import annotations
