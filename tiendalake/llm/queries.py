@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import tokenfiles, warc
+from .curve import packed_along_curve
 from .leaks import benchmark_leaks
 from .lm import score_texts
 from .minhash import edit_fingerprints
@@ -99,3 +100,8 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model score of every document; every seventh, by hash, is not learnt from."""
     scores = score_texts(table(spark, folder, "documents"), remainder("doc_id", 7) != 2)
     return scores.withColumn("held_out", remainder("doc_id", 7) == 2)
+
+
+def neighbouring_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document in sequences of 2048 tokens, similar ones together."""
+    return packed_along_curve(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), 2048, end_id=1)
