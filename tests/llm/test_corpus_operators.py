@@ -243,6 +243,18 @@ def test_repeated_sentences_go_and_their_first_place_stays(spark):
     assert "copper lantern hung" not in got[1] and got[1].endswith("Another end.") and "copper" not in got[2] and "copper" not in got[5]
 
 
+def test_short_common_lines_stay(spark):
+    # Made-up code, answers and a table; only the long passage is repeated text.
+    passage = " ".join(f"The {w} lies beside the old {v}." for w, v in zip(WORDS, reversed(WORDS), strict=True))
+    pairs = [("if a:\n}\n}\n}\ncall(a)", "for x:\n}\n}\n}\nstop(x)"), ("We met. OK. Yes. No. Then rain.", "He said. OK. Yes. No. Bye."),
+             ("| - |\n" * 30 + "left", "right\n" + "| - |\n" * 30)]
+    texts = [t for pair in pairs for t in pair] + [f"First. {passage}", f"Second one. {passage}"]
+    left = sentences.without_repeated_sentences(spark.createDataFrame(enumerate(texts), "doc_id int, text string"))
+    got = {r.doc_id: r.text for r in left.collect()}
+    assert [got[i] for i in range(7)] == texts[:7]
+    assert got[7].strip() == "Second one."
+
+
 def test_last_sentences_of_a_repeated_passage_go_too(spark):
     long, short = f"{' '.join(WORDS * 2)} end.", f"{' '.join(reversed(WORDS))} close."
     df = spark.createDataFrame([(0, f"{long} {short} One way on."), (1, f"Before it. {long} {short} {prose(5, 30)}.")], "doc_id bigint, text string")

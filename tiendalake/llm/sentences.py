@@ -15,6 +15,10 @@ from .cuts import text_mark, without_spans
 from .texts import SpanHashes, joined, lowered, slices, words
 
 FEW = 3
+# Words with a letter or digit that any run must hold.  Closing braces, table
+# bars and short answers repeat by chance and are no passages.
+SOLID_WORDS = 12
+LETTERS_AND_DIGITS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
 def sentence_starts(data: np.ndarray, start: np.ndarray, end: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -39,7 +43,8 @@ def sentence_runs(docs: DataFrame, min_words: int, id_column: str, text_column:
     From every sentence on, and back from every sentence, these are the fewest
     sentences that hold ``min_words`` words, so that every sentence of a longer
     repeated passage lies in a repeated run.  ``FEW`` sentences in a row are a
-    run too where they hold fewer words.
+    run too where they hold fewer words.  Runs with fewer than ``SOLID_WORDS``
+    words that hold a letter or digit are left out.
 
     ``run`` hashes the words without regard to case (A-Z) and white space;
     ``start`` and ``end`` are bytes; ``again`` marks a run that the same text
@@ -62,7 +67,9 @@ def sentence_runs(docs: DataFrame, min_words: int, id_column: str, text_column:
             pairs = np.concatenate([*long, short], axis=1)
             a, b = (opens[i] for i in np.divmod(np.unique(pairs[0] * len(opens) + pairs[1]), len(opens)))
             row = np.searchsorted(first, a, side="right") - 1
-            whole = b <= first[np.minimum(row + 1, len(first) - 1)]
+            written = np.append(0, np.cumsum(LETTERS_AND_DIGITS[data]))
+            solid = np.append(0, np.cumsum(written[end] > written[start]))
+            whole = (b <= first[np.minimum(row + 1, len(first) - 1)]) & (solid[b] - solid[a] >= SOLID_WORDS)
             a, b, row = a[whole], b[whole], row[whole]
             found = hashes.of(a, b)
             again = pd.DataFrame({"row": row, "run": found}).duplicated().to_numpy()
@@ -84,8 +91,8 @@ def without_repeated_sentences(docs: DataFrame, min_words: int = 20, id_column:
 
     A run is made of consecutive whole sentences that together reach
     ``min_words`` words, or number three; one sentence that long is a run by
-    itself.  The first
-    place of a run is the one with the smallest id, and within a document the
+    itself.  Runs of symbols and short lines, with under ``SOLID_WORDS`` written
+    words, stay wherever they are.  The first place of a run is the one with the smallest id, and within a document the
     first; it stays whole, all others go.  Adds ``n_removed`` bytes and
     ``n_spans``.  Rows that share an id do not take text from each other; rows
     without an id lose only what they repeat themselves; NULL and short texts
