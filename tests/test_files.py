@@ -51,10 +51,11 @@ def test_files_match_landing_tables(spark, tmp_path):
     csv_path, json_path, folder = write_files(str(tmp_path / "files"))
     landing = golden.write_landing(spark, str(tmp_path / "landing"))
     land = Landing(spark, landing)
-    orders, bad = files.bronze_orders_from_files(spark, csv_path, json_path)
-    assert bad.count() == 0
+    delivered = files.DeliveredFiles(spark, csv_path, json_path, folder)
+    assert layers.online_records_quarantine(delivered.online_orders).count() == 0
+    orders = layers.bronze_orders(delivered)
     assert _rows(orders) == _rows(layers.bronze_orders(land))
-    lines = files.bronze_lines_from_files(spark, folder)
+    lines = layers.bronze_lines(delivered)
     assert _rows(lines) == _rows(layers.bronze_lines(land))
     assert {r.nombre_archivo for r in lines.collect()} == {"Centro.csv", "Plaza Sur.v2.csv"}
     gold_files = layers.gold_fact(layers.silver_orders(orders), layers.silver_lines(lines))
@@ -63,13 +64,35 @@ def test_files_match_landing_tables(spark, tmp_path):
     assert _rows(gold_files) == _rows(gold_tables)
 
 
-def test_broken_json_document_is_set_aside(spark, tmp_path):
-    path = tmp_path / "Online.json"
-    # A made-up document cut off in the middle of a record.
-    path.write_text('[{"VentaID": 5, "Factura": "F000005"}, {"VentaID": 6, "Fact', encoding="utf-8")
-    parsed = files.scan_json(spark, str(path))
-    assert parsed.where("valid").count() == 0
-    assert parsed.where("not valid and document is not null").count() == 1
+def test_damaged_json_costs_only_the_damaged_records(spark, tmp_path):
+    # Made-up documents: a record cut off, one with broken syntax, text between
+    # records, nested objects that begin lines, and a document cut off at its end.
+    good = [f'{{"VentaID": {i}.10, "Factura": "F{i:06d}"}}' for i in range(1000)]
+    broken = [*good[:500], '{"VentaID": 6, "Fact', *good[500:]]
+    (tmp_path / "a b.json").write_text("[\n" + ",\n".join(broken) + "\n]\n", encoding="utf-8")
+    (tmp_path / "n.json").write_text(
+        '[\n{"Factura": "N1", "Notas": [\n {"Factura": "inner"},\n {"Factura": "inner"}\n]},\n{"Factura": N2},\n???\n'
+        '  {\n "VentaID": 12345678901234567890.50,\n "Factura": "N3 } {"\n}, {"Factura": "not first"}, \n{"Factura": "N4"', encoding="utf-8")
+    rows = files.scan_json(spark, str(tmp_path)).collect()
+    by_file = lambda name, valid: [r for r in rows if r.file_path == name and r.valid == valid]
+    assert [r.VentaID for r in by_file("a b.json", True)] == [f"{i}.10" for i in range(1000)]
+    assert [r.document for r in by_file("a b.json", False)] == ['{"VentaID": 6, "Fact']
+    assert [(r.Factura, r.VentaID) for r in by_file("n.json", True)] == [("N1", None), ("N3 } {", "12345678901234567890.50")]
+    assert [r.document for r in by_file("n.json", False)] == ['{"Factura": N2},\n???', '{"Factura": "not first"}, \n{"Factura": "N4"']
+
+
+def test_delimited_values_arrive_as_written(spark, tmp_path):
+    # Made-up values with everything that a delimited file may hold.
+    values = ["a;b", 'say ""hi""'.replace('""', '"'), "two\nlines", "cr\r\nlf", "\ttab ", " spaces ", "ñandú", "", None, '"', "x"]
+    for name, head in (("one.csv", ["Factura", "Nombres"]), ("two.csv", ["Extra", "Nombres", "Other", "Factura"])):
+        lines = [";".join(head)]
+        for i, v in enumerate(values):
+            cell = {"Factura": f"{name}{i}", "Nombres": "" if v is None else '"' + v.replace('"', '""') + '"'}
+            lines.append(";".join(cell.get(c, "x") for c in head))
+        (tmp_path / name).write_bytes(("\n".join(lines) + "\n").encode())
+    rows = {r.Factura: r for r in files.scan_csv(spark, str(tmp_path), columns=["Nombres", "Factura", "Vendedor"]).collect()}
+    assert {k: r.Nombres for k, r in rows.items()} == {f"{n}{i}": v for n in ("one.csv", "two.csv") for i, v in enumerate(values)}
+    assert {r.Vendedor for r in rows.values()} == {None} and {r.file_path for r in rows.values()} == {"one.csv", "two.csv"}
 
 
 def test_line_file_missing_a_column_gives_nulls(spark, tmp_path):
@@ -83,7 +106,7 @@ def test_line_file_missing_a_column_gives_nulls(spark, tmp_path):
     (folder / "Outlet Río+.csv").write_text(
         "Producto|Factura|Detalle_ID|Num_Tracking|Categoria|Subcategoria|Producto_ID|Unidades|Precio_Unitario\n"
         "Plato|F2|2|T2|Hogar|Cocina|P2|1|4.00\n", encoding="utf-8")
-    rows = {r.detalle_id: r for r in files.bronze_lines_from_files(spark, str(folder)).collect()}
+    rows = {r.detalle_id: r for r in layers.bronze_lines(files.DeliveredFiles(spark, '', '', str(folder))).collect()}
     assert rows["1"].oferta_id == "7" and rows["1"].producto == "Taza"
     assert rows["2"].oferta_id is None and rows["2"].producto == "Plato" and rows["2"].factura == "F2"
     assert rows["2"].nombre_archivo == "Outlet Río+.csv"

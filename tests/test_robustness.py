@@ -17,10 +17,11 @@ def test_online_records_are_read_strictly_and_as_written(spark):
     # Made-up records; all but the first two are not exactly one JSON object.
     records = ['{"VentaID": 5.10, "Factura": "F1", "Estado": -0.50, "Notas": "say \\"VentaID\\": 7, ok"}',
                '{\n"VentaID": 1e3 ,\n"Estado":2}', '{"VentaID": 1} x', '{"VentaID": 1}{"VentaID": 2}',
-               '{"VentaID": 1},{"VentaID": 2}', "{'VentaID': 1}", '{"VentaID": NaN}', '[1]', '5', '', '{"VentaID": 1']
+               '{"VentaID": 1},{"VentaID": 2}', "{'VentaID': 1}", '{"VentaID": NaN}', '[1]', '5', '', '{"VentaID": 1',
+               '{"VentaID": "1"}] trailing', '{"VentaID": 1}]', '{"VentaID": 1}],[', '{"VentaID": 1},']
     df = spark.createDataFrame(list(enumerate(records)), "i int, record string")
     rows = landing.parse_online_records(df).orderBy("i").collect()
-    assert [r.valid for r in rows] == [True, True] + [False] * 9
+    assert [r.valid for r in rows] == [True, True] + [False] * 13
     assert (rows[0].j.VentaID, rows[0].j.Estado, rows[1].j.VentaID, rows[1].j.Estado) == ("5.10", "-0.50", "1e3", "2")
 
 

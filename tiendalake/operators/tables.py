@@ -185,6 +185,10 @@ class Warehouse:
     def _write(self, name: str, df: DataFrame, version: int) -> tuple[str, list[tuple[str, str | None]]]:
         schema = self.schema(name)
         part_col = self.partition_column(name)
+        declared, found = ({f.name: f.dataType for f in t.fields} for t in (schema, df.schema))
+        if declared != found:
+            wrong = sorted(c for c in declared.keys() | found.keys() if declared.get(c) != found.get(c))
+            raise ValueError(f"columns {wrong} of the rows for {name} are not those that the table declares")
         folder = self._new_folder(name, version)
         data = project_contract(df, schema)
         if part_col is None:

@@ -108,20 +108,22 @@ def _silver_gate(wh: Warehouse, now: _dt.datetime):
     return run_gate(wh, tables, quality.SILVER_RULES, now)
 
 
-def load_historical(wh: Warehouse, landing_dir: str, as_of=schemas.DEFAULT_AS_OF,
+def load_historical(wh: Warehouse, landing_dir: str | Landing, as_of=schemas.DEFAULT_AS_OF,
                     now: _dt.datetime = schemas.DEFAULT_NOW, mode: str = HISTORICAL,
                     stop_after: str | None = None, prefix: str = "") -> DataFrame:
     """Rebuilds bronze, silver and gold from the landing as of ``as_of``.
 
     Returns the gate rows this run appended (6 when bronze fails, else 9).
     ``stop_after`` names a table after whose publication the run stops, for
-    restart drills; ``prefix`` selects another set of landing tables.
+    restart drills; ``prefix`` selects another set of landing tables.  A
+    landing such as :class:`~tiendalake.sources.files.DeliveredFiles` may be
+    given instead of a folder and is loaded as it stands.
     """
     as_of = validate_request(mode, as_of)
     if mode != HISTORICAL:
         raise ValueError("load_historical runs the historical mode only")
     spark = wh.spark
-    land = Landing(spark, landing_dir, as_of, prefix)
+    land = landing_dir if isinstance(landing_dir, Landing) else Landing(spark, landing_dir, as_of, prefix)
     # Reads of a table never written return it empty, so no table needs
     # creating first; a failed gate leaves later tables exactly as they were.
     ok, rows = _bronze(wh, land, now, stop_after)
@@ -175,7 +177,7 @@ def upsert_silver_lines(wh: Warehouse, land: Landing, now: _dt.datetime) -> int:
     landed, quarantined = typed_lines(land, now)
     merged = merge_upsert(wh.read("silver_detalles"), landed, ["detalle_id"], "landed_at")
     version = wh.overwrite("silver_detalles", merged, now)
-    wh.overwrite(LINES_QUARANTINE, quarantined, now)
+    wh.overwrite(LINES_QUARANTINE, quarantined.drop("landed_at"), now)
     return version
 
 

@@ -1,68 +1,121 @@
-"""Readers of delivered landing files: the in-store CSV, the online JSON
-document and the folder of per-store line files.
+"""Readers of delivered landing files: in-store CSV files, online JSON
+documents and folders of per-store line files.
 
-Every value is read as text; nothing is inferred.  Line files are mapped to
-columns by their header names, so a file whose columns come in another order
-is read correctly rather than shifted.
+Every value is read as text and arrives as it was written, with separators,
+quotes, line breaks and outer spaces inside values; an empty field is NULL, a
+quoted empty one is empty text.  Columns are mapped by each file's own header
+names, and a damaged JSON record costs that record alone.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
+from .landing import Landing, parse_online_records
 
+# Stands for an empty field while reading, so that quoted empty text stays text.
+NO_VALUE = "\uffff"
+DELIMITED = {"quote": '"', "escape": '"', "multiLine": True, "nullValue": NO_VALUE, "emptyValue": "",
+             "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-def scan_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """A delimited file (or folder) with a header; every column is text and
-    values keep their surrounding spaces."""
-    return (
-        spark.read.option("header", True).option("sep", sep).option("inferSchema", False)
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+FIRST_BRACE = re.compile(r"^[^\S\n]*\{", re.MULTILINE)
 
 
-def scan_json(spark: SparkSession, path: str, fields: Sequence[str] | None = None) -> DataFrame:
-    """JSON documents whose records may span lines (an array of objects, or
-    one object, per file), one row per record with every field as text.
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
 
-    Each file is read whole (such documents cannot be split) and parsed once.
-    Numbers keep their digits and quoted zeros stay.  Returns ``file_path``,
-    ``valid`` and the fields; a document that cannot be parsed gives one row
-    with ``valid`` false and its text in ``document``.
+
+# Only finds where an object ends; numbers stay text.
+_OBJECTS = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_no_constant)
+
+
+def records_of(document: str) -> Iterator[tuple[bool, str]]:
+    """The records of a JSON document, in order, and the damaged text between
+    them, as ``(damaged, text)``.
+
+    A record is a valid JSON object that begins first on its line and outside
+    every earlier record.  White space, commas and the outer brackets are
+    neither.
     """
-    names = list(fields) if fields is not None else list(schemas.ONLINE_ORDER_RENAMES)
-    record = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    docs = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("value").alias("document"),
-        F.from_json("value", T.ArrayType(record), {"mode": "PERMISSIVE"}).alias("_recs"),
-    )
-    good = docs.where(F.col("_recs").isNotNull()).select(
-        "file_path", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("document"),
-        F.inline("_recs"),
-    )
-    bad = docs.where(F.col("_recs").isNull()).select(
-        "file_path", F.lit(False).alias("valid"), "document",
-        *[F.lit(None).cast("string").alias(n) for n in names],
-    )
-    return good.unionByName(bad)
+    def damage(text: str) -> Iterator[tuple[bool, str]]:
+        text = text.strip(" \t\r\n,")
+        if text not in ("", "[", "]", "[]"):
+            yield True, text
+
+    done = 0
+    for line in FIRST_BRACE.finditer(document):
+        begin = line.end() - 1
+        if begin < done:
+            continue
+        try:
+            _, end = _OBJECTS.raw_decode(document, begin)
+        except (ValueError, RecursionError):
+            continue
+        yield from damage(document[done:begin])
+        yield False, document[begin:end]
+        done = end
+    yield from damage(document[done:])
+
+
+def _split_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            found = list(records_of(batch.column(1)[i].as_py()))
+            at = pa.array([i] * len(found), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(at), batch.column(2).take(at), pa.array([d for d, _ in found], pa.bool_()),
+                 pa.array([t for _, t in found], pa.string())], ["file_path", "landed_at", "damaged", "record"])
+
+
+def below(folder: str, path: Column) -> Column:
+    """``path`` as seen from ``folder``."""
+    return F.substring_index(path, f"/{folder.rstrip('/').rsplit('/', 1)[-1]}/", -1)
+
+
+def scan_json_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file_path, landed_at, damaged, record)`` of all JSON documents below
+    ``folder``: a row for each record, as text, and for each damaged stretch.
+
+    A document is read whole by one task, as only its beginning tells where
+    records lie; large deliveries come as many documents.  ``file_path`` is
+    relative to ``folder`` and ``landed_at`` is the file's own time.
+    """
+    docs = spark.read.option("recursiveFileLookup", True).text(folder, wholetext=True)
+    path = below(folder, decoded(F.col("_metadata.file_path")))
+    return docs.select(path.alias("file_path"), "value", F.col("_metadata.file_modification_time").alias("landed_at")).mapInArrow(
+        _split_documents, "file_path string, landed_at timestamp, damaged boolean, record string")
 
 
-def file_name(path_col: Column | None = None) -> Column:
-    """The base name of each row's source file, as written on storage.
+def scan_json(spark: SparkSession, path: str) -> DataFrame:
+    """Online orders of JSON documents, one row per record with every field as text.
 
-    The file-metadata column reports a space as ``%20``; the name is decoded
-    after escaping ``+`` so that a literal plus sign survives.
+    Numbers keep their digits and quoted zeros stay.  Returns ``file_path``,
+    ``valid``, ``document`` and the fields; damaged text gives a row with
+    ``valid`` false and the text in ``document``.
     """
-    raw = path_col if path_col is not None else F.col("_metadata.file_name")
-    return F.url_decode(F.replace(raw, F.lit("+"), F.lit("%2B")))
+    found = parse_online_records(scan_json_documents(spark, path))
+    valid = F.col("valid") & ~F.col("damaged")
+    fields = [F.when(valid, F.col(f"j.{n}")).alias(n) for n in schemas.ONLINE_ORDER_RENAMES]
+    return found.select("file_path", valid.alias("valid"), F.when(~valid, F.col("record")).alias("document"), *fields)
+
+
+def decoded(path: Column) -> Column:
+    """A file path as written on storage: file metadata reports a space as
+    ``%20``; a literal plus sign survives."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+def file_name(path_col: Column | None = None) -> Column:
+    """The base name of each row's source file, as written on storage."""
+    return decoded(path_col if path_col is not None else F.col("_metadata.file_name"))
 
 
 def file_lineage(df: DataFrame, name: str = "nombre_archivo") -> DataFrame:
@@ -70,77 +123,63 @@ def file_lineage(df: DataFrame, name: str = "nombre_archivo") -> DataFrame:
     return df.withColumn(name, file_name())
 
 
-def scan_csv_folder(spark: SparkSession, path: str, sep: str = "|",
-                    columns: Sequence[str] | None = None) -> DataFrame:
-    """All delimited files of a folder as one text table, columns matched to
-    each file's own header by name.
+def scan_csv(spark: SparkSession, path: str, sep: str = ";", columns: Sequence[str] | None = None) -> DataFrame:
+    """The delimited files of a file or folder as one text table, columns
+    matched to each file's own header by name.
 
-    The files are read once without a header.  The header of each file is
-    its first row (the lowest row id among the rows of the split that starts
-    at offset 0), gathered into a table of one row per file; every data row
-    then takes, for each wanted column, the field whose header carries that
-    name, however many columns the widest file has.  Columns absent from a file are NULL.  The file name of each row is
-    kept as ``_file_name``.
+    ``columns`` names the wanted ones (default: those of in-store orders);
+    others are left out and those that a file lacks are NULL there.  Records
+    may span lines, so one task reads a file; large deliveries come as many
+    files.  Each row keeps its ``file_path``, relative to the folder, and the
+    file's own time as ``landed_at``.
     """
-    wanted = list(columns) if columns is not None else list(schemas.LINE_RENAMES)
-    # The first line of a file is its header; the widest sets how many fields are read.
-    starts = spark.read.text(path).select(
+    wanted = list(columns) if columns is not None else list(schemas.STORE_ORDER_RENAMES)
+    # The widest header, by its separators, sets how many fields are read.
+    lines = spark.read.option("recursiveFileLookup", True).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"),
         F.monotonically_increasing_id().alias("row"), F.size(F.split("value", re.escape(sep))).alias("fields"))
-    firsts = starts.where("at = 0").groupBy("file").agg(F.min_by("fields", "row").alias("fields"))
-    width = firsts.agg(F.max("fields")).first()[0] or len(wanted)
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
+    firsts = lines.where("at = 0").groupBy("file").agg(F.min_by("fields", "row").alias("fields"))
+    fields = [f"_c{i}" for i in range(firsts.agg(F.max("fields")).first()[0] or len(wanted))]
     raw = (
-        spark.read.schema(schema).option("header", False).option("sep", sep)
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-        .withColumns({
-            "_file": F.col("_metadata.file_path"),
-            "_file_name": file_name(),
-            "_start": F.col("_metadata.file_block_start"),
-            "_rid": F.monotonically_increasing_id(),
-        })
+        spark.read.schema(T.StructType([T.StructField(c, T.StringType()) for c in fields])).options(**DELIMITED)
+        .option("recursiveFileLookup", True).option("header", False).option("sep", sep).csv(path)
+        .withColumns({"_file": F.col("_metadata.file_path"), "landed_at": F.col("_metadata.file_modification_time"),
+                      "_rid": F.monotonically_increasing_id()})
     )
-    fields = [f"_c{i}" for i in range(width)]
-    headers = raw.where(F.col("_start") == 0).groupBy("_file").agg(
-        F.min_by(F.struct(*[F.col(c).alias(f"h{i}") for i, c in enumerate(fields)]), F.col("_rid")).alias("_h"),
-        F.min("_rid").alias("_hid"),
-    )
-    rows = raw.join(headers, "_file").where(F.col("_rid") != F.col("_hid"))
-    picked = []
-    for name in wanted:
-        options = [F.when(F.trim(F.col(f"_h.h{i}")) == name, F.col(c)) for i, c in enumerate(fields)]
-        picked.append(F.coalesce(*options).alias(name))
-    return rows.select(*picked, "_file_name")
-
-
-def bronze_orders_from_files(spark: SparkSession, csv_path: str, json_path: str, now=schemas.DEFAULT_NOW,
-                             csv_sep: str = ";") -> tuple[DataFrame, DataFrame]:
-    """Bronze orders from the delivered in-store CSV and online JSON
-    documents, and the documents that could not be read."""
-    from ..operators import frames
-
-    store = frames.tag_source(frames.rename_columns(scan_csv(spark, csv_path, csv_sep),
-                                                    schemas.STORE_ORDER_RENAMES),
-                              "tipo_compra", schemas.CHANNEL_STORE)
-    online_raw = scan_json(spark, json_path)
-    bad = online_raw.where(~F.col("valid")).select("file_path", "document")
-    online = frames.tag_source(
-        frames.rename_columns(online_raw.where(F.col("valid")).drop("file_path", "valid", "document"),
-                              schemas.ONLINE_ORDER_RENAMES),
-        "tipo_compra", schemas.CHANNEL_ONLINE,
-    )
-    both = frames.union_channels([store, online])
-    stamped = frames.stamp_load_time(both, "fecha_carga", now)
-    return frames.project_contract(stamped, schemas.BRONZE_ORDERS), bad
+    # A file's first record is its header; where it names each wanted column is one small row per file.
+    header = F.array(*[F.trim(F.regexp_replace(c, "^\ufeff", "")) for c in fields])
+    places = F.array(*[F.array_position(header, F.lit(n)).cast("int") for n in wanted])
+    headers = raw.groupBy("_file").agg(F.min_by(places, "_rid").alias("_places"), F.min("_rid").alias("_first"))
+    rows = raw.join(headers, "_file").where("_rid != _first").withColumn("_values", F.array(*fields))
+    picked = [F.get("_values", F.col("_places")[i] - 1).alias(n) for i, n in enumerate(wanted)]
+    return rows.select(*picked, below(path, decoded(F.col("_file"))).alias("file_path"), "landed_at")
+
+
+def scan_csv_folder(spark: SparkSession, path: str, sep: str = "|", columns: Sequence[str] | None = None) -> DataFrame:
+    """All line files of a folder; see :func:`scan_csv`."""
+    return scan_csv(spark, path, sep, list(columns) if columns is not None else list(schemas.LINE_RENAMES))
+
+
+class DeliveredFiles(Landing):
+    """A landing of delivered files: ``orders`` holds in-store ``;`` files,
+    ``online`` JSON documents and ``lines`` the stores' ``|`` files.
+
+    The files are the landing as it stands; everything in them is loaded.
+    """
+
+    def __init__(self, spark: SparkSession, orders: str, online: str, lines: str):
+        super().__init__(spark, "")
+        self.folders = {"orders": orders, "online": online, "lines": lines}
 
+    @property
+    def store_orders(self) -> DataFrame:
+        return scan_csv(self.spark, self.folders["orders"])
 
-def bronze_lines_from_files(spark: SparkSession, folder: str, now=schemas.DEFAULT_NOW,
-                            sep: str = "|") -> DataFrame:
-    """Bronze lines from a folder of per-store delivered files."""
-    from ..operators import frames
+    @property
+    def online_orders(self) -> DataFrame:
+        """Records and damaged stretches alike; the latter are no JSON objects."""
+        return scan_json_documents(self.spark, self.folders["online"]).drop("damaged")
 
-    df = scan_csv_folder(spark, folder, sep)
-    df = frames.rename_columns(df, schemas.LINE_RENAMES).withColumnRenamed("_file_name", "nombre_archivo")
-    df = frames.drop_columns(df, schemas.LINE_DROPPED)
-    return frames.project_contract(frames.stamp_load_time(df, "fecha_carga", now), schemas.BRONZE_LINES)
+    @property
+    def order_lines(self) -> DataFrame:
+        return scan_csv_folder(self.spark, self.folders["lines"])

@@ -24,7 +24,9 @@ LOAD_REQUESTS = "load_requests"
 
 # Online records are read with every known key as text so that no value is
 # retyped: a JSON number keeps its digits and quoted text keeps its zeros.
-ONLINE_RECORD_SCHEMA = T.StructType([T.StructField(k, T.StringType()) for k in schemas.ONLINE_ORDER_RENAMES])
+# The end mark is a member of the element that closes the array a record is read in.
+END_MARK = "_end_of_record"
+ONLINE_RECORD_SCHEMA = T.StructType([T.StructField(k, T.StringType()) for k in [*schemas.ONLINE_ORDER_RENAMES, END_MARK]])
 
 # A known key whose value is a JSON number.  Inside a text value the key's
 # quotes would be escaped, so only real members match.
@@ -66,19 +68,21 @@ def parse_online_records(online: DataFrame) -> DataFrame:
     A record is valid when it is exactly one JSON object.  Truncated text,
     broken syntax, single quotes, ``NaN``, text after the object, a second
     object and JSON values that are not objects are invalid.  The record is
-    read as the only element of an array, so anything beside the object breaks
-    the array.  Numbers of known keys are quoted first, which keeps their
+    read as an element of an array that a marked element closes; whatever
+    stands beside the object breaks the array, ends it before the mark or adds
+    an element.  Numbers of known keys are quoted first, which keeps their
     digits as written.  Each record is parsed once: the parse runs inside a
     one-element ``inline`` so that filters on its result stay above it instead
     of being pushed down as repeated parses.
     """
     text = F.regexp_replace(F.col("record"), NUMBER_MEMBER, '$1"$2"')
     parsed = F.from_json(
-        F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(ONLINE_RECORD_SCHEMA),
+        F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":"1"}}]')), T.ArrayType(ONLINE_RECORD_SCHEMA),
         {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
     out = online.select(*online.columns, F.inline(F.array(F.struct(parsed.alias("_all")))))
-    one = F.coalesce((F.size("_all") == 1) & F.get("_all", F.lit(0)).isNotNull(), F.lit(False))
+    closed = F.get("_all", F.lit(1))[END_MARK].isNotNull()
+    one = F.coalesce((F.size("_all") == 2) & F.get("_all", F.lit(0)).isNotNull() & closed, F.lit(False))
     return out.withColumns({"j": F.get("_all", F.lit(0)), "valid": one}).drop("_all")
 
 
