@@ -12,11 +12,13 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
+from .tables import latest_per_key
 
 
 @dataclass(frozen=True)
@@ -142,6 +144,34 @@ def rule_counts(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataF
     return label_df.join(F.broadcast(counts), "ordinal", "left")
 
 
+SET_ASIDE = schemas.struct_of("tabla STRING, columna STRING, regla STRING, fila STRING")
+
+
+def set_aside(df: DataFrame, rules: Sequence[Rule], newest: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The rows of a table that keep ``rules``, and all others with the rule they broke.
+
+    A row that breaks several rules is set aside once, under the first.  Of
+    rows that share the key of a uniqueness rule the one with the greatest
+    ``newest`` stays (of equals, the last in the order of the columns, NULL
+    first).  ``fila`` holds the row as JSON.
+    """
+    def label(rule: Rule) -> Column:
+        return F.struct(*[F.lit(v).alias(n) for n, v in (("tabla", rule.tabla), ("columna", rule.columna), ("regla", rule.regla))])
+
+    first_broken = F.coalesce(*[F.when(r.predicate(), label(r)) for r in rules if r.predicate is not None])
+    # The rule is found once per row; filters on it stay above.
+    marked = df.select(*df.columns, F.inline(F.array(F.struct(first_broken.alias("_rule")))))
+    kept, removed = marked.where("_rule is null").drop("_rule"), [marked.where("_rule is not null")]
+    for rule in rules:
+        if rule.unique_keys:
+            latest = latest_per_key(kept, list(rule.unique_keys), newest)
+            removed.append(kept.exceptAll(latest).withColumn("_rule", label(rule)))
+            kept = latest
+    row = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("fila")
+    out = [r.select("_rule.*", row) for r in removed]
+    return kept, reduce(DataFrame.unionByName, out)
+
+
 def quality_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule],
                    now: _dt.datetime = schemas.DEFAULT_NOW) -> DataFrame:
     """One row per rule: ordinal, tabla, columna, regla, cumple, detalle,

@@ -34,14 +34,15 @@ def store_order_rows(store_orders: DataFrame) -> DataFrame:
     return df.select(*BRONZE_ORDER_COLUMNS, "landed_at")
 
 
-def online_order_rows(online_orders: DataFrame) -> DataFrame:
-    """Valid online JSON records with bronze names, the channel tag and ``landed_at``."""
+def online_order_rows(online_orders: DataFrame, *keep: str) -> DataFrame:
+    """Valid online JSON records with bronze names, the channel tag, ``landed_at``
+    and the columns named in ``keep``."""
     parsed = parse_online_records(online_orders).where("valid")
     fields = [F.col(f"j.{k}").alias(v) for k, v in schemas.ONLINE_ORDER_RENAMES.items()]
-    df = parsed.select(*fields, "landed_at")
+    df = parsed.select(*fields, "landed_at", *keep)
     df = frames.tag_source(df, "tipo_compra", schemas.CHANNEL_ONLINE)
     df = df.withColumn("subtotal", F.lit(None).cast("string"))
-    return df.select(*BRONZE_ORDER_COLUMNS, "landed_at")
+    return df.select(*BRONZE_ORDER_COLUMNS, "landed_at", *keep)
 
 
 def landed_orders(landing: Landing) -> DataFrame:
@@ -159,6 +160,15 @@ def order_status_aging(bronze: DataFrame, as_of: _dt.date = schemas.DEFAULT_AS_O
 
 def silver_orders(bronze: DataFrame, as_of: _dt.date = schemas.DEFAULT_AS_OF) -> DataFrame:
     """Typed, cleaned and enriched orders; one row per bronze row."""
+    return frames.project_contract(_typed_orders(bronze, as_of), schemas.SILVER_ORDERS)
+
+
+def silver_orders_with_landed_at(landed: DataFrame, as_of: _dt.date = schemas.DEFAULT_AS_OF) -> DataFrame:
+    """Typed orders of :func:`landed_orders` rows, keeping ``landed_at``."""
+    return _typed_orders(landed, as_of).select(*schemas.column_names(schemas.SILVER_ORDERS), "landed_at")
+
+
+def _typed_orders(bronze: DataFrame, as_of: _dt.date) -> DataFrame:
     df = parse_order_dates(bronze)
     df = customer_identity_columns(df)
     df = status_aging_columns(df, as_of)
@@ -177,8 +187,7 @@ def silver_orders(bronze: DataFrame, as_of: _dt.date = schemas.DEFAULT_AS_OF) ->
             "periodo": C.period_key("fecha_orden_d"),
         }
     )
-    df = frames.stamp_as_of(df, "fecha_carga", as_of)
-    return frames.project_contract(df, schemas.SILVER_ORDERS)
+    return frames.stamp_as_of(df, "fecha_carga", as_of)
 
 
 def silver_lines(bronze: DataFrame, now: _dt.datetime = schemas.DEFAULT_NOW) -> DataFrame:

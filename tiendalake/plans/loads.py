@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pyspark.sql import types as T
 from .. import schemas
 from ..functions.columns import cutoff_period
 from ..operators import quality
+from ..operators.frames import project_contract, stamp_load_time
 from ..operators.tables import (
     Warehouse,
     clustered,
@@ -28,11 +30,13 @@ from ..operators.tables import (
     period_at_or_after,
     period_before,
 )
+from ..session import saved_table
 from ..sources.landing import Landing
 from . import layers, logs
 
 HISTORICAL, INCREMENTAL = schemas.LOAD_MODES
 LINES_QUARANTINE = "silver_detalles_quarantine"
+SET_ASIDE_TABLE = "filas_apartadas"
 ONLINE_QUARANTINE = "bronze_compras_quarantine"
 QUARANTINED_RECORD = T.StructType([
     T.StructField("file_path", T.StringType()), T.StructField("landed_at", T.TimestampType()),
@@ -144,6 +148,59 @@ def load_historical(wh: Warehouse, landing_dir: str | Landing, as_of=schemas.DEF
     return _gate_frame(spark, rows)
 
 
+def recover_online_orders(wh: Warehouse, documents: DataFrame, now: _dt.datetime = schemas.DEFAULT_NOW) -> DataFrame:
+    """Every intact online order of scanned JSON documents, with the document it came from.
+
+    ``documents`` holds the rows of :func:`~tiendalake.sources.files.scan_json_documents`.
+    Damaged text is quarantined in ``wh`` with its ``file_path``.
+    """
+    found = saved_table(documents, "online-records")
+    wh.tables.setdefault(ONLINE_QUARANTINE, (QUARANTINED_RECORD, None))
+    wh.overwrite(ONLINE_QUARANTINE, layers.online_records_quarantine(found.drop("damaged")), now)
+    columns = [c for c in layers.BRONZE_ORDER_COLUMNS if c != "subtotal"]
+    return layers.online_order_rows(found, "file_path").select("file_path", *columns)
+
+
+def load_with_quarantine(wh: Warehouse, landing: Landing, as_of: _dt.date = schemas.DEFAULT_AS_OF,
+                         now: _dt.datetime = schemas.DEFAULT_NOW) -> DataFrame:
+    """A historical load that sets rows aside instead of stopping at a gate.
+
+    What the gate rules of a layer would count is removed before the layer is
+    written and kept, with table and rule, in ``SET_ASIDE_TABLE``; every landed
+    row is in silver or there, once.  Online records that are no JSON objects
+    go to their own quarantine.  Both gates then run over the written tables;
+    returns their rows.
+    """
+    wh.tables.setdefault(SET_ASIDE_TABLE, (quality.SET_ASIDE, None))
+    wh.tables.setdefault(ONLINE_QUARANTINE, (QUARANTINED_RECORD, None))
+    wh.overwrite(ONLINE_QUARANTINE, layers.online_records_quarantine(landing.online_orders), now)
+
+    def rules(tabla: str) -> list[quality.Rule]:
+        return [r for r in (*quality.BRONZE_RULES, *quality.SILVER_RULES) if r.tabla == tabla]
+
+    def stamped(df: DataFrame, schema: T.StructType) -> DataFrame:
+        return project_contract(stamp_load_time(df, "fecha_carga", now), schema)
+
+    orders, removed_orders = quality.set_aside(layers.landed_orders(landing), rules("bronze_compras"), "landed_at")
+    lines, removed_lines = quality.set_aside(layers.landed_lines(landing), rules("bronze_detalles"))
+    wh.overwrite("bronze_compras", stamped(orders, schemas.BRONZE_ORDERS), now)
+    wh.overwrite("bronze_detalles", stamped(lines, schemas.BRONZE_LINES), now)
+    tables = {"bronze_compras": wh.read("bronze_compras"), "bronze_detalles": wh.read("bronze_detalles")}
+    _, bronze_rows = run_gate(wh, tables, quality.BRONZE_RULES, now)
+
+    typed_orders, late_orders = quality.set_aside(
+        layers.silver_orders(tables["bronze_compras"], as_of), rules("silver_compras"))
+    typed_lines, late_lines = quality.set_aside(
+        layers.silver_lines(tables["bronze_detalles"], now), rules("silver_detalles"))
+    wh.overwrite("silver_compras", typed_orders, now)
+    wh.overwrite("silver_detalles", clustered(typed_lines, "detalle_id", tables["bronze_detalles"].count()), now)
+    wh.overwrite(SET_ASIDE_TABLE, reduce(DataFrame.unionByName, [removed_orders, removed_lines, late_orders, late_lines]), now)
+    ok, silver_rows = _silver_gate(wh, now)
+    if ok:
+        wh.overwrite("gold_fact_compras", layers.gold_fact(wh.read("silver_compras"), wh.read("silver_detalles"), now), now)
+    return _gate_frame(wh.spark, bronze_rows + silver_rows)
+
+
 # --------------------------------------------------------------------------- incremental steps
 
 

@@ -359,7 +359,7 @@ def load_incremental_rerun(spark: SparkSession, landing_dir: str, as_of: _dt.dat
     return _without_stamp(wh.read("gold_fact_compras"))
 
 
-def _start_silver(spark, landing_dir, earlier_as_of, now, label, orders=True, lines=True):
+def _start_silver(spark, landing_dir, earlier_as_of, now, label, orders=True, lines=True, prefix=""):
     """A warehouse whose silver tables hold the landing as of ``earlier_as_of``
     (orders typed as of that date, lines reduced to their latest version)."""
     from .loads import latest_lines
@@ -368,7 +368,7 @@ def _start_silver(spark, landing_dir, earlier_as_of, now, label, orders=True, li
     from ..session import fresh_work_dir
 
     wh = Warehouse(spark, fresh_work_dir(spark, label))
-    land = Landing(spark, landing_dir, earlier_as_of)
+    land = Landing(spark, landing_dir, earlier_as_of, prefix)
     if orders:
         wh.overwrite("silver_compras", layers.silver_orders(layers.bronze_orders(land, now), earlier_as_of), now)
     if lines:
@@ -401,17 +401,22 @@ def silver_lines_upsert(spark: SparkSession, landing_dir: str, as_of: _dt.date =
 def gold_fact_refresh(spark: SparkSession, landing_dir: str, as_of: _dt.date = AS_OF,
                       now: _dt.datetime = NOW, earlier_as_of: _dt.date = EARLIER_AS_OF) -> DataFrame:
     """The fact table after refreshing the months from the cutoff on."""
+    return _refreshed_gold(spark, landing_dir, as_of, now, earlier_as_of).read("gold_fact_compras")
+
+
+def _refreshed_gold(spark, landing_dir, as_of, now, earlier_as_of, prefix=""):
+    """A warehouse loaded as of ``earlier_as_of`` and refreshed as of ``as_of``."""
     from .loads import refresh_gold, refresh_silver_orders, upsert_silver_lines
 
     apply_recommended(spark)
-    wh = _start_silver(spark, landing_dir, earlier_as_of, now, "gold-refresh")
+    wh = _start_silver(spark, landing_dir, earlier_as_of, now, "gold-refresh", prefix=prefix)
     wh.overwrite("gold_fact_compras",
                  layers.gold_fact(wh.read("silver_compras"), wh.read("silver_detalles"), now), now)
-    land = Landing(spark, landing_dir, as_of)
+    land = Landing(spark, landing_dir, as_of, prefix)
     refresh_silver_orders(wh, layers.bronze_orders(land, now), as_of, now)
     upsert_silver_lines(wh, land, now)
     refresh_gold(wh, as_of, now)
-    return wh.read("gold_fact_compras")
+    return wh
 
 
 def silver_lines_compaction(spark: SparkSession, landing_dir: str, now: _dt.datetime = NOW,
@@ -581,3 +586,105 @@ def store_file_delivery_gaps(spark: SparkSession, landing_dir: str) -> DataFrame
 def customer_cohort_retention(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Customers per cohort and month since their first order."""
     return reports.customer_cohort_retention(gold_fact(spark, landing_dir))
+
+
+# --------------------------------------------------------------------------- audits, repairs and tables for readers
+
+
+def _landing_days(land: Landing) -> DataFrame:
+    """The UTC days on which any landing table received rows."""
+    from ..functions import columns as C
+
+    days = [t.select(C.utc_date("landed_at").alias("dia")).distinct() for t in (land.store_orders, land.online_orders, land.order_lines)]
+    return days[0].union(days[1]).union(days[2]).distinct()
+
+
+def load_with_quarantine(spark: SparkSession, landing_dir: str, as_of: _dt.date = AS_OF, now: _dt.datetime = NOW) -> DataFrame:
+    """The fact table of a load that sets faulty rows aside instead of stopping."""
+    from .loads import load_with_quarantine as run
+
+    wh = _warehouse(spark, landing_dir, "quarantine")
+    run(wh, Landing(spark, landing_dir, as_of), as_of, now)
+    return _without_stamp(wh.read("gold_fact_compras"))
+
+
+def load_named_tables(spark: SparkSession, landing_dir: str, as_of: _dt.date = AS_OF, now: _dt.datetime = NOW,
+                      database: str | None = None) -> DataFrame:
+    """Columns, rows and months of the six tables, read by name after a full
+    load; by default in a database of their own."""
+    import uuid
+
+    from ..operators.catalog import NamedTables
+    from .loads import load_historical as run
+
+    tables = NamedTables(_warehouse(spark, landing_dir, "named"), database or f"ventas_{uuid.uuid4().hex[:8]}")
+    tables.create()
+    run(tables.warehouse, landing_dir, as_of, now, prefix=CHECKED)
+    tables.refresh()
+    return tables.stock()
+
+
+def gate_rule_counts_by_day(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The nine gate counts of every landing day, beside those logged that day."""
+    from .audits import gate_rule_counts_by_day as run
+
+    land = _landing(spark, landing_dir)
+    orders, lines = layers.landed_orders(land), layers.landed_lines(land)
+    return run(orders, lines, layers.silver_orders_with_landed_at(orders), layers.silver_lines_with_landed_at(lines),
+               _landing_days(land), land.quality_log())
+
+
+def _refreshed_and_rebuilt(spark, landing_dir, as_of, now, earlier_as_of):
+    wh = _refreshed_gold(spark, landing_dir, as_of, now, earlier_as_of, CHECKED)
+    orders, lines = layers.silver_from_landing(Landing(spark, landing_dir, as_of, CHECKED), as_of, now)
+    return wh, layers.gold_fact(orders, lines, now)
+
+
+def gold_staleness_audit(spark: SparkSession, landing_dir: str, as_of: _dt.date = AS_OF, now: _dt.datetime = NOW,
+                         earlier_as_of: _dt.date = EARLIER_AS_OF) -> DataFrame:
+    """The refreshed fact table against a full rebuild, month by month."""
+    from .audits import compare_by_month
+
+    wh, rebuilt = _refreshed_and_rebuilt(spark, landing_dir, as_of, now, earlier_as_of)
+    return compare_by_month(wh.read("gold_fact_compras"), rebuilt)
+
+
+def stale_months_repair(spark: SparkSession, landing_dir: str, as_of: _dt.date = AS_OF, now: _dt.datetime = NOW,
+                        earlier_as_of: _dt.date = EARLIER_AS_OF) -> DataFrame:
+    """The refreshed fact table after rewriting its stale months only."""
+    from .audits import repair_stale_months
+
+    loaded = now - _dt.timedelta(days=1)
+    wh, rebuilt = _refreshed_and_rebuilt(spark, landing_dir, as_of, loaded, earlier_as_of)
+    repair_stale_months(wh, rebuilt, now)
+    return wh.read("gold_fact_compras")
+
+
+def order_total_reconciliation(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """In-store orders whose delivered total disagrees with their lines."""
+    from .audits import order_total_reconciliation as run
+
+    land = _landing(spark, landing_dir)
+    return run(land.store_orders, layers.silver_lines_with_landed_at(layers.landed_lines(land)))
+
+
+def customer_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Which document, name, type and department each customer had, and when."""
+    from .audits import customer_history as run
+
+    return run(layers.silver_orders_with_landed_at(layers.landed_orders(_landing(spark, landing_dir))))
+
+
+def gold_star_schema(spark: SparkSession, landing_dir: str, as_of: _dt.date = AS_OF, now: _dt.datetime = NOW,
+                     earlier_as_of: _dt.date = EARLIER_AS_OF) -> DataFrame:
+    """The narrow fact table of a star schema after an earlier and a later load."""
+    from ..operators.tables import Warehouse
+    from ..session import fresh_work_dir
+    from .star import FACT_TABLE, load_star, star_tables
+
+    apply_recommended(spark)
+    wh = Warehouse(spark, fresh_work_dir(spark, "star"), star_tables())
+    for day in (earlier_as_of, as_of):
+        orders, lines = layers.silver_from_landing(Landing(spark, landing_dir, day), day, now)
+        load_star(wh, layers.gold_fact(orders, lines, now), now)
+    return wh.read(FACT_TABLE)

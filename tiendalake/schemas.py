@@ -115,7 +115,7 @@ _TYPES = {
 }
 
 
-def _struct(columns: str) -> T.StructType:
+def struct_of(columns: str) -> T.StructType:
     """A flat schema from ``name TYPE, ...`` text (no session needed)."""
     fields = []
     for item in columns.split(","):
@@ -124,20 +124,20 @@ def _struct(columns: str) -> T.StructType:
     return T.StructType(fields)
 
 
-BRONZE_ORDERS = _struct(
+BRONZE_ORDERS = struct_of(
     "venta_id STRING, factura STRING, fecha_orden STRING, fecha_entrega STRING, "
     "fecha_envio STRING, estado STRING, cliente_code STRING, tipo_cliente STRING, "
     "nombres STRING, apellidos STRING, vendedor STRING, departamento STRING, "
     "metodo_pago STRING, subtotal STRING, tipo_compra STRING, fecha_carga TIMESTAMP"
 )
 
-BRONZE_LINES = _struct(
+BRONZE_LINES = struct_of(
     "detalle_id STRING, factura STRING, num_tracking STRING, categoria STRING, "
     "subcategoria STRING, producto STRING, unidades STRING, precio_unitario STRING, "
     "oferta_id STRING, nombre_archivo STRING, fecha_carga TIMESTAMP"
 )
 
-SILVER_ORDERS = _struct(
+SILVER_ORDERS = struct_of(
     "periodo STRING, venta_id INT, factura STRING, tipo_compra STRING, fecha_orden DATE, "
     "fecha_entrega DATE, fecha_envio DATE, estado STRING, cliente_id INT, "
     "tipo_documento STRING, num_documento STRING, nombre_cliente STRING, "
@@ -145,13 +145,13 @@ SILVER_ORDERS = _struct(
     "dias_abierto INT, grupo_dias_abierto STRING, fecha_carga DATE"
 )
 
-SILVER_LINES = _struct(
+SILVER_LINES = struct_of(
     "detalle_id INT, factura STRING, tienda STRING, oferta_id INT, categoria STRING, "
     "subcategoria STRING, producto STRING, unidades INT, subtotal DOUBLE, "
     "fecha_carga TIMESTAMP"
 )
 
-GOLD_FACT = _struct(
+GOLD_FACT = struct_of(
     "periodo STRING, factura STRING, venta_id INT, fecha_orden DATE, fecha_envio DATE, "
     "estado STRING, metodo_pago STRING, grupo_dias_abierto STRING, cliente_id INT, "
     "tipo_documento STRING, num_documento STRING, nombre_cliente STRING, "
@@ -160,12 +160,12 @@ GOLD_FACT = _struct(
     "unidades INT, subtotal DOUBLE, fecha_carga TIMESTAMP"
 )
 
-QUALITY_LOG = _struct(
+QUALITY_LOG = struct_of(
     "id BIGINT, tabla STRING, columna STRING, regla STRING, cumple BOOLEAN, "
     "detalle STRING, fecha_validacion TIMESTAMP"
 )
 
-GATE_ROWS = _struct(
+GATE_ROWS = struct_of(
     "id BIGINT, tabla STRING, columna STRING, regla STRING, cumple BOOLEAN, "
     "detalle STRING, fecha_validacion TIMESTAMP, veredicto STRING"
 )
