@@ -243,6 +243,15 @@ def test_repeated_sentences_go_and_their_first_place_stays(spark):
     assert "copper lantern hung" not in got[1] and got[1].endswith("Another end.") and "copper" not in got[2] and "copper" not in got[5]
 
 
+def test_rows_without_an_id_lose_their_own_repeats_only(spark):
+    # Made-up rows without ids: each repeats a passage of its own; columns named as the operator names its own.
+    texts = [" ".join(f"Row {i} tells of {w} number {i} and {w}." for w in WORDS[:6]) for i in range(2000)]
+    docs = spark.createDataFrame([(None, f"{t}\n{t}") for t in texts], "doc_id bigint, text string").withColumns(
+        {c: F.lit("kept") for c in ("_id", "_mark", "_kept", "spans")})
+    left = sentences.without_repeated_sentences(docs).collect()
+    assert sorted(r.text.strip() for r in left) == sorted(texts) and {r._id for r in left} == {"kept"}
+
+
 def test_short_common_lines_stay(spark):
     # Made-up code, answers and a table; only the long passage is repeated text.
     passage = " ".join(f"The {w} lies beside the old {v}." for w, v in zip(WORDS, reversed(WORDS), strict=True))

@@ -15,9 +15,9 @@ from .texts import merged_spans
 TO_END = 2**31 - 1
 
 
-def text_mark(text_column: str) -> F.Column:
-    """Sixteen bits of a text's hash, to tell apart rows that share an id."""
-    return F.xxhash64(text_column).bitwiseAND(F.lit(0xFFFF)).cast("int")
+def text_mark(text_column: str | F.Column) -> F.Column:
+    """Half of a text's hash, to tell apart rows that share an id or have none."""
+    return F.shiftrightunsigned(F.xxhash64(text_column), 33).cast("int")
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,13 +54,10 @@ def without_spans(docs: DataFrame, spans: DataFrame, id_column: str, text_column
     kept = lists.mapInArrow(
         _kept, f"_id {kind}, _mark int, _kept array<struct<start:int,length:int>>, "
                "n_removed bigint, n_spans bigint")
-    found = docs.drop("n_removed", "n_spans").join(
-        kept, F.col(id_column).eqNullSafe(F.col("_id")) & (text_mark(text_column) == F.col("_mark")), "left")
-    parts = F.transform("_kept", lambda k: F.substring(
-        F.col(text_column).cast("binary"), k["start"] + 1, k["length"]).cast("string"))
-    left = F.when(F.col("_kept").isNull(), F.col(text_column)).otherwise(F.array_join(parts, ""))
-    return found.withColumns({
-        text_column: left,
-        "n_removed": F.coalesce("n_removed", F.lit(0).cast(T.LongType())),
-        "n_spans": F.coalesce("n_spans", F.lit(0).cast(T.LongType())),
-    }).drop("_id", "_mark", "_kept")
+    rows = docs.drop("n_removed", "n_spans")
+    text = rows[text_column]
+    found = rows.join(kept, rows[id_column].eqNullSafe(kept["_id"]) & (text_mark(text) == kept["_mark"]), "left")
+    parts = F.transform(kept["_kept"], lambda k: F.substring(text.cast("binary"), k["start"] + 1, k["length"]).cast("string"))
+    left = F.when(kept["_kept"].isNull(), text).otherwise(F.array_join(parts, "")).alias(text_column)
+    counts = [F.coalesce(kept[c], F.lit(0).cast(T.LongType())).alias(c) for c in ("n_removed", "n_spans")]
+    return found.select(*[left if c == text_column else rows[c] for c in rows.columns], *counts)
