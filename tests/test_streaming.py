@@ -119,3 +119,20 @@ def test_order_status_log_folds_without_changing_results(spark, landing_small, t
         status = jobs.stream_order_status_latest(spark, arriving, root)
     snap = q.current_orders_snapshot(spark, landing_small).select("factura_norm", "tipo_compra", "landed_at", "versions")
     assert _rows(status.select("factura_norm", "tipo_compra", "landed_at", "versions")) == _rows(snap)
+
+
+def test_live_fact_matches_latest_versions_after_a_restart(spark, landing_small, tmp_path):
+    land = Landing(spark, landing_small)
+
+    def latest(df, keys, columns):
+        order = Window.partitionBy(*keys).orderBy(F.desc("landed_at"), *[F.desc_nulls_last(c) for c in columns])
+        return df.withColumn("_place", F.row_number().over(order)).where("_place = 1").drop("_place")
+
+    orders = layers.landed_orders(land).withColumn("_invoice", F.upper(F.trim("factura"))).where("_invoice is not null")
+    lines = layers.silver_lines_with_landed_at(layers.landed_lines(land)).where("detalle_id is not null")
+    expected = layers.gold_fact(
+        layers.silver_orders(latest(orders, ["_invoice", "tipo_compra"], layers.BRONZE_ORDER_COLUMNS)),
+        latest(lines, ["detalle_id"], [c for c in lines.columns if c not in ("landed_at", "fecha_carga")])).drop("fecha_carga")
+    for _ in range(2):
+        streamed = jobs.stream_gold_fact(spark, landing_small, str(tmp_path / "g"))
+        assert _rows(streamed) == _rows(expected)

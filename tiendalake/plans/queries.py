@@ -688,3 +688,10 @@ def gold_star_schema(spark: SparkSession, landing_dir: str, as_of: _dt.date = AS
         orders, lines = layers.silver_from_landing(Landing(spark, landing_dir, day), day, now)
         load_star(wh, layers.gold_fact(orders, lines, now), now)
     return wh.read(FACT_TABLE)
+
+
+def stream_gold_fact(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """A live fact table over the latest versions of all orders and lines."""
+    from ..streaming.jobs import stream_gold_fact as run
+
+    return run(spark, landing_dir, _stream_root(spark, "stream-gold"))

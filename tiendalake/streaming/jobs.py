@@ -470,3 +470,41 @@ def stream_monthly_revenue(spark: SparkSession, landing_dir: str, root: str) ->
         "checkpointLocation", sw.checkpoint("monthly_revenue")
     ).trigger(availableNow=True).start()])
     return read()
+
+
+# --------------------------------------------------------------------------- live fact table
+
+CURRENT_ORDERS = T.StructType([
+    T.StructField("factura_norm", T.StringType()), T.StructField("landed_at", T.TimestampType()),
+    *[f for f in schemas.BRONZE_ORDERS.fields if f.name != "fecha_carga"],
+])
+
+
+def latest_orders(rows: DataFrame) -> DataFrame:
+    """One row of ``CURRENT_ORDERS`` per channel and invoice: the version landed
+    last; of equals, the last in the order of its columns, NULL first."""
+    keys = ["factura_norm", "tipo_compra"]
+    values = [c for c in CURRENT_ORDERS.names if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max(F.struct(*values)).alias("_v"))
+    return latest.select(*keys, "_v.*").select(*CURRENT_ORDERS.names)
+
+
+def stream_gold_fact(spark: SparkSession, landing_dir: str, root: str, as_of=schemas.DEFAULT_AS_OF) -> DataFrame:
+    """The fact over the latest version of every order and line, as both arrive.
+
+    Two streams keep one row for every order and every line; the fact joins
+    the two tables when it is read.  So a version that is replaced takes its
+    fact rows with it, also when its invoice or month changed, and no row comes
+    too late.  Unreadable online records and lines without an id are
+    quarantined.  Each stream goes on from its checkpoint after a stop.
+    """
+    sw = StreamWarehouse(spark, root)
+    append, read = append_batches(sw, "current_orders", CURRENT_ORDERS, ["factura_norm", "tipo_compra"], fold=latest_orders)
+    landed = _landed_order_stream(spark, landing_dir).withColumn("factura_norm", C.normalize_code("factura"))
+    orders = landed.where("factura_norm is not null").writeStream.foreachBatch(
+        lambda batch, batch_id: append(latest_orders(batch), batch_id)
+    ).option("checkpointLocation", sw.checkpoint("current_orders")).trigger(availableNow=True).start()
+    bad = parse_online_records(read_stream(spark, landing_dir, ONLINE_ORDERS)).where(~F.col("valid")).select("file_path", "landed_at", "record")
+    run_available([orders, _file_sink(bad, sw, "online_quarantine")])
+    lines = stream_lines_upsert(spark, landing_dir, root)
+    return layers.gold_fact(layers.silver_orders(read(), as_of), lines).drop("fecha_carga")
