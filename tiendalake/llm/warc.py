@@ -165,6 +165,10 @@ def reached(at: np.ndarray, after: np.ndarray, size: int) -> np.ndarray:
     return marked
 
 
+# Ranges that one task reads where archives hold many more than there are tasks.
+RANGES_PER_TASK = 64
+
+
 def read_archives(archives: DataFrame, payloads: bool = False) -> DataFrame:
     """The records of the listed archives: ``page_id``, ``payload_bytes``,
     ``payload_digest``, ``record_type``, ``refers_to`` and, with ``payloads``,
@@ -205,7 +209,10 @@ def read_archives(archives: DataFrame, payloads: bool = False) -> DataFrame:
         return kept[["file", "at"]]
 
     ranges = archives.withColumn("low", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(RANGE_BYTES))))
-    ranges = ranges.repartition("file", "low")
+    # Ranges are short rows that stand for megabytes: a number given outright
+    # keeps Spark from merging them into one task.
+    n, least = ranges.count(), int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = ranges.repartition(max(1, min(n, max(least, n // RANGES_PER_TASK))), "file", "low")
     found = saved_table(ranges.mapInArrow(candidates, columns), "records")
     records = found.select("file", "file_size", "at", "after", "intact").groupBy("file").applyInPandas(
         chained, "file string, at bigint")
