@@ -97,6 +97,10 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str,
     return saved_table(ordered.mapInArrow(run, BLOCKS), "token-blocks")
 
 
+# Blocks that one task reads where there are many more than tasks.
+BLOCKS_PER_TASK = 64
+
+
 def read_token_files(blocks: DataFrame) -> DataFrame:
     """``(id, start, tokens)`` of every document in the listed blocks.
 
@@ -132,8 +136,11 @@ def read_token_files(blocks: DataFrame) -> DataFrame:
                      pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(tokens.astype(np.int32)))],
                     ["id", "start", "tokens"])
 
-    blocks = placed.repartition("file", "block").sortWithinPartitions("file", "block")
-    return blocks.mapInArrow(run, "id bigint, start bigint, tokens array<int>")
+    # Blocks are short rows that stand for megabytes: a number given outright
+    # keeps Spark from merging them into one task.
+    n, least = blocks.count(), int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = placed.repartition(max(1, min(n, max(least, n // BLOCKS_PER_TASK))), "file", "block")
+    return dealt.sortWithinPartitions("file", "block").mapInArrow(run, "id bigint, start bigint, tokens array<int>")
 
 
 def token_digests(documents: DataFrame) -> DataFrame:
