@@ -2,13 +2,17 @@
 
 A word's probability after the words before it mixes what training text holds
 there with its probability after one word less, down to the word alone.  The
-formula is evaluated for all positions of a text at once.
+model is a weighted automaton: its states are the histories that training text
+holds, an arc reads a word that training text holds there, and where none does,
+a failure arc leads to the history less its oldest word.  A text is scored in
+one pass from left to right that carries the state along.
 
 Nothing here grows beyond a task.  Texts are grouped into chunks of a few
 megabytes.  A chunk sends the counts of its distinct n-grams to the buckets
 their hashes belong to; a bucket adds up the counts of all chunks and answers
 each chunk in the order it asked.  A chunk's answers are all the
-counts that its own texts need.
+counts that its own texts need, so each chunk builds the part of the automaton
+that its texts can reach.
 """
 
 from __future__ import annotations
@@ -23,9 +27,10 @@ from pyspark.sql import functions as F
 
 from ..session import saved_table
 from .chunks import QUESTIONS, answers_in_order, asked, chunked, each_chunk, opened, questions
-from .texts import SpanHashes, joined, lowered, packed, slices, words
+from .texts import SpanHashes, joined, lowered, packed, ragged, slices, words
 
 START, END = np.uint64(0x5D1C), np.uint64(0xE4D)
+STRETCH = 256
 
 
 class Chunk:
@@ -74,6 +79,80 @@ class Chunk:
         return total.astype(np.uint32)
 
 
+class Automaton:
+    """The states and arcs that the texts of a chunk can reach.
+
+    State 0 has no history and an arc for every token; state ``k + 1`` is the
+    history with the chunk's key ``k``.  ``arcs`` holds ``state * width +
+    token`` in ascending order.
+    """
+
+    def __init__(self, chunk: Chunk, count: np.ndarray, alone: np.ndarray, unseen: float):
+        """``count`` is how often training text holds each key, ``alone`` the
+        probability of each key that is a single token."""
+        self.width, order = len(count), len(chunk.at)
+        self.fail = np.zeros(len(count) + 1, np.int64)
+        self.fail_weight = np.append(0.0, np.log10(unseen / (count + unseen)))
+        p, arcs, weights, targets = alone.copy(), [], [], []
+        for n in range(1, order + 1):
+            ends = np.flatnonzero(chunk.at[n] >= 0)
+            key, first = np.unique(chunk.at[n][ends], return_index=True)
+            ends = ends[first]
+            history = shorter = np.zeros(len(key), np.int64)
+            if n > 1:
+                history, shorter = chunk.at[n - 1][ends - 1] + 1, chunk.at[n - 1][ends] + 1
+                p[key] = (count[key] + unseen * p[shorter - 1]) / (count[history - 1] + unseen)
+            self.fail[key + 1] = shorter
+            held = count[key] > 0
+            arc = held | (n == 1)
+            arcs.append((history * self.width + chunk.at[1][ends])[arc])
+            weights.append(np.log10(p[key[arc]]))
+            targets.append(np.where(held & (n < order), key + 1, shorter)[arc])
+        arcs = np.concatenate(arcs)
+        by_key = np.argsort(arcs)
+        self.arcs = arcs[by_key]
+        self.weight, self.target = np.concatenate(weights)[by_key], np.concatenate(targets)[by_key]
+
+    def read(self, tokens: np.ndarray, begin: np.ndarray, warm: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """Log10 probability of stretches of ``tokens``, read side by side.
+
+        A stretch begins without history; its first ``warm`` tokens only lead
+        to the state in which the others are read.
+        """
+        longest = np.argsort(-size, kind="stable")
+        begin, warm, sizes = begin[longest], warm[longest], size[longest]
+        state, total = np.zeros(len(size), np.int64), np.zeros(len(size))
+        for step in range(int(sizes[0]) if len(size) else 0):
+            n = int(np.searchsorted(-sizes, -step))  # stretches that are longer than this
+            token, at, weight = tokens[begin[:n] + step], state[:n], np.zeros(n)
+            arc, lost = np.zeros(n, np.int64), np.arange(n)
+            while len(lost):
+                wanted = at[lost] * self.width + token[lost]
+                arc[lost] = found = np.minimum(np.searchsorted(self.arcs, wanted), len(self.arcs) - 1)
+                lost = lost[self.arcs[found] != wanted]
+                weight[lost] += self.fail_weight[at[lost]]
+                at[lost] = self.fail[at[lost]]
+            total[:n] += np.where(step >= warm[:n], weight + self.weight[arc], 0)
+            state[:n] = self.target[arc]
+        out = np.zeros(len(size))
+        out[longest] = total
+        return out
+
+    def scores(self, chunk: Chunk) -> np.ndarray:
+        """Log10 probability of every text of the chunk.
+
+        A state depends on few tokens before it, so long texts are read in
+        several stretches, each led to its state by the tokens before it.
+        """
+        stretches = -(-chunk.tokens // STRETCH)
+        text = np.repeat(np.arange(len(stretches)), stretches)
+        low = 1 + STRETCH * ragged(np.zeros(len(stretches), np.int64), stretches)
+        high = np.minimum(low + STRETCH, chunk.tokens[text] + 1)
+        warm = np.minimum(low, len(chunk.at) - 1)
+        parts = self.read(chunk.at[1], chunk.begin[text] + low - warm, warm, high - low + warm)
+        return np.bincount(text, parts, minlength=len(stretches))
+
+
 def total_counts(requests: pa.Table) -> tuple[list[np.ndarray], int, int]:
     """For each request its keys' counts over all requests; the number of
     tokens and of different tokens among them."""
@@ -132,21 +211,15 @@ def score_texts(docs: DataFrame, training: F.Column, order: int = 2, unseen: flo
         batch = opened(texts.column("rows")[0].as_py())
         own = Chunk(batch, order)
         count = answers_in_order(arcs, "counts", "<i8").astype(np.float64)
-        read = ~own.is_start
-        alone = count[own.at[1]]
-        p = base = (alone + 1) / (n_tokens + n_types + 1)
-        for n in range(2, order + 1):
-            ends = np.flatnonzero(own.at[n] >= 0)
-            seen, history = count[own.at[n][ends]], count[own.at[n - 1][ends - 1]]
-            p = p.copy()
-            p[ends] = (seen + unseen * p[ends]) / (history + unseen)
-        row, many = own.row[read], batch.num_rows
+        alone = (count + 1) / (n_tokens + n_types + 1)
+        read, many = ~own.is_start, batch.num_rows
+        row, token = own.row[read], own.at[1][read]
         return pa.table({
             "id": batch.column("id"), "n_tokens": pa.array(own.tokens, pa.int64()),
-            "n_known": pa.array(np.bincount(row, alone[read] > 0, minlength=many).astype(np.int64)),
+            "n_known": pa.array(np.bincount(row, count[token] > 0, minlength=many).astype(np.int64)),
             "train_tokens": pa.array(np.full(many, n_tokens, np.int64)),
-            "base_score": pa.array(np.bincount(row, np.log10(base[read]), minlength=many)),
-            "score": pa.array(np.bincount(row, np.log10(p[read]), minlength=many))})
+            "base_score": pa.array(np.bincount(row, np.log10(alone)[token], minlength=many)),
+            "score": pa.array(Automaton(own, count, alone, unseen).scores(own))})
 
     scored = chunks.groupBy("chunk").cogroup(answers.select("chunk", "bucket", "counts").groupBy("chunk")).applyInArrow(
         traverse, f"id {kind}, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
