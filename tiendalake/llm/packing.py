@@ -14,7 +14,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -116,9 +115,10 @@ def pack(pieces: DataFrame, capacity: int, group_rows: int = 5000, rounds: int =
                            T.StructField("_open", T.BooleanType())])
 
     def packer(turn: int, last: bool):
-        def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-            rows = rows.sort_values(order, kind="stable")
-            lengths = rows["length"].to_numpy(np.int64)
+        def run(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+            # Arrow keeps large ids exact beside NULL ones.
+            rows = rows.select(names).take(pa.array(np.lexsort([rows.column(c).to_numpy() for c in reversed(order)])))
+            lengths = rows.column("length").to_numpy().astype(np.int64)
             bins, offsets, rooms = best_fit(lengths, capacity)
             if last:
                 again = np.zeros(len(rooms), bool)
@@ -126,9 +126,9 @@ def pack(pieces: DataFrame, capacity: int, group_rows: int = 5000, rounds: int =
                 again = rooms > 0
             else:
                 again = np.arange(len(rooms)) == rooms.argmax()
-            return rows[names].assign(
-                sequence_id=((turn << 40 | int(key[0])) << 20) + bins, offset=offsets, _open=again[bins]
-            )
+            sequence = ((turn << 40 | key[0].as_py()) << 20) + bins
+            return rows.append_column("sequence_id", pa.array(sequence)).append_column(
+                "offset", pa.array(offsets)).append_column("_open", pa.array(again[bins]))
         return run
 
     order = [n for n in ("length", "ids_crc32", "start") if n in names]
@@ -138,7 +138,7 @@ def pack(pieces: DataFrame, capacity: int, group_rows: int = 5000, rounds: int =
         groups = max(1, round(n / group_rows))
         last = turn == rounds - 1 or groups == 1
         dealt = todo.withColumn("_group", F.pmod(F.xxhash64(spread, F.lit(turn)), F.lit(groups)))
-        placed = saved_table(dealt.groupBy("_group").applyInPandas(packer(turn, last), schema), "packed")
+        placed = saved_table(dealt.groupBy("_group").applyInArrow(packer(turn, last), schema), "packed")
         done.append(placed.where("not _open"))
         todo = placed.where("_open").select(names)
         n = 0 if last else todo.count()
