@@ -115,6 +115,14 @@ def test_exchange_repacks_several_groups_close_to_the_bound(spark):
     assert len(bins) <= 1.01 * packing.least_bins(np.array(sizes), 100) + 1
 
 
+def test_large_ids_stay_exact_beside_missing_ones(spark):
+    ids = [(1 << 60) + 1, None, (1 << 60) + 3, None]
+    pieces = spark.createDataFrame([(i, 5) for i in ids], "doc_id bigint, length bigint")
+    placed = packing.pack(pieces, 10).collect()
+    assert sorted(r.doc_id or 0 for r in placed) == [0, 0, (1 << 60) + 1, (1 << 60) + 3]
+    assert len({r.sequence_id for r in placed}) == 2
+
+
 def test_archives_round_trip_and_refuse_damage(spark, rows):
     pages = spark.createDataFrame([(i, None if i == 3 else f"http://a/{i} x", t) for i, t in rows], "page_id bigint, url string, html string")
     first = {}
@@ -178,7 +186,9 @@ def test_fingerprints_estimate_shared_shingles(docs, rows):
 def test_quality_model_ranks_held_out_texts(spark):
     texts = [(i, prose(i, 60) if i % 3 else re.sub(r"\b ", "!! ", prose(i, 60).upper()), int(i % 3 > 0)) for i in range(90)]
     df = spark.createDataFrame([*texts, (90, None, 1), (91, "", None)], "doc_id bigint, text string, quality int")
-    model = quality.learn_quality(df.select("doc_id", "text"), df.where("doc_id < 60").select("doc_id", "quality"), "quality")
+    # Documents may have columns named as those of the labels.
+    named = df.select("doc_id", "text", F.lit("x").alias("label"), F.lit(0).alias("quality"))
+    model = quality.learn_quality(named, df.where("doc_id < 60").select("doc_id", "quality"), "quality")
     score = {r.doc_id: r.score for r in quality.quality_scores(df, model).collect()}
     assert all((score[i] >= 0.3) == (good == 1) for i, _, good in texts[60:]) and all(0 <= s <= 1 for s in score.values())
     assert quality.good_documents(df, model).where("doc_id < 90").count() == 60
@@ -278,23 +288,25 @@ def test_three_short_sentences_that_repeat_go(spark):
     assert shared in got[0] and got[1].split() == "She wrote this. Later snow.".split()
 
 
-def test_language_model_matches_its_formula(docs, rows):
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_language_model_matches_its_formula(docs, rows, order):
     def tokens(text):
-        return [w.decode() for w in (text or "").encode().lower().split()] + ["</end>"]
+        return ["<start>", *[w.decode() for w in (text or "").encode().lower().split()], "</end>"]
 
-    learn, single, pairs = {i for i, _ in rows if i % 4}, Counter(), Counter()
+    grams = Counter()
     for i, t in rows:
-        if i in learn:
-            own = ["<start>", *tokens(t)]
-            single.update(own)
-            pairs.update(zip(own, own[1:], strict=False))
-    total, types = sum(single.values()) - single["<start>"], len(single) - 1
-    got = {r.doc_id: r for r in lm.score_texts(docs, F.col("doc_id") % 4 != 0, order=2, unseen=3.0, buckets=5).collect()}
+        own = tokens(t) if i % 4 else []
+        grams.update(tuple(own[k : k + n]) for n in range(1, order + 1) for k in range(len(own) - n + 1))
+    total = sum(c for g, c in grams.items() if len(g) == 1) - grams[("<start>",)]
+    types = sum(len(g) == 1 for g in grams) - 1
+    got = {r.doc_id: r for r in lm.score_texts(docs, F.col("doc_id") % 4 != 0, order, unseen=3.0, buckets=5).collect()}
     for i, t in rows:
-        own, base, score = ["<start>", *tokens(t)], 0.0, 0.0
-        for h, w in zip(own, own[1:], strict=False):
-            p = (single[w] + 1) / (total + types + 1)
+        own, base, score = tokens(t), 0.0, 0.0
+        for k in range(1, len(own)):
+            p = (grams[(own[k],)] + 1) / (total + types + 1)
             base += math.log10(p)
-            score += math.log10((pairs[h, w] + 3 * p) / (single[h] + 3))
+            for n in range(2, min(order, k + 1) + 1):
+                p = (grams[tuple(own[k - n + 1 : k + 1])] + 3 * p) / (grams[tuple(own[k - n + 1 : k])] + 3)
+            score += math.log10(p)
         assert (got[i].n_tokens, got[i].train_tokens) == (len(own) - 1, total)
         assert got[i].base_score == pytest.approx(base) and got[i].score == pytest.approx(score)
