@@ -496,6 +496,15 @@ def customer_segments(spark: SparkSession, landing_dir: str) -> DataFrame:
     return run(gold_fact(spark, landing_dir))
 
 
+def product_recommendations(spark: SparkSession, landing_dir: str, before: _dt.date | None = None) -> DataFrame:
+    """Ten products for every customer that they haven't bought yet, learnt
+    from all orders or from those placed before a date."""
+    from . import recommendations as r
+
+    lines = _lines_with_product(spark, landing_dir)
+    return r.product_recommendations(r.purchases(silver_orders(spark, landing_dir), lines, before), r.product_categories(lines))
+
+
 def demand_forecast(spark: SparkSession, landing_dir: str) -> DataFrame:
     from .models import demand_forecast as run
 
