@@ -74,6 +74,25 @@ def test_earlier_text_matches_brute_force(docs, rows):
         assert got[i].n_spans == len([x for x in bytes(gone).split(b"\0") if x])
 
 
+@pytest.mark.parametrize("depth", [3, 8, 20, 50])
+def test_suffixes_are_ordered_by_their_first_bytes(depth):
+    data = np.random.default_rng(depth).integers(0, 2, 3000).astype(np.uint8)
+    data[1000:1400] = data[:400]
+    order, rank = suffixes.suffix_order(data, depth)
+    inside = [i for i in order.tolist() if i + depth <= len(data)]
+    begins = [data[i : i + depth].tobytes() for i in inside]
+    assert begins == sorted(begins)
+    assert all((a == b) == (rank[i] == rank[j]) for a, b, i, j in zip(begins, begins[1:], inside, inside[1:], strict=False))
+
+
+def test_nearest_smaller_values():
+    values = np.random.default_rng(1).integers(0, 9, 300)
+    expected = [max((j for j in range(i) if values[j] < v), default=-1) for i, v in enumerate(values)]
+    assert suffixes.previous_smaller(values, 300).tolist() == expected
+    for i, (near, right) in enumerate(zip(suffixes.previous_smaller(values, 5), expected, strict=True)):
+        assert near == right or max(near, right) < i - 5
+
+
 def test_packing_is_gapless_exact_and_near_its_bound(docs, rows):
     path, capacity = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 64
     from tokenizers import Tokenizer

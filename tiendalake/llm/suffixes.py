@@ -1,10 +1,11 @@
 """Removing text that an earlier document holds too, byte by byte.
 
-Only whether a match with earlier text reaches the shortest length to remove
-matters here, not how long it is.  So the strings of just that many bytes are
-grouped by their hash, and the smallest id of a group says who held it first.
+The suffixes of all texts are put in order, and for each the nearest ones on
+either side that belong to an earlier document are found: no other earlier text
+has a longer match with it.  Whether the match reaches the shortest length to
+remove is all that matters here, so suffixes are compared up to that length.
 
-The groups are built in pieces.  The smallest hash of the short grams in a
+The order is built in pieces.  The smallest hash of the short grams in a
 string says which piece it belongs to, so equal strings meet,
 while the strings around one place mostly go together and share their bytes.
 Only strings whose smallest hash another document has too are sent anywhere.
@@ -57,19 +58,58 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     return row[start], start, np.flatnonzero(ends) + length, mixed(low[start])
 
 
+def suffix_order(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """All positions in the order of the ``depth`` bytes from there on, and each
+    position's rank; equal bytes have equal ranks.
+
+    Ranks by some bytes, taken in pairs, order by up to twice as many.
+    """
+    n, width = len(data), min(8, depth)
+    padded, key = np.append(data, np.zeros(width, np.uint8)), np.zeros(n, np.uint64)
+    for i in range(width):
+        key = key << np.uint64(8) | padded[i : i + n]
+    while True:
+        order = np.argsort(key)
+        key = key[order]
+        rank = np.zeros(n, np.uint64)
+        rank[order[1:]] = np.cumsum(key[1:] != key[:-1])
+        if width == depth:
+            return order, rank
+        step = min(width, depth - width)
+        key = rank << np.uint64(32)
+        key[: max(n - step, 0)] |= rank[step:]
+        width += step
+
+
+def previous_smaller(values: np.ndarray, reach: int) -> np.ndarray:
+    """The nearest position before each whose value is smaller, or -1; one more
+    than ``reach`` places away, any position at least that far may be given."""
+    lows = [values]  # the minimum of 1, 2, 4, ... values from each position on
+    while 1 << len(lows) <= min(reach, len(values)):
+        half = 1 << len(lows) - 1
+        lows.append(np.minimum(lows[-1][:-half], lows[-1][half:]))
+    end = np.arange(len(values))
+    for k in reversed(range(len(lows))):
+        on = np.flatnonzero(end >= 1 << k)
+        on = on[lows[k][end[on] - (1 << k)] >= values[on]]
+        end[on] -= 1 << k
+    return end - 1
+
+
 def repeated(data: np.ndarray, begin: np.ndarray, ids: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """``(segment, start, end)`` of the bytes that a segment of a smaller id holds too."""
     sizes = np.diff(begin)
-    suffix = ragged(begin[:-1], sizes - length + 1)
-    segment = np.repeat(np.arange(len(sizes)), sizes - length + 1)
-    key = SpanHashes(data).rolling(length)[suffix]
-    order = np.argsort(key)
-    key, owner = key[order], ids[segment[order]]
-    first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-    # The smallest id among equal beginnings is the earlier neighbour on one side or the other.
-    smallest = np.repeat(np.minimum.reduceat(owner, first), np.diff(np.append(first, len(key))))
-    hit = order[owner > smallest]
-    row, low, high = merged_spans(segment[hit], suffix[hit], suffix[hit] + length)
+    segment = np.repeat(np.arange(len(sizes)), sizes)
+    order, rank = suffix_order(data, length)
+    order = order[order + length <= begin[segment[order] + 1]]
+    rank, owner = rank[order], np.unique(ids, return_inverse=True)[1][segment[order]]
+    last, alike = len(order) - 1, int(np.bincount(rank.astype(np.int64)).max())
+    matched = np.zeros(len(order), bool)
+    for near in (previous_smaller(owner, alike), last - previous_smaller(owner[::-1], alike)[::-1]):
+        there = np.flatnonzero((near >= 0) & (near <= last))
+        matched[there] |= rank[near[there]] == rank[there]
+    hit = order[matched]
+    row, low, high = merged_spans(segment[hit], hit, hit + length)
     return row, low - begin[row], high - begin[row]
 
 
