@@ -78,11 +78,10 @@ def test_earlier_text_matches_brute_force(docs, rows):
 def test_suffixes_are_ordered_by_their_first_bytes(depth):
     data = np.random.default_rng(depth).integers(0, 2, 3000).astype(np.uint8)
     data[1000:1400] = data[:400]
-    order, rank = suffixes.suffix_order(data, depth)
-    inside = [i for i in order.tolist() if i + depth <= len(data)]
-    begins = [data[i : i + depth].tobytes() for i in inside]
-    assert begins == sorted(begins)
-    assert all((a == b) == (rank[i] == rank[j]) for a, b, i, j in zip(begins, begins[1:], inside, inside[1:], strict=False))
+    order, rank = suffixes.suffix_order(data, np.arange(len(data) - depth + 1), depth)
+    begins = [data[i : i + depth].tobytes() for i in order]
+    assert begins == sorted(begins) and sorted(order) == list(range(len(begins)))
+    assert all((a == b) == (i == j) for a, b, i, j in zip(begins, begins[1:], rank, rank[1:], strict=False))
 
 
 def test_nearest_smaller_values():

@@ -58,27 +58,39 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     return row[start], start, np.flatnonzero(ends) + length, mixed(low[start])
 
 
-def suffix_order(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """All positions in the order of the ``depth`` bytes from there on, and each
-    position's rank; equal bytes have equal ranks.
+def suffix_order(data: np.ndarray, places: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """``places`` in the order of the ``depth`` bytes from there on, and their
+    ranks in that order; equal bytes have equal ranks.
 
-    Ranks by some bytes, taken in pairs, order by up to twice as many.
+    Ranks by a few bytes, as many in a row as fit one number, order by more.
     """
     n, width = len(data), min(8, depth)
     padded, key = np.append(data, np.zeros(width, np.uint8)), np.zeros(n, np.uint64)
     for i in range(width):
         key = key << np.uint64(8) | padded[i : i + n]
-    while True:
+    bits = n.bit_length()
+    while width < depth:
         order = np.argsort(key)
-        key = key[order]
         rank = np.zeros(n, np.uint64)
-        rank[order[1:]] = np.cumsum(key[1:] != key[:-1])
-        if width == depth:
-            return order, rank
-        step = min(width, depth - width)
-        key = rank << np.uint64(32)
-        key[: max(n - step, 0)] |= rank[step:]
-        width += step
+        rank[order] = ranks(key[order])
+        key, reach = rank.copy(), width
+        for _ in range(64 // bits - 1):
+            if reach < depth:
+                step = min(reach, depth - width)
+                key <<= np.uint64(bits)
+                key[: max(n - step, 0)] |= rank[step:]
+                reach = step + width
+        width = reach
+    key = key[places]
+    order = np.argsort(key)
+    return places[order], ranks(key[order])
+
+
+def ranks(ascending: np.ndarray) -> np.ndarray:
+    """0 for the first of ascending values and one more at every change."""
+    changes = np.zeros(len(ascending), np.int64)
+    changes[1:] = ascending[1:] != ascending[:-1]
+    return np.cumsum(changes)
 
 
 def previous_smaller(values: np.ndarray, reach: int) -> np.ndarray:
@@ -100,10 +112,10 @@ def repeated(data: np.ndarray, begin: np.ndarray, ids: np.ndarray, length: int)
     """``(segment, start, end)`` of the bytes that a segment of a smaller id holds too."""
     sizes = np.diff(begin)
     segment = np.repeat(np.arange(len(sizes)), sizes)
-    order, rank = suffix_order(data, length)
-    order = order[order + length <= begin[segment[order] + 1]]
-    rank, owner = rank[order], np.unique(ids, return_inverse=True)[1][segment[order]]
-    last, alike = len(order) - 1, int(np.bincount(rank.astype(np.int64)).max())
+    places = np.flatnonzero(np.arange(len(data)) + length <= begin[segment + 1])
+    order, rank = suffix_order(data, places, length)
+    owner = np.unique(ids, return_inverse=True)[1][segment[order]]
+    last, alike = len(order) - 1, int(np.bincount(rank).max())
     matched = np.zeros(len(order), bool)
     for near in (previous_smaller(owner, alike), last - previous_smaller(owner[::-1], alike)[::-1]):
         there = np.flatnonzero((near >= 0) & (near <= last))
