@@ -7,6 +7,8 @@ import math
 import os
 import random
 import re
+import struct
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -253,6 +255,10 @@ def test_token_files_round_trip_and_refuse_damage(spark, docs, rows, tmp_path):
     for i, t in rows:
         assert (got[i].start, got[i].tokens) == (start, [*whole.encode(t or "", add_special_tokens=False).ids, 1])
         start += len(got[i].tokens)
+    digests = tokenfiles.read_token_files(blocks, digests=True)
+    assert str(digests._jdf.queryExecution().executedPlan()).count("MapInArrow") == 1
+    assert {r.id: (r.start, r.n_tokens, r.ids_crc32) for r in digests.collect()} == {
+        i: (r.start, len(r.tokens), zlib.crc32(struct.pack(f"<{len(r.tokens)}I", *r.tokens))) for i, r in got.items()}
     name = blocks.first().file
     data = bytearray(read_range(str(tmp_path), name))
     data[-1] ^= 1

@@ -80,8 +80,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokens_on_disk(spark: SparkSession, folder: str) -> DataFrame:
     """Place, length and checksum of every document's tokens, read back from token files."""
-    back = tokenfiles.round_trip(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1)
-    return tokenfiles.token_digests(back).withColumnRenamed("id", "doc_id")
+    docs, tokenizer = table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json")
+    return tokenfiles.round_trip(docs, tokenizer, end_id=1, digests=True).withColumnRenamed("id", "doc_id")
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,9 +25,11 @@ from .texts import schema_of, slices
 from .tokens import encode_column
 
 MAGIC = b"TOKRANS1"
-BLOCK_TOKENS, FILE_TOKENS = 1 << 21, 1 << 24
+BLOCK_TOKENS, FILE_TOKENS = 1 << 21, 1 << 22
 BLOCKS = ("folder string, file string, first_id bigint, block int, table_size int, at bigint, size int, "
           "documents bigint, tokens bigint")
+DOCUMENTS = "id bigint, start bigint, tokens array<int>"
+DIGESTS = "id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -101,8 +103,21 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str,
 BLOCKS_PER_TASK = 64
 
 
-def read_token_files(blocks: DataFrame) -> DataFrame:
-    """``(id, start, tokens)`` of every document in the listed blocks.
+def token_digests(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """``(id, start, n_tokens, ids_crc32)`` of documents ``(id, start, tokens)``."""
+    lists = batch.column(2)
+    at = lists.offsets.to_numpy().astype(np.int64)
+    raw, at = memoryview(lists.flatten().to_numpy().astype("<u4", copy=False)).cast("B"), 4 * (at - at[0])
+    crc = [zlib.crc32(raw[a:b]) for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)]
+    return pa.RecordBatch.from_arrays(
+        [batch.column(0), batch.column(1), pa.array(np.diff(at) // 4), pa.array(crc, pa.int64())],
+        ["id", "start", "n_tokens", "ids_crc32"])
+
+
+def read_token_files(blocks: DataFrame, digests: bool = False) -> DataFrame:
+    """``(id, start, tokens)`` of every document in the listed blocks, or with
+    ``digests`` what :func:`token_digests` says of them: the tokens themselves
+    then never leave the worker that reads them.
 
     ``start`` counts the tokens of all documents before it.  Each block is
     read, decoded and checked by itself; a damaged one raises an error.
@@ -131,35 +146,21 @@ def read_token_files(blocks: DataFrame) -> DataFrame:
                 if zlib.crc32(tokens.astype("<u4")) != struct.unpack("<I", body[-4:])[0]:
                     raise ValueError(f"block {row['block']} of {row['file']} is damaged")
                 bounds = np.append(0, ends)
-                yield pa.RecordBatch.from_arrays(
+                documents = pa.RecordBatch.from_arrays(
                     [pa.array(ids), pa.array(bounds[:-1] + row["first"]),
                      pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(tokens.astype(np.int32)))],
                     ["id", "start", "tokens"])
+                yield token_digests(documents) if digests else documents
 
     # Blocks are short rows that stand for megabytes: a number given outright
     # keeps Spark from merging them into one task.
     n, least = blocks.count(), int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = placed.repartition(max(1, min(n, max(least, n // BLOCKS_PER_TASK))), "file", "block")
-    return dealt.sortWithinPartitions("file", "block").mapInArrow(run, "id bigint, start bigint, tokens array<int>")
-
-
-def token_digests(documents: DataFrame) -> DataFrame:
-    """``(id, start, n_tokens, ids_crc32)`` of documents as :func:`read_token_files` returns them."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column(2)
-            at = lists.offsets.to_numpy().astype(np.int64)
-            raw, at = memoryview(lists.flatten().to_numpy().astype("<u4").tobytes()), 4 * (at - at[0])
-            crc = [zlib.crc32(raw[a:b]) for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(np.diff(at) // 4), pa.array(crc, pa.int64())],
-                ["id", "start", "n_tokens", "ids_crc32"])
-
-    return documents.mapInArrow(run, "id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    return dealt.sortWithinPartitions("file", "block").mapInArrow(run, DIGESTS if digests else DOCUMENTS)
 
 
-def round_trip(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """Writes all documents to new files in the shared work folder and reads them back."""
+def round_trip(docs: DataFrame, tokenizer: str, end_id: int, digests: bool = False) -> DataFrame:
+    """Writes all documents to new files in the shared work folder and reads
+    them back, as tokens or as digests."""
     folder = fresh_work_dir(docs.sparkSession, "token-files")
-    return read_token_files(write_token_files(docs, tokenizer, end_id, folder))
+    return read_token_files(write_token_files(docs, tokenizer, end_id, folder), digests)
