@@ -159,6 +159,16 @@ def test_archives_round_trip_and_refuse_damage(spark, rows):
         warc.reached(at, after, 21)
 
 
+def test_only_stretches_that_recur_are_put_in_order():
+    rng = np.random.default_rng(1)
+    texts = [rng.integers(0, 256, 4000, np.uint8) for _ in range(50)]
+    texts[40][100:170] = texts[7][900:970]
+    found = suffixes.recurring(np.concatenate(texts), np.arange(51) * 4000, 50)
+    assert [x.tolist() for x in found] == [[7, 40], [7 * 4000 + 900, 40 * 4000 + 100], [7 * 4000 + 970, 40 * 4000 + 170]]
+    got = suffixes.repeated(np.concatenate(texts), np.arange(51) * 4000, np.arange(50), 50)
+    assert [x.tolist() for x in got] == [[40], [100], [170]]
+
+
 def test_simhash_groups_match_brute_force(docs, rows):
     def one(text):
         w = (text or "").encode().lower().split()

@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from .chunks import QUESTIONS, answers_in_order, asked, chunked, each_chunk, opened, questions
 from .texts import SLICE_BYTES, SpanHashes, joined, merged_spans, mixed, packed, ragged, schema_of, slices, unpacked
 
-GRAM, SHARES = 16, 64
+GRAM, SHARES = 16, 256
+# Chunks whose text one piece of the order may stand for, however many there are.
+CHUNKS_PER_BUCKET = 16
 SEGMENTS = ("chunk string, bucket int, text binary, size binary, id binary, row binary, start binary, decided binary, "
             "shares binary")
 
@@ -108,8 +110,38 @@ def previous_smaller(values: np.ndarray, reach: int) -> np.ndarray:
     return end - 1
 
 
+def recurring(data: np.ndarray, begin: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """``(segment, start, end)`` of the stretches made of strings of ``length``
+    bytes that occur twice, as told by their hashes.
+
+    A string that is alone in a count by a part of its hash has no equal, so most
+    are let go before whole hashes are compared.  The rest go into the order.
+    """
+    room = np.maximum(np.diff(begin) - length + 1, 0)
+    start, segment = ragged(begin[:-1], room), np.repeat(np.arange(len(room)), room)
+    hashes = SpanHashes(data).of(start, start + length)
+    slot = (hashes >> np.uint64(64 - len(start).bit_length() - 2)).astype(np.int64)
+    again = np.flatnonzero(np.bincount(slot, minlength=1)[slot] > 1)
+    again = again[pd.Series(hashes[again]).duplicated(keep=False).to_numpy()]
+    start, segment = start[again], segment[again]
+    heads = np.ones(len(start), bool)
+    heads[1:] = (start[1:] > start[:-1] + length) | (segment[1:] != segment[:-1])
+    first = np.flatnonzero(heads)
+    return segment[first], start[first], start[np.append(first[1:], len(start))[: len(first)] - 1] + length
+
+
 def repeated(data: np.ndarray, begin: np.ndarray, ids: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """``(segment, start, end)`` of the bytes that a segment of a smaller id holds too."""
+    within, low, high = recurring(data, begin, length)
+    if not len(within):
+        return within, low, high
+    row, start, end = earlier(data[ragged(low, high - low)], np.append(0, np.cumsum(high - low)), ids[within], length)
+    shift = low[row] - begin[within[row]]
+    return within[row], start + shift, end + shift
+
+
+def earlier(data: np.ndarray, begin: np.ndarray, ids: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """What :func:`repeated` returns, by the order of all suffixes."""
     sizes = np.diff(begin)
     segment = np.repeat(np.arange(len(sizes)), sizes)
     places = np.flatnonzero(np.arange(len(data)) + length <= begin[segment + 1])
@@ -137,9 +169,8 @@ def without_earlier_text(docs: DataFrame, length: int = 50, buckets: int | None
     and short ones stay as they are; rows that share an id never remove each
     other's text; rows without an id stay whole and remove nothing.
     ``buckets`` is the number of pieces of the suffix order, by default that of
-    shuffle partitions.
+    shuffle partitions, and more for texts that would make such pieces large.
     """
-    buckets = buckets or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def runs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
         """For each slice of a chunk: its bytes, and its runs' rows, starts, ends, hashes and starts in their texts."""
@@ -175,10 +206,11 @@ def without_earlier_text(docs: DataFrame, length: int = 50, buckets: int | None
         """The runs whose hash other documents have too, a row for each bucket."""
         batch = opened(rows.column("rows")[0].as_py())
         ids = batch.column("id").fill_null(0).to_numpy()
-        keys = np.unique(np.concatenate([x[4] for x in runs(batch)]))
+        found = list(runs(batch))
+        keys = np.unique(np.concatenate([x[4] for x in found]))
         elsewhere = answers_in_order(known, "shared", "u1").astype(bool)
         texts, parts = [], []
-        for data, row, start, end, low, at in runs(batch):
+        for data, row, start, end, low, at in found:
             own = elsewhere[np.searchsorted(keys, low)] if len(keys) else np.zeros(0, bool)
             row, start, end, low, at = row[own], start[own], end[own], low[own], at[own]
             same = SpanHashes(data).of(start, end)
@@ -259,6 +291,8 @@ def without_earlier_text(docs: DataFrame, length: int = 50, buckets: int | None
 
     rows = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
     chunks = chunked(rows, "text")
+    if buckets is None:
+        buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), chunks.count() // CHUNKS_PER_BUCKET)
     known = chunks.mapInArrow(ask, QUESTIONS).groupBy("bucket").applyInArrow(
         shared, "chunk string, bucket int, shared binary")
     pieces = chunks.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(send, SEGMENTS)
