@@ -213,6 +213,10 @@ def test_fingerprints_estimate_shared_shingles(docs, rows):
     assert got[0].fingerprint == got[2].fingerprint != got[1].fingerprint
 
 
+def test_simhash_joins_pass_nothing_through_the_driver(docs):
+    assert "BroadcastExchange" not in str(simhash.near_duplicates(docs)._jdf.queryExecution().executedPlan())
+
+
 def test_quality_model_ranks_held_out_texts(spark):
     texts = [(i, prose(i, 60) if i % 3 else re.sub(r"\b ", "!! ", prose(i, 60).upper()), int(i % 3 > 0)) for i in range(90)]
     df = spark.createDataFrame([*texts, (90, None, 1), (91, "", None)], "doc_id bigint, text string, quality int")

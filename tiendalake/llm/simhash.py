@@ -77,7 +77,7 @@ def close_pairs(distinct: DataFrame, max_bits: int) -> DataFrame:
     ])
     index = distinct.select("bits", F.inline(postings))
     pairs = index.withColumnRenamed("bits", "bits_a").join(
-        index.withColumnRenamed("bits", "bits_b"), ["positions", "held"]
+        index.withColumnRenamed("bits", "bits_b").hint("merge"), ["positions", "held"]
     ).where("bits_a < bits_b")
     apart = F.col("bits_a").bitwiseXOR(F.col("bits_b"))
     tally = sum(
@@ -98,15 +98,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
     equal fingerprints, however many, enter the search once.  Rows without an
     id keep a NULL id and take the component of their fingerprint, which is
     NULL only if no linked row has an id.  An empty table gives an empty one.
+    Fingerprints grow with the documents, so no join sends them to the driver.
     """
     prints = saved_table(fingerprints(docs, shingle_words, id_column, text_column), "simhash")
     groups = prints.groupBy("bits").agg(F.min("id").alias("first"))
     near = saved_table(close_pairs(groups, max_bits), "simhash-pairs")
     linked = connected_components(near, "bits_a", "bits_b").withColumnRenamed("node", "bits")
-    roots = groups.join(linked, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
+    roots = groups.join(linked.hint("merge"), "bits", "left").withColumn("component", F.coalesce("component", "bits"))
     smallest = roots.groupBy("component").agg(F.min("first").alias("component_id"))
-    groups = roots.join(smallest, "component").select("bits", "component_id")
-    return prints.join(groups, "bits").select(
+    groups = roots.join(smallest.hint("merge"), "component").select("bits", "component_id")
+    return prints.join(groups.hint("merge"), "bits").select(
         F.col("id").alias(id_column),
         F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"),
         "component_id",
