@@ -228,6 +228,18 @@ def test_quality_model_ranks_held_out_texts(spark):
     assert quality.good_documents(df, model).where("doc_id < 90").count() == 60
 
 
+def test_quality_model_learns_from_every_label(spark):
+    # Worth is learnt by comparing all good rows with all poor ones, here side by side in memory.
+    rng = np.random.default_rng(2)
+    x = rng.normal(0, 0.5, (300, quality.N_FEATURES)).astype(np.float32)
+    good = x[:, 0] + rng.normal(0, 0.5, 300) > 0.4
+    rows = spark.createDataFrame([(bool(g), r.tobytes()) for g, r in zip(good, x, strict=True)], "good boolean, x binary").repartition(3)
+    w = quality.fit_preferences(rows, x.mean(0), penalty=0.05)
+    apart = (x[good][:, None] - x[~good]).reshape(-1, quality.N_FEATURES).astype(float)
+    slope = apart.T @ (1 / (1 + np.exp(apart @ w))) / len(apart) - 0.05 * w
+    assert np.abs(slope).max() < 2e-3 < np.abs(apart.mean(0) / 2).max()
+
+
 def test_benchmark_items_are_found_exact_and_edited(spark):
     item, other = prose(50, 40), prose(51, 40)
     edited = item.replace("river", "rivr").replace("stone", "stonne")

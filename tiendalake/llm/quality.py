@@ -4,13 +4,13 @@ A labelled good document is preferred to a labelled poor one.  The
 Bradley-Terry model gives every document a worth, linear in its features, and
 says that one document beats another with the logistic function of the
 difference of their worths; fitting it is logistic regression on feature
-differences.  A quantile of the labelled documents' worths then parts good
+differences.  The worth that parts the labelled documents best then parts good
 from poor.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import saved_table
 from .texts import SpanHashes, joined, slices, whitespace, words
 
 #: Kinds of bytes: other, lower case, upper case, digit, space, line break, letters beyond ASCII, common punctuation.
@@ -27,6 +28,9 @@ for _kind, _bytes in enumerate((range(97, 123), range(65, 91), range(48, 58), (3
     KINDS[list(_bytes)] = _kind
 N_KINDS = 8
 N_FEATURES = N_KINDS * N_KINDS + 5
+# Worths, less their mean, at which features are added up; places a unit where labels are counted.
+GRID, FINE = np.linspace(-16, 16, 257), 1024
+ROWS_AT_ONCE = 4096
 
 
 def features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -58,18 +62,68 @@ def features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
-def fit_preferences(better: np.ndarray, worse: np.ndarray, penalty: float = 1e-3, steps: int = 30) -> np.ndarray:
-    """Weights of the Bradley-Terry model in which each row of ``better`` beat
-    the same row of ``worse``: logistic loss on the differences, Newton's method."""
-    x = better - worse
-    w = np.zeros(x.shape[1])
+def totals(rows: DataFrame, measure: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    """The sum over ``(good, x)`` rows of ``measure(good, x)``, an array of ``size`` numbers.
+
+    Tasks add up their own rows and Spark adds up the tasks, so what reaches
+    the driver does not grow with the rows.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for batch in batches:
+            for low in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(low, ROWS_AT_ONCE)
+                x = np.frombuffer(b"".join(part.column(1).to_pylist()), np.float32).reshape(-1, N_FEATURES)
+                total += measure(part.column(0).to_numpy(zero_copy_only=False), x.astype(np.float64))
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["at", "total"])
+
+    out = np.zeros(size)
+    for at, total in rows.mapInArrow(run, "at bigint, total double").groupBy("at").agg(F.sum("total")).collect():
+        out[at] = total
+    return out
+
+
+def on_grid(worth: np.ndarray) -> np.ndarray:
+    """A row for each worth: its shares in the two places of ``GRID`` beside it."""
+    place = np.clip((worth - GRID[0]) / (GRID[1] - GRID[0]), 0, len(GRID) - 1)
+    return np.maximum(0, 1 - np.abs(place[:, None] - np.arange(len(GRID))))
+
+
+def fit_preferences(rows: DataFrame, middle: np.ndarray, penalty: float = 1e-3, steps: int = 30) -> np.ndarray:
+    """Weights of the Bradley-Terry model in which every good row of ``(good, x)``
+    beat every poor one: logistic loss on the differences, Newton's method.
+
+    The chance that one row beats another depends on their worths alone.  So
+    features are added up by worth, on a fine grid, and each step takes in all
+    pairs while it only passes over the rows.  ``middle`` is the mean of x.
+    """
+    w, n = np.zeros(N_FEATURES), len(GRID)
+    p = 1 / (1 + np.exp(GRID[:, None] - GRID))  # chance given to the loser, by worth of winner and loser
+    q = p * (1 - p)
+
+    def sums_by_worth(good: np.ndarray, x: np.ndarray) -> np.ndarray:
+        x = x - middle
+        share, x = on_grid(x @ w), np.column_stack([np.ones(len(x)), x])
+        return np.concatenate([(share[side].T @ x[side]).ravel() for side in (good, ~good)])
+
+    def spread(good: np.ndarray, x: np.ndarray) -> np.ndarray:
+        x = x - middle
+        share = on_grid(x @ w)
+        weight = np.where(good, share @ (q @ losers), share @ (winners @ q))
+        return ((x * weight[:, None]).T @ x).ravel()
+
     for _ in range(steps):
-        p = 1 / (1 + np.exp(np.clip(x @ w, -30, 30)))  # chance given to the loser
-        slope = x.T @ p / len(x) - penalty * w
-        curve = (x * (p * (1 - p))[:, None]).T @ x / len(x) + penalty * np.eye(len(w))
-        step = np.linalg.solve(curve, slope)
+        better, worse = totals(rows, sums_by_worth, 2 * n * (1 + N_FEATURES)).reshape(2, n, -1)
+        winners, losers, better, worse = better[:, 0], worse[:, 0], better[:, 1:], worse[:, 1:]
+        pairs = winners.sum() * losers.sum()
+        slope = ((p @ losers) @ better - (winners @ p) @ worse) / pairs - penalty * w
+        across = better.T @ q @ worse
+        curve = (totals(rows, spread, N_FEATURES**2).reshape(N_FEATURES, -1) - across - across.T) / pairs
+        step = np.linalg.solve(curve + penalty * np.eye(len(w)), slope)
         w = w + step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-3:
             break
     return w
 
@@ -87,44 +141,42 @@ class QualityModel:
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, label_column: str, id_column: str = "doc_id",
-                  text_column: str = "text", max_rows: int = 20_000, pairs_per_row: int = 8,
-                  at_threshold: float = 0.3) -> QualityModel:
-    """A model learnt from the documents that ``labels`` calls 1 (good) or 0 (poor).
-
-    At most ``max_rows`` labels are used, drawn by a hash of the id so that the
-    choice is repeatable; only the features of their documents leave the
-    executors.  Every row enters ``pairs_per_row`` preference pairs at least.
-    The threshold is the quantile of worths that parts the sample's labels with
-    the fewest mistakes, and scores map it to ``at_threshold``.  Rows without a
-    label or id are ignored.  Without both labels nothing can be compared, and
-    every text scores one half.
+                  text_column: str = "text", at_threshold: float = 0.3) -> QualityModel:
+    """A model learnt from all documents that ``labels`` calls 1 (good) or 0 (poor).
+
+    Every good document is compared with every poor one.  The threshold is the
+    worth, to a thousandth, that parts all labels with the fewest mistakes, and
+    scores map it to ``at_threshold``.  Rows without a label or id are ignored.
+    Without both labels nothing can be compared, and every text scores one half.
+    Features are saved once in the shared work folder; only sums leave the executors.
     """
-    drawn = labels.select(F.col(id_column).alias("_id"), F.col(label_column).cast("int").alias("label")).dropna()
-    drawn = drawn.orderBy(F.xxhash64("_id"), "_id", "label").limit(max_rows)
-    texts = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("text"))
-    drawn = texts.join(F.broadcast(drawn), "_id").select("label", "text")
+    known = labels.select(F.col(id_column).alias("_id"), (F.col(label_column).cast("int") == 1).alias("good")).dropna()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            rows = features(*joined(batch.column(1)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([r.tobytes() for r in rows])], ["label", "x"])
+            rows = features(*joined(batch.column(1))).astype(np.float32)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([r.tobytes() for r in rows], pa.binary())], ["_id", "x"])
+
+    texts = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("text")).where("_id is not null")
+    found = texts.mapInArrow(run, f"_id {texts.schema['_id'].dataType.simpleString()}, x binary")
+    rows = saved_table(found.join(known.hint("merge"), "_id").select("good", "x"), "quality-features")
 
-    rows = drawn.mapInArrow(run, "label int, x binary").collect()
-    x = np.array([np.frombuffer(r.x) for r in rows]).reshape(-1, N_FEATURES)
-    good = np.array([r.label == 1 for r in rows], bool)
-    if not good.any() or good.all():
+    first = totals(rows, lambda good, x: np.concatenate([[good.sum(), (~good).sum()], x.sum(0)]), 2 + N_FEATURES)
+    if not first[:2].all():
         return QualityModel(np.zeros(N_FEATURES), 0.0, 0.5)
-    n = pairs_per_row * max(good.sum(), (~good).sum())
-    rng = np.random.default_rng(0)
-    better, worse = (rng.permutation(np.resize(np.flatnonzero(side), n)) for side in (good, ~good))
-    weights = fit_preferences(x[better], x[worse])
-    worth = x @ weights
-    order = np.argsort(worth)
-    # Mistakes when the k rows of least worth count as poor.
-    mistakes = np.append(0, np.cumsum(good[order])) + (~good).sum() - np.append(0, np.cumsum(~good[order]))
-    k = int(np.flatnonzero(mistakes == mistakes.min()).mean())
-    edges = np.concatenate([[worth.min() - 1], worth[order], [worth.max() + 1]])
-    return QualityModel(weights, float((edges[k] + edges[k + 1]) / 2), at_threshold)
+    middle = first[2:] / first[:2].sum()
+    weights = fit_preferences(rows, middle)
+    places = int((GRID[-1] - GRID[0]) * FINE)
+
+    def labels_by_worth(good: np.ndarray, x: np.ndarray) -> np.ndarray:
+        place = np.clip(((x - middle) @ weights - GRID[0]) * FINE, 0, places - 1).astype(np.int64)
+        return np.bincount(place + places * good, minlength=2 * places)
+
+    poor, good = totals(rows, labels_by_worth, 2 * places).reshape(2, -1)
+    # Mistakes when all below a place count as poor; of equal cuts, the one in the middle.
+    mistakes = np.append(0, np.cumsum(good)) + poor.sum() - np.append(0, np.cumsum(poor))
+    best = np.flatnonzero(mistakes == mistakes.min())
+    return QualityModel(weights, float(middle @ weights + GRID[0] + best[len(best) // 2] / FINE), at_threshold)
 
 
 def quality_scores(docs: DataFrame, model: QualityModel, id_column: str = "doc_id",
