@@ -101,6 +101,20 @@ def test_star_keeps_its_keys_and_restores_the_fact(spark, tmp_path):
     assert Counter(map(tuple, restored.select(columns).collect())) == Counter(map(tuple, gold.select(columns).collect()))
 
 
+def test_star_computes_the_fact_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    columns = [f for f in schemas.GOLD_FACT.fields if f.name != "fecha_carga"]
+    gold = spark.range(5).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in columns])
+    star.load_star(Warehouse(spark, str(tmp_path / "star"), star.star_tables()), gold.mapInArrow(counted, gold.schema), NOW)
+    assert seen.value == 5
+
+
 def test_faulty_rows_are_set_aside_once(spark, tmp_path):
     # Made-up faults: each of the nine rules is broken, one row breaks two.
     def order(factura, fecha="2025-06-01", envio=None, estado="1", venta="1"):

@@ -4,15 +4,15 @@ permanent number keys."""
 from __future__ import annotations
 
 import datetime as _dt
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
 from ..operators.identity import numbered
 from ..operators.tables import Warehouse
+from ..session import saved_table
 
 # Dimension table -> its key and its columns, in the order that new keys follow.
 DIMENSIONS = {
@@ -34,8 +34,10 @@ def star_tables() -> dict[str, tuple[T.StructType, None]]:
     return tables | {FACT_TABLE: (struct(tuple(k for k, _ in DIMENSIONS.values()), MEASURES), None)}
 
 
-def _same(left: DataFrame, right: DataFrame, columns: tuple[str, ...]):
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
+def _digest(columns: tuple[str, ...]) -> Column:
+    """128 bits that stand for a combination of values, a missing one unlike any other."""
+    missing = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns])
+    return F.struct(*[F.xxhash64(F.lit(i), missing, *columns).alias(f"h{i}") for i in range(2)])
 
 
 def load_star(wh: Warehouse, gold: DataFrame, now: _dt.datetime = schemas.DEFAULT_NOW) -> None:
@@ -45,13 +47,14 @@ def load_star(wh: Warehouse, gold: DataFrame, now: _dt.datetime = schemas.DEFAUL
     NULL.  Known combinations keep their keys for good; new ones are numbered
     from the highest key on, in the order of their columns.
     """
-    fact = gold
+    # The fact table is computed once; past that, its rows carry digests in place of what the dimensions hold.
+    gold = saved_table(gold.select(*dict.fromkeys([c for _, columns in DIMENSIONS.values() for c in columns]), *MEASURES), "star-fact")
+    fact = gold.select(*MEASURES, *[_digest(columns).alias(name) for name, (_, columns) in DIMENSIONS.items()])
     for name, (key, columns) in DIMENSIONS.items():
         known = wh.read(name)
-        found = gold.select(*columns).distinct()
-        new = found.join(known, _same(found, known, columns), "left_anti")
+        found = gold.select(*columns).distinct().withColumn("_digest", _digest(columns))
+        new = found.join(known.select(_digest(columns).alias("_digest")), "_digest", "left_anti").drop("_digest")
         highest = known.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
         wh.overwrite(name, known.unionByName(numbered(new, key, columns, highest)), now)
-        keys = wh.read(name)
-        fact = fact.join(keys, _same(fact, keys, columns)).select(*[fact[c] for c in fact.columns], keys[key])
+        fact = fact.join(wh.read(name).select(_digest(columns).alias(name), key), name).drop(name)
     wh.overwrite(FACT_TABLE, fact.select(*[k for k, _ in DIMENSIONS.values()], *MEASURES), now)
