@@ -52,3 +52,10 @@ def test_purchases_ignore_case_repeats_and_missing_values(spark):
 def test_no_purchases_give_no_recommendations(spark):
     none = spark.createDataFrame([], "cliente_id int, producto_id string, categoria string")
     assert product_recommendations(none.drop("categoria"), none.drop("cliente_id")).count() == 0
+
+
+def test_purchases_are_dealt_by_customer_once(spark):
+    bought = spark.createDataFrame([(u, f"P{p}") for u in range(5) for p in range(u + 1)], "cliente_id int, producto_id string")
+    categories = spark.createDataFrame([(f"P{p}", "TE") for p in range(5)], "producto_id string, categoria string")
+    plan = product_recommendations(bought, categories)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(cliente_id") == 1

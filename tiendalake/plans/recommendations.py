@@ -48,6 +48,7 @@ def product_recommendations(bought: DataFrame, categories: DataFrame, products:
     ``bought`` holds distinct (cliente_id, producto_id) rows.  A customer's
     struck-out places are an array of numbers no longer than the catalogue.
     """
+    bought = saved_table(bought.select("cliente_id", "producto_id"), "purchases")
     lists = F.array(F.lit(EVERYTHING), F.concat(F.lit("="), F.coalesce("categoria", F.lit(""))))
     sold = bought.groupBy("producto_id").agg(F.count("*").alias("buyers"))
     listed = sold.join(categories, "producto_id", "left").select(
@@ -59,10 +60,16 @@ def product_recommendations(bought: DataFrame, categories: DataFrame, products:
         "product-places")
     total = places.where(F.col("lista") == EVERYTHING).agg(F.max("list_buyers")).scalar()
 
-    had = bought.join(places, "producto_id").groupBy("cliente_id", "lista").agg(F.collect_list("place").alias("had"))
+    # No open place lies further down than the longest list of purchases reaches: that part of the lists is small.
+    most = bought.groupBy("cliente_id").count().agg(F.max("count")).scalar()
+    heads = saved_table(places.where(F.col("place") <= most + products), "first-places")
+    # One row per purchase is dealt by customer; all later steps group within a customer and stay in place.
+    found_in = places.groupBy("producto_id").agg(F.collect_list(F.struct("lista", "place")).alias("_in"))
+    had = bought.join(found_in, "producto_id").repartition("cliente_id").select("cliente_id", F.inline("_in")).groupBy(
+        "cliente_id", "lista").agg(F.collect_list("place").alias("had"))
     lacking = F.slice(F.array_except(F.sequence(F.lit(1), F.size("had") + products), "had"), 1, products)
     found = had.select("cliente_id", "lista", F.size("had").alias("n"), F.explode(lacking).alias("place")).join(
-        places, ["lista", "place"])
+        heads, ["lista", "place"])
     # A product found in both lists belongs to a category the customer knows: the greater weight is the right one.
     known = F.when(F.col("lista") == EVERYTHING, 0.0).otherwise(F.col("n") / F.col("list_buyers"))
     weighed = found.groupBy("cliente_id", "producto_id").agg(
