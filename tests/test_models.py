@@ -35,6 +35,11 @@ def test_ship_time_model_beats_the_mean(spark, landing):
     assert mae <= 0.95 * base
 
 
+def test_ship_time_model_parses_the_orders_once(spark, landing_small):
+    read = q.ship_time_model(spark, landing_small).inputFiles()
+    assert read and not any("orders.parquet" in f for f in read)
+
+
 def test_category_classifier_matches_majority_label(spark, landing):
     pred = q.product_category_classifier(spark, landing)
     assert pred.select("producto").distinct().count() == pred.count()
