@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tiendalake import schemas
+from tiendalake.operators import quality
 from tiendalake.operators.identity import numbered
 from tiendalake.operators.tables import Warehouse
 from tiendalake.plans import audits, layers, loads, star
@@ -101,7 +102,8 @@ def test_star_keeps_its_keys_and_restores_the_fact(spark, tmp_path):
     assert Counter(map(tuple, restored.select(columns).collect())) == Counter(map(tuple, gold.select(columns).collect()))
 
 
-def test_star_computes_the_fact_once(spark, tmp_path):
+def counting(spark, df):
+    """``df``, and an accumulator that counts how many of its rows were computed."""
     seen = spark.sparkContext.accumulator(0)
 
     def counted(batches):
@@ -109,12 +111,28 @@ def test_star_computes_the_fact_once(spark, tmp_path):
             seen.add(batch.num_rows)
             yield batch
 
+    return df.mapInArrow(counted, df.schema), seen
+
+
+def test_star_computes_the_fact_once(spark, tmp_path):
     columns = [f for f in schemas.GOLD_FACT.fields if f.name != "fecha_carga"]
     gold = spark.range(5).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in columns])
-    star.load_star(Warehouse(spark, str(tmp_path / "star"), star.star_tables()), gold.mapInArrow(counted, gold.schema), NOW)
+    gold, seen = counting(spark, gold)
+    star.load_star(Warehouse(spark, str(tmp_path / "star"), star.star_tables()), gold, NOW)
     assert seen.value == 5
 
 
+def test_rows_are_computed_once_to_set_repeats_aside(spark):
+    rows = [("a", 1, "x"), ("a", 2, None), ("a", 2, "y"), ("a", 2, "y"), ("b", 1, None), (None, 1, "x"), (None, 1, "x")]
+    df, seen = counting(spark, spark.createDataFrame(rows, "k string, t int, v string"))
+    rules = [quality.rule_not_null("T", "k", ""), quality.rule_unique("T", "k", "")]
+    kept, removed = quality.set_aside(df, rules, "t")
+    assert sorted(map(tuple, kept.collect())) == [("a", 2, "y"), ("b", 1, None)]
+    assert Counter((r.regla, *json.loads(r.fila).values()) for r in removed.collect()) == Counter([
+        ("duplicados", "a", 1, "x"), ("duplicados", "a", 2, None), ("duplicados", "a", 2, "y"), *[("no_null", None, 1, "x")] * 2])
+    assert seen.value == len(rows)
+
+
 def test_faulty_rows_are_set_aside_once(spark, tmp_path):
     # Made-up faults: each of the nine rules is broken, one row breaks two.
     def order(factura, fecha="2025-06-01", envio=None, estado="1", venta="1"):
