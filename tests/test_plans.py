@@ -7,6 +7,7 @@ import datetime as dt
 from tiendalake.operators import quality
 from tiendalake.operators.tables import Warehouse, merge_upsert, period_at_or_after
 from tiendalake.plans import layers, loads, queries as q
+from tiendalake.session import session_settings
 from tiendalake.sources.landing import Landing
 
 
@@ -61,3 +62,15 @@ def test_line_merge_scans_the_landed_lines_once(spark, landing_small):
     table = landed.drop("landed_at").limit(0)
     merged = merge_upsert(spark.createDataFrame([], table.schema), landed, ["detalle_id"], "landed_at")
     assert _plan(merged).count("order_lines.parquet") == 1
+
+
+def test_fact_refresh_drops_lines_of_older_orders_before_dealing_them(spark, landing_small, tmp_path, monkeypatch):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.overwrite("silver_compras", q.silver_orders(spark, landing_small))
+    wh.overwrite("silver_detalles", q.silver_lines(spark, landing_small))
+    written = []
+    monkeypatch.setattr(wh, "replace_partitions", lambda name, batch, rebalance=True, **_: written.append((_plan(batch), rebalance)))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        loads.refresh_gold(wh, dt.date(2025, 6, 16), dt.datetime(2025, 6, 17))
+    [(plan, dealt_again)] = written
+    assert "might_contain" in plan and not dealt_again

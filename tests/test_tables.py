@@ -41,6 +41,12 @@ def test_merge_updates_inserts_and_keeps(spark):
         [(1, "a", 1.0), (2, None, 5.0), (3, "c", 3.0), (None, "z", 0.0)], "k int, v string, x double"))
 
 
+def test_merge_keeps_one_row_of_a_key_that_is_not_in_the_source(spark):
+    target = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (2, "d")], "k int, v string")
+    source = spark.createDataFrame([(2, "e", 1)], "k int, v string, t int")
+    assert _rows(merge_upsert(target, source, ["k"], "t")) == [(1, "b"), (2, "e")]
+
+
 def test_partitions_of_many_publications_are_read_in_one_scan(spark, tmp_path):
     schema = "k int, part string"
     wh = Warehouse(spark, str(tmp_path / "wh"), {"t": (spark.createDataFrame([], schema).schema, "part")})

@@ -411,7 +411,7 @@ def _refreshed_gold(spark, landing_dir, as_of, now, earlier_as_of, prefix=""):
     apply_recommended(spark)
     wh = _start_silver(spark, landing_dir, earlier_as_of, now, "gold-refresh", prefix=prefix)
     wh.overwrite("gold_fact_compras",
-                 layers.gold_fact(wh.read("silver_compras"), wh.read("silver_detalles"), now), now)
+                 layers.gold_fact(wh.read("silver_compras"), wh.read("silver_detalles"), now), now, rebalance=False)
     land = Landing(spark, landing_dir, as_of, prefix)
     refresh_silver_orders(wh, layers.bronze_orders(land, now), as_of, now)
     upsert_silver_lines(wh, land, now)
