@@ -41,6 +41,14 @@ def test_merge_updates_inserts_and_keeps(spark):
         [(1, "a", 1.0), (2, None, 5.0), (3, "c", 3.0), (None, "z", 0.0)], "k int, v string, x double"))
 
 
+def test_merge_of_keys_that_come_once_deals_no_rows(spark):
+    target = spark.createDataFrame([(1, "a"), (2, "b"), (None, "z")], "k int, v string")
+    source = spark.createDataFrame([(1, None, 1), (2, "c", 1), (3, "d", 1)], "k int, v string, t int")
+    merged = merge_upsert(target, source, ["k"], "t")
+    assert "Exchange" not in merged._jdf.queryExecution().executedPlan().toString()
+    assert _rows(merged) == _rows(spark.createDataFrame([(1, None), (2, "c"), (3, "d"), (None, "z")], "k int, v string"))
+
+
 def test_merge_keeps_one_row_of_a_key_that_is_not_in_the_source(spark):
     target = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (2, "d")], "k int, v string")
     source = spark.createDataFrame([(2, "e", 1)], "k int, v string, t int")
